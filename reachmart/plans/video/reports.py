@@ -61,18 +61,20 @@ def own_headers() -> Column:
 def pages_with_headers(raw: RawTables, wanted: Column) -> DataFrame:
     """The successful pages that are ``wanted``, with the ``headers`` of their request's latest page 0.
 
-    Most requests are one response that carries its own headers. A first pass, which doesn't read the
-    matrices, sets aside the headers of the others. Spark then knows how few they are and broadcasts
-    them, where a plain join would shuffle every matrix; if they are many it shuffles after all.
+    Most requests are one response that carries its own headers. The others are found from their ids alone,
+    and their headers set aside. Spark then knows how few they are and broadcasts them, where a plain join
+    would shuffle every matrix; if they are many it shuffles after all.
     """
-    pages = raw.successes("report_pages")
-    page_zero_version = F.when(F.col("page_no") == 0, F.struct(*RESPONSE_VERSION))
-    requests = pages.groupBy("request_id").agg(
-        F.max_by(own_headers(), page_zero_version).alias("headers"),
-        (F.bool_or(wanted) & (F.min("response_id") < F.max("response_id"))).alias("needed"),
-    )
-    shared = materialize(requests.where("needed").drop("needed"), "headers")
-    pages = lookup(_on_all_cores(pages.where(wanted)), shared, ["request_id"], "left")
+    landed = raw.successes("report_pages")
+    several = F.bool_or(wanted) & (F.min("response_id") < F.max("response_id"))
+    requests = landed.groupBy("request_id").agg(several.alias("several")).where("several").drop("several")
+    requests = materialize(requests, "paged-requests")
+    pages = _on_all_cores(landed.where(wanted))
+    if requests.isEmpty():
+        return pages.withColumn("headers", own_headers())
+    first_pages = lookup(landed.where(F.col("page_no") == 0), requests, ["request_id"], "left_semi")
+    shared = latest(first_pages.withColumn("headers", own_headers()), ["request_id"], RESPONSE_VERSION)
+    pages = lookup(pages, materialize(shared.select("request_id", "headers"), "headers"), ["request_id"], "left")
     return pages.withColumn("headers", F.coalesce("headers", own_headers()))
 
 
