@@ -15,7 +15,7 @@ from reachmart.functions.numbers import or_zero
 
 @dataclass(frozen=True)
 class Check:
-    """A rule on a column: ``unique``, ``not_null``, ``length`` or ``precision``.
+    """A rule on a column: ``unique``, ``not_null``, ``length``, ``precision`` or ``foreign_key``.
 
     ``limit`` is the most code points for ``length`` and the first magnitude that doesn't fit for
     ``precision``. Only ``unique`` may span several columns, and only ``not_null`` objects to nulls.
@@ -26,7 +26,7 @@ class Check:
     limit: int | None = None
 
     def offends(self) -> Column:
-        """Whether a row breaks this rule by itself."""
+        """Whether a row breaks this rule by itself. Keys can only be judged against other rows."""
         value = F.col(self.columns[0])
         match self.rule:
             case "not_null":
@@ -35,7 +35,9 @@ class Check:
                 return F.length(value) > self.limit
             case "precision":
                 return F.abs(value) >= self.limit
-        raise ValueError(f"{self.rule!r} is not a rule on single rows")
+            case "unique" | "foreign_key":
+                return F.lit(False)
+        raise ValueError(f"unknown rule {self.rule!r}")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reachmart.functions.numbers import total_of
 from reachmart.operators.audits import Check, count_violations, find_orphans, union_all
 from reachmart.plans.calendar import calendar_between
 from reachmart.plans.email import dimensions as email_dimensions
@@ -23,11 +25,6 @@ from reachmart.warehouse import tables
 from reachmart.warehouse.store import Warehouse
 from reachmart.warehouse.table import Table
 
-
-def _declared(table: Table, rule: str, *columns: str) -> list[Check]:
-    return [check for check in table.checks() if check.rule == rule and check.columns[0] in columns]
-
-
 # The rules that the content of a source, rather than a fault of ours, can break.
 INCOMING_CHECKS = {
     "channel_dim": (
@@ -70,10 +67,8 @@ def incoming_violations(raw: RawTables, email_cutoff: datetime) -> DataFrame:
         "campaign_monthly": email_facts.monthly_totals(results),
     }
     return union_all(
-        count_violations(
-            name, incoming[name], [check for rule, columns in rules.items() for check in _declared(table, rule, *columns)]
-        )
-        for name, (table, rules) in INCOMING_CHECKS.items()
+        count_violations(name, incoming[name], [c for c in table.checks() if c.columns[0] in chosen.get(c.rule, ())])
+        for name, (table, chosen) in INCOMING_CHECKS.items()
     )
 
 
@@ -109,9 +104,17 @@ def incoming_orphans(raw: RawTables, as_of: date, email_cutoff: datetime) -> Dat
     return find_orphans(children, parents)
 
 
-def stored_violations(warehouse: Warehouse, audited: Sequence[Table] = tables.STAR_SCHEMA) -> DataFrame:
-    """Every declared key, not-null, length and precision rule, checked on the stored tables."""
-    return union_all(count_violations(table.name, warehouse.read(table), table.checks()) for table in audited)
+def audit_stored(warehouse: Warehouse, orphans: DataFrame) -> DataFrame:
+    """Every declared rule, checked on the stored tables. The foreign keys are summed up from ``stored_orphans``."""
+
+    def audit(table: Table) -> DataFrame:
+        links = [Check("foreign_key", (column,)) for column in table.parents]
+        return count_violations(table.name, warehouse.read(table), [*table.checks(), *links])
+
+    orphaned = orphans.groupBy(F.col("child").alias("table_name"), "column_name", F.lit("foreign_key").alias("rule"))
+    orphaned = orphaned.agg(F.sum("child_rows").alias("orphaned"))
+    findings = union_all(map(audit, tables.STAR_SCHEMA)).join(orphaned, ["table_name", "column_name", "rule"], "left")
+    return findings.withColumn("violations", total_of("violations", "orphaned")).drop("orphaned")
 
 
 def stored_orphans(warehouse: Warehouse, audited: Sequence[Table] = tables.STAR_SCHEMA) -> DataFrame:

@@ -31,6 +31,12 @@ def warehouse_build(spark: SparkSession, folder: str, as_of: date = AS_OF, cutof
     return union_all(count.toDF("table_name", "row_count") for count in counts)
 
 
+def warehouse_audit(spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
+    """After a build: every declared rule of all 25 tables, foreign keys included, with the rows that break it."""
+    warehouse = Warehouse.scratch(spark)
+    return audits.audit_stored(warehouse, Build(RawTables(spark, folder), warehouse, as_of, cutoff).run())
+
+
 def constraint_audit(spark: SparkSession, folder: str, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
     """Before a load: how many rows would break each key, not-null, length and precision rule."""
     return audits.incoming_violations(RawTables(spark, folder), cutoff)

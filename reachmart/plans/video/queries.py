@@ -22,7 +22,7 @@ from reachmart.session import run_together
 from reachmart.sources.database import Database
 from reachmart.sources.raw import RawTables
 from reachmart.warehouse.store import Warehouse
-from reachmart.warehouse.tables import CHANNEL_DAILY, CHANNEL_DIM, VIDEO_DAILY, VIDEO_DIM
+from reachmart.warehouse.tables import CALENDAR_DIM, CHANNEL_DAILY, CHANNEL_DIM, VIDEO_DAILY, VIDEO_DIM
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +49,13 @@ def video_dim(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.video_dim(RawTables(spark, folder))
 
 
+def _planned_windows(raw: RawTables, as_of: date, by_month: bool) -> DataFrame:
+    return windows.plan_windows(catalogue.channel_dim(raw), catalogue.video_dim(raw, ["publish_date"]), as_of, by_month)
+
+
 def month_windows(spark: SparkSession, folder: str, as_of: date = AS_OF, by_month: bool = True) -> DataFrame:
     """The backfill's plan: each channel's history month by month, with the videos published by then."""
-    raw = RawTables(spark, folder)
-    return windows.plan_windows(catalogue.channel_dim(raw), catalogue.video_dim(raw, ["publish_date"]), as_of, by_month)
+    return _planned_windows(RawTables(spark, folder), as_of, by_month)
 
 
 def backfill_range(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -143,6 +146,20 @@ def video_backfill_resume(
     return backfill.progress(reopened)
 
 
+def video_quarantine(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The video days that a backfill would set aside, with the values that don't fit their columns."""
+    candidates = backfill.all_candidates(RawTables(spark, folder), as_of)
+    return candidates.where(F.isnotnull("reason")).select(*backfill.REJECTED_VIDEO_DAYS.schema.names)
+
+
+def upsert_date(spark: SparkSession, folder: str, since: datetime = SECOND_LOAD_FROM, as_of: date = AS_OF) -> DataFrame:
+    """How the stored calendar grows between a load at an instant and a load of everything through ``as_of``."""
+    raw, warehouse = RawTables(spark, folder), Warehouse.scratch(spark)
+    earlier, _ = raw.split_at(since)
+    warehouse.load(CALENDAR_DIM, windows.covering_calendar(_planned_windows(earlier, since.date(), by_month=False)))
+    return warehouse.load_and_compare(CALENDAR_DIM, calendar_dim(spark, folder, as_of))
+
+
 def upsert_channel(spark: SparkSession, folder: str, since: datetime = SECOND_LOAD_FROM) -> DataFrame:
     """What the crawls since an instant change in the stored channel dimension. Channels that are gone stay."""
     earlier, later = RawTables(spark, folder).split_at(since)

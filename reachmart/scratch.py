@@ -11,8 +11,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reachmart.sources import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RUN = uuid.uuid4().hex
+_made: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -28,8 +33,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/reachmart-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this run's own part of the shared folder."""
+    run_folder = f"{shared_folder(spark)}/reachmart-{_RUN}"
+    _made.add(run_folder)
+    return f"{run_folder}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this run made. Results that were read from it are gone with it."""
+    while _made:
+        file_system, path = folders.locate(spark, _made.pop())
+        file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -2,33 +2,35 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.exists(located)
 
 
 def make(spark: SparkSession, path: str) -> None:
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     file_system.mkdirs(located)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's entries; none if it is missing."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     if not file_system.exists(located):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))

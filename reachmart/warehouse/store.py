@@ -94,6 +94,8 @@ class Warehouse:
 
         The source is read twice, so it should be staged. A fact's ``scope`` includes its date column.
         """
+        if table.dated_by not in (None, *table.key):
+            raise ValueError(f"a row of {table.name} can move to another month, so the table can only be replaced")
         sent = table.check_source(source)
         covered = sent if scope is None else sent | _months_of(table, scope)
         stored = self.months(table)

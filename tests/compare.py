@@ -13,17 +13,18 @@ from reachmart.sources.schemas import RAW_TABLES
 from reachmart.sql_definitions import standalone
 
 
-def run_sql(folder: str | Path, statement: str, pulls: str = "true") -> pa.Table:
-    """Run a statement over the raw tables in a folder, narrowed to the rows that meet ``pulls``."""
-    with duckdb.connect() as connection:
+def run_sql(folder: str | Path, statement: str, pulls: str = "true", only: str | None = None) -> pa.Table:
+    """Run a statement over the raw tables in a folder, with all of them, or ``only`` one, narrowed to ``pulls``."""
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in RAW_TABLES:
-            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet' WHERE {pulls}")
+            kept = pulls if only in (None, table) else "true"
+            connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet' WHERE {kept}")
         return connection.sql(statement).to_arrow_table()
 
 
-def expected(folder: str | Path, select: str, pulls: str = "true") -> pa.Table:
+def expected(folder: str | Path, select: str, pulls: str = "true", only: str | None = None) -> pa.Table:
     """Like ``run_sql``, for a SELECT that may use the library's SQL definitions."""
-    return run_sql(folder, standalone(select), pulls)
+    return run_sql(folder, standalone(select), pulls, only)
 
 
 def rows(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
