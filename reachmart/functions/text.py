@@ -11,6 +11,7 @@ TRUE_WORDS = ("1", "true", "t", "yes", "y")
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "timeZone": "UTC",
     "columnNameOfCorruptRecord": "_unreadable",
 }
 

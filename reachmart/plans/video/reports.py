@@ -19,7 +19,7 @@ from reachmart.functions.text import filled
 from reachmart.operators.joins import lookup
 from reachmart.operators.picking import latest
 from reachmart.scratch import materialize
-from reachmart.sources.raw import RESPONSE_VERSION, RawTables
+from reachmart.sources.raw import RESPONSE_VERSION, RawTables, succeeded
 
 PER_VIDEO, BULK, CHANNEL = "per_video", "bulk", "channel"
 
@@ -53,9 +53,11 @@ def video_pages(mode: str, families: Sequence[str] = VIDEO_FAMILIES) -> Column:
     return in_mode & F.col("family").isin(*families)
 
 
-def own_headers() -> Column:
-    """The headers that a page gives its request: null on later pages, empty if page 0 has none."""
-    return F.when(F.col("page_no") == 0, F.coalesce("body.columnHeaders.name", F.array()))
+def matrix_pages(responses: DataFrame) -> DataFrame:
+    """The successful pages with their ``rows``. ``own_headers`` is null on later pages, and empty if page 0 has none."""
+    own_headers = F.when(F.col("page_no") == 0, F.coalesce("body.columnHeaders.name", F.array())).alias("own_headers")
+    envelope = ["request_id", "page_no", "channel_id", "video_id", "family", *RESPONSE_VERSION]
+    return responses.where(succeeded()).select(*envelope, "body.rows", own_headers)
 
 
 def pages_with_headers(raw: RawTables, wanted: Column) -> DataFrame:
@@ -65,17 +67,17 @@ def pages_with_headers(raw: RawTables, wanted: Column) -> DataFrame:
     and their headers set aside. Spark then knows how few they are and broadcasts them, where a plain join
     would shuffle every matrix; if they are many it shuffles after all.
     """
-    landed = raw.successes("report_pages")
+    landed = matrix_pages(raw.read("report_pages"))
     several = F.bool_or(wanted) & (F.min("response_id") < F.max("response_id"))
     requests = landed.groupBy("request_id").agg(several.alias("several")).where("several").drop("several")
     requests = materialize(requests, "paged-requests")
     pages = _on_all_cores(landed.where(wanted))
     if requests.isEmpty():
-        return pages.withColumn("headers", own_headers())
+        return pages.withColumnRenamed("own_headers", "headers")
     first_pages = lookup(landed.where(F.col("page_no") == 0), requests, ["request_id"], "left_semi")
-    shared = latest(first_pages.withColumn("headers", own_headers()), ["request_id"], RESPONSE_VERSION)
-    pages = lookup(pages, materialize(shared.select("request_id", "headers"), "headers"), ["request_id"], "left")
-    return pages.withColumn("headers", F.coalesce("headers", own_headers()))
+    shared = latest(first_pages, ["request_id"], RESPONSE_VERSION).select("request_id", "own_headers")
+    pages = lookup(pages, materialize(shared.toDF("request_id", "headers"), "headers"), ["request_id"], "left")
+    return pages.withColumn("headers", F.coalesce("headers", "own_headers"))
 
 
 def _on_all_cores(scan: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ class Database:
         staging, expected = f"staged_{table.name}", rows.count()
         for _ in range(self.attempts):
             self._write(table, rows, staging, "overwrite")
-            with self._transaction() as statement:
+            with self.transaction() as statement:
                 counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
                 if counted.next() and counted.getLong(1) == expected:
                     return
@@ -141,20 +141,20 @@ class Database:
         )
         if not self._exists(table.name):
             self._write(table, rows.limit(0), table.name, "ignore")
-            with self._transaction() as statement:
+            with self.transaction() as statement:
                 statement.execute(f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} ({', '.join(key)})")
-        with self._transaction() as statement:
+        with self.transaction() as statement:
             statement.execute(f"{merge};" if self.url.startswith("jdbc:sqlserver") else merge)
 
     def _exists(self, name: str) -> bool:
-        with self._transaction() as statement:
+        with self.transaction() as statement:
             connection = statement.getConnection()
             catalog = connection.getMetaData()
             stored_as = name.upper() if catalog.storesUpperCaseIdentifiers() else name
             return catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_as, None).next()
 
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def transaction(self) -> Iterator:
         """A JDBC statement whose work is committed if the block ends without an error, and else undone."""
         java = self.spark._jvm.java
         properties = java.util.Properties()

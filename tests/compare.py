@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from reachmart.sources.schemas import RAW_TABLES
 from reachmart.sql_definitions import standalone
+from reachmart.warehouse.store import Warehouse
+from reachmart.warehouse.table import Table
 
 
 def run_sql(folder: str | Path, statement: str, pulls: str = "true", only: str | None = None) -> pa.Table:
@@ -50,6 +52,11 @@ def assert_ids(table: pa.Table, column: str) -> None:
     assert all(value > 0 for value in ids)
 
 
+def files_of(warehouse: Warehouse, table: Table, month: int | str = "*") -> set[Path]:
+    """A table's files. Their names are unique, so equal sets mean that nothing was rewritten."""
+    return set(Path(warehouse.location(table).removeprefix("file:")).glob(f"month_id={month}/*.parquet"))
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "instant" if getattr(field.type, "tz", None) else str(field.type)) for field in table.schema]
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from reachmart.session import build_session
@@ -10,6 +11,10 @@ from reachmart.sources.raw import RawTables
 from reachmart.warehouse.store import Warehouse
 from tests import landed
 
+# Each example is a Spark job over many values, and shrinking a failure would run hundreds of them.
+hypothesis.settings.register_profile("spark", max_examples=15, deadline=None, phases=[hypothesis.Phase.generate])
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
