@@ -119,7 +119,6 @@ def _dashboard(given: Namespace) -> None:
 
 def _audit(given: Namespace) -> DataFrame:
     """List the declared rules that stored rows break."""
-    given.warehouse.create(*STAR_SCHEMA)
     return audit_stored(given.warehouse, stored_orphans(given.warehouse)).where("violations > 0")
 
 
@@ -128,10 +127,21 @@ def _publish(given: Namespace) -> None:
     database = Database.from_settings(given.warehouse.spark)
     for table in STAR_SCHEMA:
         if table.name in given.tables:
-            given.warehouse.create(table)
             database.publish(table, given.warehouse.read(table))
 
 
+def _table(given: Namespace) -> DataFrame:
+    """Read a stored table."""
+    namespace, _, name = given.table.partition(".")
+    return given.warehouse.read_named(namespace, name)
+
+
+def _superseded(given: Namespace) -> None:
+    """Print the folders that no table uses any more, for your retention job to delete."""
+    for path in given.warehouse.superseded():
+        print(path)
+
+
 def _query(given: Namespace) -> DataFrame:
     """Run a named query over the raw tables."""
     query = named_queries()[given.query]
@@ -161,6 +171,7 @@ def _parser() -> ArgumentParser:
         "--files-per-batch": {"type": int, "default": Inbox.files_per_batch},
         "job": {"choices": _STREAMS},
         "tables": {"nargs": "+", "choices": [table.name for table in STAR_SCHEMA]},
+        "table": {"help": "namespace and name, such as video.video_daily"},
         "query": {"choices": named_queries()},
     }
     commands = {
@@ -175,6 +186,8 @@ def _parser() -> ArgumentParser:
         "dashboard": (_dashboard, "--warehouse"),
         "audit": (_audit, "--warehouse"),
         "publish": (_publish, "tables --warehouse"),
+        "table": (_table, "table --warehouse"),
+        "superseded": (_superseded, "--warehouse"),
         "query": (_query, "query --raw --as-of --cutoff --clock"),
     }
     parser = ArgumentParser(prog="reachmart", description="Load and query a marketing warehouse on Spark.")

@@ -1 +1,4 @@
-"""Column expressions. All are built-in Spark functions, and none depends on the session's time zone."""
+"""Column expressions. All are built-in Spark functions, and none depends on the session's time zone.
+
+Building an expression takes many calls into the JVM, so modules cache the long ones that never vary.
+"""

@@ -51,6 +51,11 @@ def total_of(*values: Column | str) -> Column:
     return reduce(operator.add, map(or_zero, values))
 
 
+def sums_of(*names: str) -> list[Column]:
+    """The aggregate sum of each column, under the column's own name."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def length_of(array: Column | str) -> Column:
     """The number of elements, with a null array as 0."""
     return or_zero(F.array_size(array))

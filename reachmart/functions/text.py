@@ -64,6 +64,7 @@ def json_object(text: Column | str, members: str) -> Column:
 
     def whole(values: Column) -> Column:
         first, marker = F.get(values, 0), F.get(values, 1)
-        return F.when((F.size(values) == 2) & marker["_last"] & first["_unreadable"].isNull(), first)
+        is_whole = (F.size(values) == 2) & marker["_last"] & first["_unreadable"].isNull()
+        return F.when(is_whole, first.dropFields("_last", "_unreadable"))
 
     return F.explode(F.transform(F.array(F.from_json(framed, schema, _STRICT_JSON)), whole))

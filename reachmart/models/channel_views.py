@@ -36,12 +36,13 @@ def examples(channel_days: DataFrame, start: date, fortnights: int = TRAINING_FO
     channels = channel_days.groupBy("channel_id").agg(
         F.min(offset).alias("first_offset"), F.map_from_entries(F.collect_list(views)).alias("by_offset")
     )
+    offsets = F.sequence(F.lit(-before), F.lit(HORIZON_DAYS - 1))
     origin = F.col("fortnights_back") * -HORIZON_DAYS
-    days = F.sequence(origin - HISTORY_DAYS, origin + (HORIZON_DAYS - 1))
     origins = (
-        channels.withColumn("fortnights_back", F.explode(F.sequence(F.lit(0), F.lit(fortnights))))
+        channels.withColumn("all_days", F.transform(offsets, lambda day: or_zero(F.try_element_at("by_offset", day))))
+        .withColumn("fortnights_back", F.explode(F.sequence(F.lit(0), F.lit(fortnights))))
         .where(F.col("first_offset") < origin)
-        .withColumn("series", F.transform(days, lambda day: or_zero(F.try_element_at("by_offset", day))))
+        .withColumn("series", F.slice("all_days", origin + (before - HISTORY_DAYS + 1), HISTORY_DAYS + HORIZON_DAYS))
         .withColumn("logs", F.transform("series", lambda count: F.log1p(count)))
     )
 

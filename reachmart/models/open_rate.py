@@ -91,7 +91,8 @@ class OpenRateModel:
 
     def predict(self, campaigns: DataFrame) -> DataFrame:
         """Add the overall mean and the prediction, from account, audience, type, subject and send time alone."""
-        scored = self.regression.transform(_with_first_estimate(campaigns, self.history, self.overall, in_history=False))
+        estimated = _with_first_estimate(campaigns, self.history, self.overall, in_history=False)
+        scored = self.regression.transform(estimated)
         rate = F.col("estimate") + F.col("correction")
         return scored.select(
             *campaigns.columns,

@@ -14,7 +14,7 @@ from reachmart.defaults import AS_OF, EMAIL_CUTOFF
 from reachmart.models import channel_views, video_launch
 from reachmart.models import video_segments as segments
 from reachmart.models.open_rate import OpenRateModel
-from reachmart.models.regression import log_error, report_errors
+from reachmart.models.regression import log_errors, report_errors
 from reachmart.plans.email.extract import extract
 from reachmart.plans.email.facts import with_delivery_rates
 from reachmart.plans.video import daily
@@ -29,7 +29,7 @@ def channel_views_forecast(
     model_folder = model_folder or new_folder(spark, "channel-views")
     rows = materialize(channel_views.examples(daily.reported_channel_days(RawTables(spark, folder)), start), "examples")
     scored = channel_views.forecast(channel_views.fit(rows, model_folder), rows)
-    errors = {"model": log_error("predicted_views", "actual_views"), "baseline": log_error("baseline_views", "actual_views")}
+    errors = log_errors("actual_views", model="predicted_views", baseline="baseline_views")
     report_errors(scored, errors, model_folder)
     return scored
 
@@ -73,10 +73,11 @@ def video_launch_forecast(
     model_folder, four_weeks = model_folder or new_folder(spark, "video-launch"), timedelta(video_launch.FOUR_WEEKS)
     published = F.col("publish_date")
     days = daily.catalogued_days(RawTables(spark, folder), ["core"], "duration_seconds")
-    videos = materialize(video_launch.examples(days.where(published.between(reported_from, as_of - four_weeks))), "examples")
+    observed = days.where(published.between(reported_from, as_of - four_weeks))
+    videos = materialize(video_launch.examples(observed), "examples")
     model = video_launch.fit(videos.where(published <= scored_from - four_weeks), model_folder)
     scored = video_launch.forecast(model, videos.where(published >= scored_from))
-    errors = {"model": log_error("predicted_later_views", "later_views"), "baseline": log_error("views_7d", "later_views")}
+    errors = log_errors("later_views", model="predicted_later_views", baseline="views_7d")
     report_errors(scored, errors, model_folder)
     return scored
 

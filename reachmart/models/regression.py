@@ -28,7 +28,9 @@ def fit_correction(examples: DataFrame, features: Sequence[str], residual: Colum
     if spread:
         # Spark divides the penalty by the label's spread.
         penalty = spread * _PENALTY_ROWS / rows
-        regression = LinearRegression(labelCol="residual", predictionCol="correction", solver="normal", regParam=penalty)
+        regression = LinearRegression(
+            labelCol="residual", predictionCol="correction", solver="normal", regParam=penalty
+        )
         stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regression]
     else:
         stages = [SQLTransformer(statement="SELECT *, 0D AS correction FROM __THIS__")]
@@ -51,8 +53,9 @@ def from_log_scale(value: Column) -> Column:
     return F.round(F.expm1(F.least(F.greatest(value, F.lit(0.0)), F.lit(40.0))), 6)
 
 
-def log_error(estimate: str, actual: str) -> Column:
-    return F.abs(F.log1p(estimate) - F.log1p(actual))
+def log_errors(actual: str, **estimates: str) -> dict[str, Column]:
+    """Each estimate's absolute error on the scale of ``ln(1 + x)``."""
+    return {name: F.abs(F.log1p(estimate) - F.log1p(actual)) for name, estimate in estimates.items()}
 
 
 def report_errors(scored: DataFrame, errors: Mapping[str, Column], model_folder: str) -> None:

@@ -16,7 +16,7 @@ FEATURES = ("week", "first_two_days", "last_four_days", "last_two_days", "active
 
 
 def examples(days: DataFrame) -> DataFrame:
-    """One row per video that was watched in its first week, from days with ``publish_date`` and ``duration_seconds``."""
+    """One row per video watched in its first week, from days with ``publish_date`` and ``duration_seconds``."""
     week = sum_before_age("views", FIRST_WEEK)
     videos = launch_days(days).where(F.col("age") < FOUR_WEEKS).groupBy("video_id", "publish_date", "duration_seconds")
     videos = videos.agg(

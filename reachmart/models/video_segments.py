@@ -8,6 +8,7 @@ from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachmart.functions.numbers import sums_of
 from reachmart.plans.video.daily import summed_hours
 
 SEGMENTS = 5
@@ -15,9 +16,9 @@ MEASURES = ("views", "engagements_total", "watch_time_hours", "duration_seconds"
 
 
 def examples(days: DataFrame) -> DataFrame:
-    """Totals of each watched video with a known ``duration_seconds``, and their logarithms, as reach has a long tail."""
+    """Totals of each watched video with a known ``duration_seconds``. They have long tails, hence the logarithms."""
     videos = days.where(F.isnotnull("duration_seconds")).groupBy("video_id", "channel_id", "duration_seconds")
-    videos = videos.agg(F.sum("views").alias("views"), F.sum("engagements_total").alias("engagements_total"), summed_hours())
+    videos = videos.agg(*sums_of("views", "engagements_total"), summed_hours())
     logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
     return videos.where(F.col("views") > 0).withColumns(logs)
 

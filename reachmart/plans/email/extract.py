@@ -31,7 +31,7 @@ def extract(raw: RawTables, cutoff: datetime, numbered: bool = True, with_text:
         raw.spark,
         lambda: dimensions.audience_dim(raw),
         lambda: dimensions.sent_campaigns(raw, cutoff, numbered, with_text),
-        lambda: facts.parse_reports(raw.read("mail_reports")),
+        lambda: facts.landed_reports(raw),
     )
     return Extract(audiences, campaigns, facts.with_audience_id(facts.with_results(campaigns, reports), audiences))
 
@@ -39,7 +39,7 @@ def extract(raw: RawTables, cutoff: datetime, numbered: bool = True, with_text:
 def bare_results(raw: RawTables, cutoff: datetime) -> DataFrame:
     """Campaign results without any surrogate id, for work by account."""
     campaigns = dimensions.sent_campaigns(raw, cutoff, numbered=False)
-    return facts.with_results(campaigns, facts.parse_reports(raw.read("mail_reports")))
+    return facts.with_results(campaigns, facts.landed_reports(raw))
 
 
 def rejects(raw: RawTables, cutoff: datetime, reported: DataFrame) -> DataFrame:

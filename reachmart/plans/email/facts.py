@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from reachmart.functions.dates import date_key, parse_month
-from reachmart.functions.numbers import exact_ratio, or_zero, parse_count, parse_number, weighted_mean, weighted_sums
+from reachmart.functions.numbers import (
+    exact_ratio,
+    or_zero,
+    parse_count,
+    parse_number,
+    sums_of,
+    weighted_mean,
+    weighted_sums,
+)
 from reachmart.functions.text import json_object
 from reachmart.operators.joins import lookup
 from reachmart.operators.leaderboard import PLACES, leaderboard
 from reachmart.operators.numbering import number_rows
 from reachmart.operators.picking import earliest, latest
-from reachmart.sources.raw import RESPONSE_VERSION, RawTables, succeeded
+from reachmart.sources.raw import RESPONSE_VERSION, RawTables, on_all_cores, succeeded
 from reachmart.warehouse.tables import CAMPAIGN_DELIVERY_RATES
 
 # The columns taken from a campaign report, and the member that each comes from.
@@ -57,7 +67,8 @@ def history_entries(raw: RawTables, audiences: DataFrame) -> DataFrame:
 
 def audience_growth(raw: RawTables, audiences: DataFrame) -> DataFrame:
     """One row per readable history entry. Missing movements count as 0, while a missing total stays null."""
-    joined, left, cleaned = (or_zero(parse_count(f"entry.{name}")) for name in ("subscribed", "unsubscribed", "cleaned"))
+    movements = ("subscribed", "unsubscribed", "cleaned")
+    joined, left, cleaned = (or_zero(parse_count(f"entry.{name}")) for name in movements)
     counts = {
         "subscribers_total": parse_count("entry.existing"),
         "subscribers_netchange": joined - left - cleaned,
@@ -75,6 +86,14 @@ def audience_monthly(raw: RawTables, audiences: DataFrame) -> DataFrame:
     return numbered.select("audience_monthly_id", *AUDIENCE_MONTH, *counts)
 
 
+@cache
+def _report_figures() -> tuple[Column, ...]:
+    return (
+        *[or_zero(parse_count(path)).alias(name) for name, path in COUNTERS.items()],
+        *[parse_number(path).alias(name) for name, path in RATES.items()],
+    )
+
+
 def parse_reports(responses: DataFrame) -> DataFrame:
     """The successful responses that hold a JSON object with an id, as typed columns with their version.
 
@@ -85,13 +104,11 @@ def parse_reports(responses: DataFrame) -> DataFrame:
     groups = {member: F.from_json(member, "map<string, string>") for member, nested, _ in paths if nested}
     parsed = responses.where(succeeded()).withColumn("report", json_object("body", members))
     reports = parsed.select("user_id", *RESPONSE_VERSION, "report.*").where(F.isnotnull("id")).withColumns(groups)
-    return reports.select(
-        F.col("id").alias("mailchimp_campaign_id"),
-        "user_id",
-        *RESPONSE_VERSION,
-        *[or_zero(parse_count(path)).alias(name) for name, path in COUNTERS.items()],
-        *[parse_number(path).alias(name) for name, path in RATES.items()],
-    )
+    return reports.select(F.col("id").alias("mailchimp_campaign_id"), "user_id", *RESPONSE_VERSION, *_report_figures())
+
+
+def landed_reports(raw: RawTables) -> DataFrame:
+    return parse_reports(on_all_cores(raw.read("mail_reports"), "response_id"))
 
 
 def with_audience_id(campaigns: DataFrame, audiences: DataFrame) -> DataFrame:
@@ -105,7 +122,7 @@ def with_results(campaigns: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _monthly_measures() -> list[Column]:
-    sums = [F.sum(name).alias(name) for name in COUNTERS]
+    sums = sums_of(*COUNTERS)
     return sums + [weighted_mean(name, "emails_sent", _RATE_PLACES).alias(name) for name in RATES]
 
 
@@ -127,8 +144,10 @@ def audience_leaderboard(results: DataFrame, places: int = PLACES) -> DataFrame:
         for name in RATES
     ]
     metrics = {name: name for name in RANKED_COUNTERS} | {name: f"compared_{name}" for name in RATES}
-    months = results.groupBy(*AUDIENCE_MONTH).agg(*_monthly_measures(), *compared).withColumn("shown", F.array(*metrics))
-    ranks = leaderboard(months, ["month_start_date", "user_id"], ["audience_id", "shown"], metrics, places, _COMPARED_AS)
+    months = results.groupBy(*AUDIENCE_MONTH).agg(*_monthly_measures(), *compared)
+    months = months.withColumn("shown", F.array(*metrics))
+    group, entity = ["month_start_date", "user_id"], ["audience_id", "shown"]
+    ranks = leaderboard(months, group, entity, metrics, places, _COMPARED_AS)
     metric_no = F.array_position(F.lit(list(metrics)), F.col("metric_name")).cast("int")
     ranks = ranks.withColumn("metric_value", F.element_at("shown", metric_no)).drop("shown")
     order = ["month_start_date", "user_id", metric_no, F.asc_nulls_last("audience_id")]

@@ -81,7 +81,7 @@ def latest_campaigns(
 def email_rejects(spark: SparkSession, folder: str, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
     """Quarantine the list, campaign and history entries that can't be used, and return them with the reason."""
     raw = RawTables(spark, folder)
-    rejected = rejects(raw, cutoff, facts.parse_reports(raw.read("mail_reports")))
+    rejected = rejects(raw, cutoff, facts.landed_reports(raw))
     return Warehouse.scratch(spark).stage("rejected_email_entries", rejected, QUARANTINE)
 
 
@@ -121,5 +121,6 @@ def send_time_performance(spark: SparkSession, folder: str, cutoff: datetime = E
 def approx_rate_benchmarks(spark: SparkSession, folder: str, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
     """Where each campaign's open and click rate stand among all accounts' campaigns of its month, within 0.01."""
     rates = ["open_rate", "click_rate"]
-    rated = campaign_delivery_rates(spark, folder, cutoff).select("campaign_id", "user_id", "month_start_date_id", *rates)
+    deliveries = campaign_delivery_rates(spark, folder, cutoff)
+    rated = deliveries.select("campaign_id", "user_id", "month_start_date_id", *rates)
     return insights.rate_benchmarks(materialize(rated, "rates").dropna(subset=rates))

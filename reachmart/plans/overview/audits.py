@@ -122,4 +122,5 @@ def stored_orphans(warehouse: Warehouse, audited: Sequence[Table] = tables.STAR_
     stored = {table.name: warehouse.read(table) for table in tables.STAR_SCHEMA}
     targets = {target: target.split(".") for table in audited for target in table.parents.values()}
     parents = {target: stored[table].select(column) for target, (table, column) in targets.items()}
-    return find_orphans({table.name: (stored[table.name], table.parents) for table in audited if table.parents}, parents)
+    children = {table.name: (stored[table.name], table.parents) for table in audited if table.parents}
+    return find_orphans(children, parents)

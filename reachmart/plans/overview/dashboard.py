@@ -15,7 +15,6 @@ from reachmart.warehouse.tables import STAR_SCHEMA
 
 def publish_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the tables in the warehouse's dashboard namespace, and return them by name."""
-    warehouse.create(*STAR_SCHEMA)
     stored = {table.name: warehouse.read(table) for table in STAR_SCHEMA}
     totals = {name: warehouse.stage(f"{name}_totals", rows) for name, rows in kpis.monthly_totals(stored).items()}
     star = [stored[name] for name in ("video_daily", "calendar_dim", "channel_dim", "video_dim", "content_length_dim")]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmart.functions.dates import date_key, key_date, month_start
-from reachmart.functions.numbers import or_zero
+from reachmart.functions.numbers import or_zero, sums_of
 from reachmart.functions.text import as_column
 from reachmart.operators.audits import union_all
 from reachmart.operators.joins import lookup
@@ -103,7 +103,7 @@ def monthly_totals(facts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     owned = lookup(channels, facts["channel_dim"].select("channel_id", "user_id"), ["channel_id"])
     sends = ["emails_sent", "emails_delivered", "unique_opens", "unique_clicks", "unsubscribes"]
     return {
-        "video": owned.groupBy(*ACCOUNT_MONTH).agg(*[F.sum(name).alias(name) for name in channels.columns[2:]]),
+        "video": owned.groupBy(*ACCOUNT_MONTH).agg(*sums_of(*channels.columns[2:])),
         "email": beside(
             _sums(facts["campaign_delivery_rates"], *sends, campaigns=F.lit(1)),
             _sums(facts["audience_monthly"], subscribers_net_change="subscribers_netchange"),
@@ -152,7 +152,8 @@ def kpi_cards(totals: Mapping[str, DataFrame]) -> DataFrame:
 
     def cards(platform: str, months: DataFrame) -> DataFrame:
         values = {name: F.col(name).cast("double") for name in months.columns if name not in ACCOUNT_MONTH}
-        values |= {name: F.try_divide(values[part], values[whole]) for name, (part, whole) in KPI_RATES[platform].items()}
+        for name, (part, whole) in KPI_RATES[platform].items():
+            values[name] = F.try_divide(values[part], values[whole])
         named = F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
         return months.select(
             "user_id", F.lit(platform).alias("platform"), "month_start_date", F.explode(named).alias("kpi", "value")
@@ -160,4 +161,5 @@ def kpi_cards(totals: Mapping[str, DataFrame]) -> DataFrame:
 
     known = union_all(cards(platform, months) for platform, months in totals.items()).where(F.isnotnull("value"))
     compared = known.withColumn("previous_value", _a_month_earlier("value", "user_id", "platform", "kpi"))
-    return compared.withColumn("change", F.try_divide(F.col("value") - F.col("previous_value"), F.abs("previous_value")))
+    change = F.try_divide(F.col("value") - F.col("previous_value"), F.abs("previous_value"))
+    return compared.withColumn("change", change)

@@ -17,7 +17,9 @@ from reachmart.warehouse.store import Warehouse
 from reachmart.warehouse.tables import CHANNEL_DAILY, STAR_SCHEMA, VIDEO_DAILY
 
 
-def warehouse_build(spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: datetime = EMAIL_CUTOFF
+) -> DataFrame:
     """Build an empty warehouse, run the build again as a schedule would, and count each table's rows.
 
     A table is listed under the name of the query that returns its rows, where there is one.
@@ -31,7 +33,9 @@ def warehouse_build(spark: SparkSession, folder: str, as_of: date = AS_OF, cutof
     return union_all(count.toDF("table_name", "row_count") for count in counts)
 
 
-def warehouse_audit(spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
+def warehouse_audit(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: datetime = EMAIL_CUTOFF
+) -> DataFrame:
     """After a build: every declared rule of all 25 tables, foreign keys included, with the rows that break it."""
     warehouse = Warehouse.scratch(spark)
     return audits.audit_stored(warehouse, Build(RawTables(spark, folder), warehouse, as_of, cutoff).run())

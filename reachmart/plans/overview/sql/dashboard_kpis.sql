@@ -18,7 +18,8 @@ WITH activity(user_id, platform, date_id, measures) AS (
         'profile_views': profile_views, 'followers_net_change': followers_net_change
     } FROM linkedin_account_daily
     UNION ALL SELECT user_id, 'facebook', date_id, MAP {
-        'impressions': post_impressions, 'reach': post_reach, 'clicks': post_clicks, 'engagements': post_engagements_total
+        'impressions': post_impressions, 'reach': post_reach, 'clicks': post_clicks,
+        'engagements': post_engagements_total
     } FROM facebook_post_daily
     UNION ALL SELECT user_id, 'facebook', date_id, MAP {
         'profile_views': profile_views, 'followers_net_change': page_followers_netchange

@@ -24,7 +24,12 @@ def profile_pulls(records: DataFrame, platforms: Sequence[str] = PLATFORMS) -> D
     """Every pull that names a profile and a day."""
     usable = records.where(F.col("platform").isin(*platforms) & filled("profile_id") & F.isnotnull("metric_date"))
     return usable.select(
-        *PROFILE, date_key("metric_date").alias("date_id"), "user_id", "followers_total", "profile_views", *RECORD_VERSION
+        *PROFILE,
+        date_key("metric_date").alias("date_id"),
+        "user_id",
+        "followers_total",
+        "profile_views",
+        *RECORD_VERSION,
     )
 
 

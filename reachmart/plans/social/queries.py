@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reachmart.defaults import SECOND_LOAD_FROM
 from reachmart.operators.upsert import first_load
-from reachmart.plans.social import dimensions, facts
+from reachmart.plans.social import facts
+from reachmart.plans.social.dimensions import linkedin_accounts, linkedin_content
 from reachmart.session import run_together
 from reachmart.sources.raw import RawTables
 from reachmart.warehouse.store import Warehouse
@@ -32,8 +33,8 @@ def linkedin_dims(spark: SparkSession, folder: str, since: datetime = SECOND_LOA
     nothing = F.lit(None).cast("string")
     accounts, content = run_together(
         spark,
-        lambda: listed("account", LINKEDIN_ACCOUNT_DIM, dimensions.linkedin_accounts, "account_name", nothing, "account_url"),
-        lambda: listed("content", LINKEDIN_CONTENT_DIM, dimensions.linkedin_content, "title", "description", "url"),
+        lambda: listed("account", LINKEDIN_ACCOUNT_DIM, linkedin_accounts, "account_name", nothing, "account_url"),
+        lambda: listed("content", LINKEDIN_CONTENT_DIM, linkedin_content, "title", "description", "url"),
     )
     return accounts.unionByName(content)
 

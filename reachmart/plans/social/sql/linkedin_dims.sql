@@ -1,6 +1,7 @@
 -- Without the generated id.
 WITH records(dimension, external_id, name, description, url, platform, pulled_at, record_id) AS (
-    SELECT 'account', profile_id, profile_name, NULL, profile_url, platform, pulled_at, record_id FROM social_profile_days
+    SELECT 'account', profile_id, profile_name, NULL, profile_url, platform, pulled_at, record_id
+    FROM social_profile_days
     UNION ALL
     SELECT 'content', post_id, title, description, post_url, platform, pulled_at, record_id FROM social_post_days
 )

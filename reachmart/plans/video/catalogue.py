@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,9 +74,9 @@ def _own_channel_responses(raw: RawTables) -> DataFrame:
     return raw.successes("channel_responses").where(F.col("lookup") == "mine")
 
 
-def channel_dim(raw: RawTables) -> DataFrame:
-    """The latest document of each account's own channel. A hidden count stays null."""
-    documents = _own_channel_responses(raw).select(
+@cache
+def _channel_columns() -> tuple[Column, ...]:
+    return (
         first_item("id").alias("channel_id"),
         first_item("snippet.title").alias("channel_name"),
         F.lit(None).cast("string").alias("category"),
@@ -88,9 +89,12 @@ def channel_dim(raw: RawTables) -> DataFrame:
         first_item("snippet.description").alias("description"),
         first_item("brandingSettings.image.bannerExternalUrl").alias("banner_url"),
         first_item("contentDetails.relatedPlaylists.uploads").alias("uploads_playlist_id"),
-        "user_id",
-        *RESPONSE_VERSION,
     )
+
+
+def channel_dim(raw: RawTables) -> DataFrame:
+    """The latest document of each account's own channel. A hidden count stays null."""
+    documents = _own_channel_responses(raw).select(*_channel_columns(), "user_id", *RESPONSE_VERSION)
     return latest(documents.where(filled("channel_id")), ["channel_id"], RESPONSE_VERSION).drop(*RESPONSE_VERSION)
 
 

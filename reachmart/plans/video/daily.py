@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,25 +26,22 @@ def summed_hours() -> Column:
     return F.sum(F.col("watch_time_hours").cast("decimal(14,2)")).cast("decimal(22,2)").alias("watch_time_hours")
 
 
-def stitch(pulls: DataFrame) -> DataFrame:
-    """One cleaned row per channel, video and day with a core report, from the pulls of one mode.
+@cache
+def _latest_pull_of(family: str) -> Column:
+    version = F.when(F.col("family") == family, F.struct(*ROW_VERSION))
+    return F.max_by(F.struct(*FAMILY_METRICS[family]), version).alias(family)
 
-    One aggregation both picks each family's latest pull and sets the families side by side. What is
-    missing counts as 0, except retention. Retention arrives as a fraction or a percentage, and a value up
-    to 1 is taken for a fraction, so a true 0.8% reads as 80%.
-    """
 
-    def latest_of(family: str) -> Column:
-        version = F.when(F.col("family") == family, F.struct(*ROW_VERSION))
-        return F.max_by(F.struct(*FAMILY_METRICS[family]), version).alias(family)
+@cache
+def _video_measures() -> tuple[Column, ...]:
+    """What is missing counts as 0, except retention.
 
-    days = pulls.groupBy("video_id", "channel_id", "date").agg(*map(latest_of, VIDEO_FAMILIES))
+    Retention arrives as a fraction or a percentage. A value up to 1 is taken for a fraction, so a true 0.8%
+    reads as 80%.
+    """
     viewed = F.col("core.average_view_percentage")
     likes, comments, shares = (counter(f"engagement.{name}") for name in ("likes", "comments", "shares"))
-    return days.where(F.isnotnull("core")).select(
-        "video_id",
-        "channel_id",
-        "date",
+    return (
         counter("core.views").alias("views"),
         _hours("core.estimated_minutes_watched").alias("watch_time_hours"),
         half_even(or_zero("core.average_view_duration"), 2).alias("avg_view_duration"),
@@ -58,6 +56,16 @@ def stitch(pulls: DataFrame) -> DataFrame:
     )
 
 
+def stitch(pulls: DataFrame) -> DataFrame:
+    """One cleaned row per channel, video and day with a core report, from the pulls of one mode.
+
+    One aggregation both picks each family's latest pull and sets the families side by side.
+    """
+    day = ["video_id", "channel_id", "date"]
+    families = pulls.groupBy(*day).agg(*map(_latest_pull_of, VIDEO_FAMILIES))
+    return families.where(F.isnotnull("core")).select(*day, *_video_measures())
+
+
 def reported_days(raw: RawTables, mode: str, families: Sequence[str] = VIDEO_FAMILIES) -> DataFrame:
     """``stitch`` over all landed reports of a mode. Families that are left out aren't read, and show as 0."""
     return stitch(reports.pulled_rows(raw, reports.video_pages(mode, families)))

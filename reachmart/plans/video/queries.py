@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 
 from reachmart.defaults import AS_OF, SECOND_LOAD_FROM
 from reachmart.operators.picking import first_n
-from reachmart.plans.video import backfill, catalogue, daily, quality, reports, snapshot, summaries, tags, trends, windows
+from reachmart.plans.video import (
+    backfill,
+    catalogue,
+    daily,
+    quality,
+    reports,
+    snapshot,
+    summaries,
+    tags,
+    trends,
+    windows,
+)
 from reachmart.plans.video.reports import BULK, PER_VIDEO
 from reachmart.scratch import materialize, new_folder
 from reachmart.session import run_together

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from reachmart.functions.text import filled
 from reachmart.operators.joins import lookup
 from reachmart.operators.picking import latest
 from reachmart.scratch import materialize
-from reachmart.sources.raw import RESPONSE_VERSION, RawTables, succeeded
+from reachmart.sources.raw import RESPONSE_VERSION, RawTables, on_all_cores, succeeded
 
 PER_VIDEO, BULK, CHANNEL = "per_video", "bulk", "channel"
 
@@ -36,6 +37,9 @@ VIDEO_FAMILIES = ("core", "impressions", "engagement")
 ROW_KEY = ("video_id", "channel_id", "date", "family", "mode")
 ROW_VERSION = (*RESPONSE_VERSION, "row_no")
 
+# Pages that agree in these columns report on the same days, so their rows combine well within a task.
+SAME_DAYS = ("channel_id", "video_id", "start_date", "page_no")
+
 
 def channel_pages() -> Column:
     return F.col("family") == CHANNEL
@@ -54,9 +58,9 @@ def video_pages(mode: str, families: Sequence[str] = VIDEO_FAMILIES) -> Column:
 
 
 def matrix_pages(responses: DataFrame) -> DataFrame:
-    """The successful pages with their ``rows``. ``own_headers`` is null on later pages, and empty if page 0 has none."""
+    """Successful pages with their ``rows``. ``own_headers`` is null on later pages, and empty if page 0 has none."""
     own_headers = F.when(F.col("page_no") == 0, F.coalesce("body.columnHeaders.name", F.array())).alias("own_headers")
-    envelope = ["request_id", "page_no", "channel_id", "video_id", "family", *RESPONSE_VERSION]
+    envelope = ["request_id", "family", *SAME_DAYS, *RESPONSE_VERSION]
     return responses.where(succeeded()).select(*envelope, "body.rows", own_headers)
 
 
@@ -71,7 +75,7 @@ def pages_with_headers(raw: RawTables, wanted: Column) -> DataFrame:
     several = F.bool_or(wanted) & (F.min("response_id") < F.max("response_id"))
     requests = landed.groupBy("request_id").agg(several.alias("several")).where("several").drop("several")
     requests = materialize(requests, "paged-requests")
-    pages = _on_all_cores(landed.where(wanted))
+    pages = on_all_cores(landed.where(wanted), *SAME_DAYS)
     if requests.isEmpty():
         return pages.withColumnRenamed("own_headers", "headers")
     first_pages = lookup(landed.where(F.col("page_no") == 0), requests, ["request_id"], "left_semi")
@@ -80,39 +84,37 @@ def pages_with_headers(raw: RawTables, wanted: Column) -> DataFrame:
     return pages.withColumn("headers", F.coalesce("headers", "own_headers"))
 
 
-def _on_all_cores(scan: DataFrame) -> DataFrame:
-    """Matrices compress so well that an input too small to occupy every core still takes long to decode."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
-
-
-def decode(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per usable matrix row of every page: ``ROW_KEY``, ``ROW_VERSION`` and all ``METRICS``.
-
-    Headers are searched once per page, and Spark parses only the metrics that are used further on.
-    """
+@cache
+def _column_of(name: str) -> Column:
+    """Where the cells of a metric stand on a page. A header that is repeated counts at its last place."""
+    first, *rest = name.split("_")
+    from_end = F.array_position(F.reverse("headers"), first + "".join(map(str.title, rest)))
+    return (F.size("headers") - F.nullif(from_end, F.lit(0))).cast("int").alias(f"{name}_column")
 
-    def column_of(name: str) -> Column:
-        first, *rest = name.split("_")
-        from_end = F.array_position(F.reverse("headers"), first + "".join(map(str.title, rest)))
-        return (F.size("headers") - F.nullif(from_end, F.lit(0))).cast("int").alias(f"{name}_column")
 
+@cache
+def _typed_cells() -> tuple[Column, ...]:
     def cell(name: str) -> Column:
         return F.get("cells", F.col(f"{name}_column"))
 
-    mode = F.when(channel_pages(), CHANNEL).when(F.isnotnull("video_id"), PER_VIDEO).otherwise(BULK)
-    envelope = ["channel_id", "family", *RESPONSE_VERSION, *carry]
-    located = pages.select(
-        *envelope, "video_id", mode.alias("mode"), "body.rows", *map(column_of, ("day", "video", *METRICS))
-    )
-    rows = located.select("*", F.posexplode("rows").alias("row_no", "cells")).select(
-        *envelope,
-        "mode",
-        "row_no",
+    return (
         F.when(~channel_pages(), F.coalesce("video_id", cell("video"))).alias("video_id"),
         parse_date(cell("day")).alias("date"),
         *[parse_number(cell(metric)).alias(metric) for metric in METRICS],
     )
+
+
+def decode(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per usable matrix row of every page: ``ROW_KEY``, ``ROW_VERSION`` and all ``METRICS``.
+
+    Headers are searched once per page, and Spark parses only the metrics that are used further on.
+    """
+    mode = F.when(channel_pages(), CHANNEL).when(F.isnotnull("video_id"), PER_VIDEO).otherwise(BULK)
+    envelope = ["channel_id", "family", *RESPONSE_VERSION, *carry]
+    columns = map(_column_of, ("day", "video", *METRICS))
+    located = pages.select(*envelope, "video_id", mode.alias("mode"), "rows", *columns)
+    cells = located.select("*", F.posexplode("rows").alias("row_no", "cells"))
+    rows = cells.select(*envelope, "mode", "row_no", *_typed_cells())
     return rows.where(F.isnotnull("date") & (channel_pages() | filled("video_id")))
 
 

@@ -1,5 +1,6 @@
 SELECT channel_id, month_start_date, coalesce(content_length_category, 'unknown') AS content_length_category, is_live,
-    count(DISTINCT video_id) AS videos, sum(views)::BIGINT AS views, sum(engagements_total)::BIGINT AS engagements_total,
+    count(DISTINCT video_id) AS videos, sum(views)::BIGINT AS views,
+    sum(engagements_total)::BIGINT AS engagements_total,
     sum(watch_time_hours)::DECIMAL(22, 2) AS watch_time_hours,
     sum(views) / nullif(sum(sum(views)) OVER (PARTITION BY channel_id, month_start_date), 0) AS view_share,
     sum(retention_rate::DOUBLE * views) FILTER (views > 0)

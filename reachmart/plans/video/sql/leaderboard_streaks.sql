@@ -4,7 +4,8 @@ WITH top_weeks AS (
     SELECT *, lag(week) OVER (PARTITION BY video_id, metric_name ORDER BY week) IS DISTINCT FROM week - 7 AS begins
     FROM top_weeks
 ), streaks AS (
-    SELECT *, max(week) FILTER (begins) OVER (PARTITION BY video_id, metric_name ORDER BY week) AS first_week FROM marked
+    SELECT *, max(week) FILTER (begins) OVER (PARTITION BY video_id, metric_name ORDER BY week) AS first_week
+    FROM marked
 )
 SELECT channel_id, video_id, metric_name, first_week, max(week) AS last_week, count(*)::INT AS weeks,
     min(rank_desc) AS best_rank, (count(*) FILTER (rank_desc = 1))::INT AS weeks_at_top

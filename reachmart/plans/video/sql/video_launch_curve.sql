@@ -1,6 +1,7 @@
 WITH aged AS (
     SELECT video_id, channel_id, publish_date, views, (date - publish_date)::INT AS age,
-        sum(views) OVER (PARTITION BY video_id ORDER BY date) AS so_far, sum(views) OVER (PARTITION BY video_id) AS total
+        sum(views) OVER (PARTITION BY video_id ORDER BY date) AS so_far,
+        sum(views) OVER (PARTITION BY video_id) AS total
     FROM video_daily_per_video JOIN video_dim USING (video_id, channel_id)
     WHERE views > 0 AND date >= publish_date
 )

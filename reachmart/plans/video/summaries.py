@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmart.functions.dates import key_date, month_start
-from reachmart.functions.numbers import weighted_mean, weighted_sums
+from reachmart.functions.numbers import sums_of, weighted_mean, weighted_sums
 from reachmart.operators.joins import lookup
 from reachmart.plans.video.daily import summed_hours
 from reachmart.warehouse.store import DASHBOARD
@@ -78,7 +78,7 @@ def kpi_rollup(days: DataFrame) -> DataFrame:
     exact distinct counts plain sums, so no level has to deduplicate video ids.
     """
     counters = ["views", "impressions", "engagements_total", "subscribers_gained"]
-    sums = [F.sum(name).alias(name) for name in counters]
+    sums = sums_of(*counters)
     retained, retention_views = weighted_sums("retention_rate", "views", 4)
     months = days.groupBy("video_id", "channel_id", month_start("date").alias("first_day")).agg(
         *sums,

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachmart.functions.numbers import sums_of
 from reachmart.functions.text import split_tags
 from reachmart.operators.graphs import connected_components
 from reachmart.operators.joins import lookup
@@ -21,7 +22,7 @@ MIN_SHARE = Fraction(1, 4)
 def tag_performance(videos: DataFrame, days: DataFrame) -> DataFrame:
     """Totals per tag. Days are summed per video first, and a video counts fully for each of its tags."""
     measures = ["views", "engagements_total"]
-    sums = [F.sum(name).alias(name) for name in measures]
+    sums = sums_of(*measures)
     totals = videos.join(days.groupBy("video_id").agg(*sums), "video_id", "left").fillna(0, measures)
     tagged = totals.withColumn("tag", F.explode(split_tags("tags")))
     return tagged.groupBy("tag").agg(

@@ -35,11 +35,12 @@ def plan_windows(channels: DataFrame, videos: DataFrame, as_of: date, by_month:
     steps = steps.where(F.col("first_day") <= today)
     if by_month:
         so_far = Window.partitionBy("channel_id").orderBy("first_day")
+        month_before_next = F.add_months(F.lead("first_day").over(so_far), -1)
         spans = steps.select(
             "channel_id",
             F.min("first_day").over(so_far).alias("range_start"),
             F.sum("videos").over(so_far).alias("videos"),
-            months_from("first_day", F.coalesce(F.add_months(F.lead("first_day").over(so_far), -1), today)).alias("run"),
+            months_from("first_day", F.coalesce(month_before_next, today)).alias("run"),
         )
         windows = spans.withColumn("month", F.explode("run")).withColumns(
             {"window_start": F.greatest("month", "range_start"), "window_end": F.least(F.last_day("month"), today)}

@@ -42,8 +42,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def remove_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this run made. Results that were read from it are gone with it."""
     while _made:
-        file_system, path = folders.locate(spark, _made.pop())
-        file_system.delete(path, True)
+        folders.remove(spark, _made.pop())
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -1,36 +1,44 @@
-"""Looking at folders on any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as that file system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = locate(spark, path)
+    file_system, located = _locate(spark, path)
     return file_system.exists(located)
 
 
 def make(spark: SparkSession, path: str) -> None:
-    file_system, located = locate(spark, path)
+    file_system, located = _locate(spark, path)
     file_system.mkdirs(located)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Only for folders that the caller made itself in this run."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, located = locate(spark, path)
+    file_system, located = _locate(spark, path)
     return file_system.makeQualified(located).toString()
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names of a folder's entries; none if it is missing."""
-    file_system, located = locate(spark, path)
-    if not file_system.exists(located):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(located))
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The qualified paths under a folder that match a glob pattern; none if the folder is missing."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, located = _locate(spark, f"{literal}/{pattern}")
+    found = file_system.globStatus(located)
+    return [found[index].getPath().toString() for index in range(len(found))]

@@ -11,7 +11,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reachmart.functions.numbers import length_of, or_zero
 from reachmart.functions.text import json_object
@@ -47,10 +46,10 @@ def ingest_lines(lines: DataFrame, raw: RawTables, table: str) -> DataFrame:
     Returns one row that accounts for every line as ``malformed``, ``repeated``, ``failed`` or ``accepted``,
     with the number of ``entries`` in the accepted responses.
     """
-    spark, columns = raw.spark, StructType.fromDDL(RESPONSE_TABLES[table]).names
+    spark = raw.spark
     parsed = lines.select("value", json_object("value", RESPONSE_TABLES[table]).alias("response"))
     unreadable = F.when(F.isnull("response.response_id"), F.col("value")).alias("line")
-    parsed = materialize(parsed.select(*[f"response.{name}" for name in columns], unreadable), table)
+    parsed = materialize(parsed.select("response.*", unreadable), table)
     responses = earliest(parsed.where(F.isnotnull("response_id")).drop("line"), ["response_id"], ["pulled_at"])
 
     def store_responses() -> None:

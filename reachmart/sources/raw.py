@@ -31,20 +31,32 @@ def pick_members(array: str, members: Mapping[str, str]) -> Column:
     return F.arrays_zip(*[F.col(f"{array}.{path}").alias(name) for name, path in members.items()])
 
 
+def on_all_cores(scan: DataFrame, *together: str) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, keeping rows ``together`` by these columns.
+
+    Bodies compress so well that even such a small input takes long to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *together) if scan.select().rdd.getNumPartitions() < cores else scan
+
+
 @dataclass(frozen=True)
 class RawTables:
-    """A folder with one ``<table>.parquet`` per raw table, optionally narrowed to a span of pulls."""
+    """A folder with one ``<table>.parquet`` per raw table. All, or ``only`` one, can be narrowed to a span of pulls."""
 
     spark: SparkSession
     folder: str
     pulled_from: datetime | None = None
     pulled_before: datetime | None = None
+    only: str | None = None
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         rows = self.spark.read.schema(RAW_TABLES[table]).parquet(self.path(table), recursiveFileLookup=True)
+        if self.only not in (None, table):
+            return rows
         if self.pulled_from:
             rows = rows.where(F.col("pulled_at") >= self.pulled_from)
         if self.pulled_before:
@@ -54,6 +66,6 @@ class RawTables:
     def successes(self, table: str) -> DataFrame:
         return self.read(table).where(succeeded())
 
-    def split_at(self, instant: datetime) -> tuple[RawTables, RawTables]:
+    def split_at(self, instant: datetime, only: str | None = None) -> tuple[RawTables, RawTables]:
         """What was pulled before ``instant``, and the rest."""
-        return replace(self, pulled_before=instant), replace(self, pulled_from=instant)
+        return replace(self, pulled_before=instant, only=only), replace(self, pulled_from=instant, only=only)

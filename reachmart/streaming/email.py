@@ -36,7 +36,7 @@ class EmailMonthly(StreamJob):
         self.cutoff = cutoff
 
     def prepare(self) -> None:
-        """Read the lists and campaigns. They may have been renumbered since the last run, so start from a full rollup."""
+        """Read the lists and campaigns, and roll up all reports so far, as the lists may have been renumbered."""
         super().prepare()
         campaigns, audiences = run_together(
             self.spark,
@@ -46,12 +46,12 @@ class EmailMonthly(StreamJob):
         placed = facts.with_audience_id(campaigns, audiences).select("mailchimp_campaign_id", *facts.AUDIENCE_MONTH)
         self.campaigns = self.warehouse.stage("placed_campaigns", placed)
         if (reports := self.journal.everything()) is not None:
-            totals = facts.monthly_totals(facts.with_results(self.campaigns, reports))
-            self.warehouse.replace(self.target, self.warehouse.stage(self.target.name, totals))
+            self.warehouse.replace(self.target, facts.monthly_totals(facts.with_results(self.campaigns, reports)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if entry := self.journal.append(facts.parse_reports(batch), batch_id):
             reported = self.campaigns.join(entry.arrived.select(*facts.CAMPAIGN).distinct(), list(facts.CAMPAIGN))
             groups = reported.select(*facts.AUDIENCE_MONTH).distinct()
             campaigns = lookup(self.campaigns, groups, facts.AUDIENCE_MONTH, "left_semi")
-            self.warehouse.load(self.target, facts.monthly_totals(facts.with_results(campaigns, entry.history)))
+            reports = lookup(entry.history, campaigns.select(*facts.CAMPAIGN), facts.CAMPAIGN, "left_semi")
+            self.warehouse.load(self.target, facts.monthly_totals(facts.with_results(campaigns, reports)))

@@ -42,6 +42,7 @@ class PostWeekly(StreamJob):
         pulls = facts.post_pulls(batch).withColumn("week_start_date", week_start(key_date("date_id")))
         if entry := self.journal.append(pulls, batch_id, month_key("week_start_date")):
             # Whole weeks are summed again, because a restatement can move a post to another page.
+            # There are two of them per calendar week at most, which is safe to broadcast.
             week = ["platform", "week_start_date"]
             days = facts.post_days(lookup(entry.history, F.broadcast(entry.arrived.select(*week).distinct()), week))
             totals = days.groupBy(*self.target.key).agg(

@@ -6,26 +6,28 @@ import re
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reachmart.operators.joins import lookup
 from reachmart.operators.numbering import assign_ids
 from reachmart.operators.upsert import label_changes, upsert
-from reachmart.scratch import materialize, new_folder
+from reachmart.scratch import new_folder
+from reachmart.session import run_together
 from reachmart.sources import folders
+from reachmart.warehouse.loads import MONTH, current_folders, superseded_folders, write_load
 from reachmart.warehouse.table import Table
 
-MONTH = "month_id"
 STAGING, QUARANTINE, DASHBOARD = "staging", "quarantine", "dashboard"
 
 
 class Warehouse:
     """Parquet tables under ``root``, known to the catalog as ``<name>_<namespace>.<table>``.
 
-    The files are the state: a new session finds the tables again when it calls ``create``. Every change
-    is a dynamic partition overwrite, which swaps partitions in only after all tasks have succeeded and
-    leaves the other months alone. A table takes one writer at a time.
+    A change writes the months it touches to a new folder and then points the catalog's partitions there.
+    The files are the state: a new session finds the tables again when it calls ``create``. Jobs that write
+    the same table must not run at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "mart"):
@@ -35,6 +37,8 @@ class Warehouse:
         self.root = folders.qualified(spark, root)
         self.name = name
         self._namespaces: set[str] = set()
+        self._created: set[Table] = set()
+        self._own_loads: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -47,47 +51,51 @@ class Warehouse:
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.namespace}/{table.name}"
 
+    def months(self, table: Table) -> dict[int, str]:
+        """The table's partitions and their folders."""
+        return current_folders(self.spark, self.location(table))
+
     def create(self, *tables: Table) -> None:
-        """Create missing namespaces and tables, adopting any files that an earlier session stored."""
+        """Create missing namespaces and tables, with any rows that an earlier session stored."""
         for table in tables:
-            name, location = self.catalog_name(table), self.location(table)
-            if self.spark.catalog.tableExists(name):
-                continue
-            adopted = folders.exists(self.spark, location)
-            folders.make(self.spark, location)
-            columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in table.schema)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {MONTH} int) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({MONTH}) LOCATION {_quoted(location)}"
-            )
-            if adopted:
-                self.spark.catalog.recoverPartitions(name)
-
-    def months(self, table: Table) -> set[int]:
-        """The table's partitions, from the catalog."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.catalog_name(table)}").collect()
-        return {int(row.partition.removeprefix(f"{MONTH}=")) for row in partitions}
+            if table not in self._created:
+                folders.make(self.spark, self.location(table))
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({_ddl(table.schema)}, {MONTH} int) "
+                    f"USING parquet PARTITIONED BY ({MONTH}) LOCATION {_quoted(self.location(table))}"
+                )
+                self._point_partitions(table, self.months(table))
+                self._created.add(table)
 
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        rows = self.spark.table(self.catalog_name(table))
-        return (rows if months is None else rows.where(F.col(MONTH).isin(sorted(months)))).drop(MONTH)
+        """The rows as they are now, in all months or some. Later changes don't show in the result."""
+        paths = [path for month, path in self.months(table).items() if months is None or month in months]
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def read_named(self, namespace: str, name: str) -> DataFrame:
+        """Any table that holds rows, staged ones included, without its declaration."""
+        paths = current_folders(self.spark, f"{self.root}/{namespace}/{name}").values()
+        if not any(folders.matching(self.spark, path, "*.parquet") for path in paths):
+            raise LookupError(f"{self.root} has no rows in {namespace}.{name}")
+        return self.spark.read.parquet(*paths, recursiveFileLookup=True)
 
     def stage(self, name: str, rows: DataFrame, namespace: str = STAGING) -> DataFrame:
         """Create or replace a table that takes its columns from ``rows``, and read it back."""
-        table = f"{self._namespace(namespace)}.{name}"
-        rows.write.saveAsTable(table, format="parquet", mode="overwrite", path=f"{self.root}/{namespace}/{name}")
-        self.spark.catalog.refreshTable(table)
-        return self.spark.table(table)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self._insert(table, rows, overwrite=False)
+        load = write_load(rows.withColumn(MONTH, F.lit(0)), f"{self.root}/{namespace}/{name}", replacing=[0])
+        self._own_loads.add(load)
+        table, path = f"{self._namespace(namespace)}.{name}", f"{load}/{MONTH}=0"
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({_ddl(rows.schema)}) USING parquet LOCATION {_quoted(path)}")
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows and keep the definition. The old rows go only once the new ones are written."""
-        stored = self.months(table)
-        stale = stored - _months_of(table, rows) if stored else set()
-        self._insert(table, assign_ids(rows, table.key, table.identity) if table.identity else rows)
-        self._clear(table, stale)
+        """Replace all rows and keep the definition."""
+        self._write(table, assign_ids(rows, table.key, table.identity) if table.identity else rows, self.months(table))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows without looking at their keys."""
+        months = _months_of(table, rows)
+        self._write(table, self.read(table, months).unionByName(rows), months)
 
     def merge(self, table: Table, source: DataFrame, scope: DataFrame | None = None) -> None:
         """Merge ``source`` into the table by key, as ``upsert`` describes, rewriting only its months.
@@ -96,27 +104,24 @@ class Warehouse:
         """
         if table.dated_by not in (None, *table.key):
             raise ValueError(f"a row of {table.name} can move to another month, so the table can only be replaced")
-        sent = table.check_source(source)
-        covered = sent if scope is None else sent | _months_of(table, scope)
-        stored = self.months(table)
-        source = source.select(*[_conformed(table, name) for name in table.schema.names if name in source.columns])
-        if table.identity:
-            source = assign_ids(source, table.key, table.identity, self._greatest_id(table) if stored and sent else 0)
-        if not covered & stored:
-            if sent:
-                self._insert(table, self.read(table, ()).unionByName(source, allowMissingColumns=True))
+        stored = self.months(table).keys()
+        touched, last_id = run_together(self.spark, lambda: table.check_source(source), lambda: self._last_id(table))
+        if scope is not None and stored - touched:
+            touched |= _months_of(table, scope) & stored
+        if not touched:
             return
-        merged = upsert(self.read(table, covered), source, table.key, [table.identity], scope)
-        only_covered = (covered & stored) - sent
-        emptied = only_covered - _months_of(table, merged) if only_covered else set()
-        self._insert(table, merged)
-        self._clear(table, emptied)
+        rows = _conformed(table, source, [name for name in table.schema.names if name in source.columns])
+        if table.identity:
+            rows = assign_ids(rows, table.key, table.identity, above=last_id)
+        if touched & stored:
+            rows = upsert(self.read(table, touched), rows, table.key, [table.identity], scope)
+        self._write(table, rows, touched)
 
     def load(self, table: Table, rows: DataFrame, complete_per: Sequence[str] = ()) -> DataFrame:
-        """Create the table if it is missing, replace its staging table with ``rows`` and merge that in.
+        """Replace the table's staging table with ``rows``, merge that in, and return the staged rows.
 
         If the rows are all there is for each value of the ``complete_per`` columns, such as a week, other
-        stored rows with that value are removed. Returns the staged rows.
+        stored rows with that value are removed.
         """
         self.create(table)
         staged = self.stage(table.name, rows)
@@ -125,8 +130,7 @@ class Warehouse:
 
     def load_and_compare(self, table: Table, rows: DataFrame) -> DataFrame:
         """``load`` the rows and return the whole table, with what the load did to each row as ``change``."""
-        self.create(table)
-        before = materialize(self.read(table).select(*table.key), "keys-before")
+        before = self.read(table)
         staged = self.load(table, rows)
         return label_changes(self.read(table), before, staged, table.key)
 
@@ -136,6 +140,17 @@ class Warehouse:
             rows = lookup(rows, self.read(dimension).select(*dimension.key, dimension.identity), dimension.key, "left")
         return rows
 
+    def superseded(self) -> list[str]:
+        """Folders that no table uses any more. They can be deleted once no query that began earlier is running."""
+        tables = {load.rpartition("/")[0] for load in folders.matching(self.spark, self.root, "*/*/load=*")}
+        return [path for location in sorted(tables) for path in superseded_folders(self.spark, location)]
+
+    def remove_own_superseded(self) -> None:
+        """Remove the ``superseded`` folders that this object wrote itself. Those of other runs are left alone."""
+        for path in self.superseded():
+            if self._own_loads & {path, path.rpartition("/")[0]}:
+                folders.remove(self.spark, path)
+
     def _namespace(self, namespace: str) -> str:
         name, location = f"{self.name}_{namespace}", f"{self.root}/{namespace}"
         if name not in self._namespaces:
@@ -148,26 +163,33 @@ class Warehouse:
             self._namespaces.add(name)
         return name
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool = True) -> None:
+    def _write(self, table: Table, rows: DataFrame, replacing: Collection[int]) -> None:
         """Write by column name. Rebalancing splits a large month over many tasks and files of even size."""
-        rows = rows.select(*[_conformed(table, name) for name in table.schema.names]).withColumn(MONTH, table.month())
-        rows = rows.hint("rebalance", MONTH) if table.dated_by else rows
-        rows.write.insertInto(self.catalog_name(table), overwrite=overwrite)
-        # A stream's batches write through a session of their own, which doesn't refresh this one.
-        self.spark.catalog.refreshTable(self.catalog_name(table))
-
-    def _clear(self, table: Table, months: Collection[int]) -> None:
-        """Empty these partitions, which a dynamic overwrite without rows for them leaves as they were."""
-        name, nulls = self.catalog_name(table), ", ".join("NULL" for _ in table.schema)
-        for month in months:
-            self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({MONTH} = {month}) SELECT {nulls} WHERE false")
-
-    def _greatest_id(self, table: Table) -> int:
+        self.create(table)
+        rows = _conformed(table, rows, table.schema.names).withColumn(MONTH, table.month())
+        load = write_load(rows.hint("rebalance", MONTH) if table.dated_by else rows, self.location(table), replacing)
+        self._own_loads.add(load)
+        self._point_partitions(table, {month: path for month, path in self.months(table).items() if f"{load}/" in path})
+
+    def _point_partitions(self, table: Table, paths: dict[int, str]) -> None:
+        if not paths:
+            return
+        name = self.catalog_name(table)
+        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        partitions = {f"{MONTH}={month}": _quoted(path) for month, path in paths.items()}
+        for partition in partitions.keys() & known:
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {partitions[partition]}")
+        if new := [f"PARTITION ({part}) LOCATION {path}" for part, path in partitions.items() if part not in known]:
+            self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(new)}")
+
+    def _last_id(self, table: Table) -> int:
         """Read from the Parquet footers, so that a daily merge doesn't scan years of rows."""
+        if not (table.identity and (paths := self.months(table).values())):
+            return 0
         footers = self.spark.newSession()
         footers.conf.set("spark.sql.sources.useV1SourceList", "")
         footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-        ids = footers.read.schema(f"{table.identity} bigint").parquet(self.location(table))
+        ids = footers.read.schema(f"{table.identity} bigint").parquet(*paths, recursiveFileLookup=True)
         return ids.agg(F.max(table.identity)).first()[0] or 0
 
 
@@ -175,8 +197,16 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _conformed(table: Table, name: str) -> Column:
-    return F.col(name).cast(table.schema[name].dataType.simpleString()).alias(name)
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+
+
+def _conformed(table: Table, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """These columns in the table's types; those that the rows lack are null."""
+    values = {name: f"`{name}`" if name in rows.columns else "NULL" for name in names}
+    return rows.selectExpr(
+        *[f"CAST({value} AS {table.schema[name].dataType.simpleString()}) `{name}`" for name, value in values.items()]
+    )
 
 
 def _months_of(table: Table, rows: DataFrame) -> set[int]:

@@ -27,8 +27,7 @@ class Table:
     as column to ``table.column``), are rules to audit: a row that breaks one is stored and reported.
     ``identity`` names an id that is given on insert and never changes.
 
-    A fact is partitioned by the month of its ``dated_by`` column. Any other table has the one partition
-    0, so that it too is rewritten beside its old files and stays readable if that fails.
+    A fact is partitioned by the month of its ``dated_by`` column. Any other table has the one partition 0.
     """
 
     namespace: str

@@ -52,9 +52,9 @@ def assert_ids(table: pa.Table, column: str) -> None:
     assert all(value > 0 for value in ids)
 
 
-def files_of(warehouse: Warehouse, table: Table, month: int | str = "*") -> set[Path]:
+def files_of(warehouse: Warehouse, table: Table, *months: int) -> set[str]:
     """A table's files. Their names are unique, so equal sets mean that nothing was rewritten."""
-    return set(Path(warehouse.location(table).removeprefix("file:")).glob(f"month_id={month}/*.parquet"))
+    return set(warehouse.read(table, months or None).inputFiles())
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -43,7 +43,8 @@ def at(text: str) -> datetime:
 
 
 def response(body, pulled: str = "2025-04-01", status: int = 200, **envelope) -> dict:
-    return {"response_id": next(_ids), "pulled_at": at(pulled), "http_status": status, "user_id": 1, "body": body} | envelope
+    received = {"response_id": next(_ids), "pulled_at": at(pulled), "http_status": status}
+    return received | {"user_id": 1, "body": body} | envelope
 
 
 def record(day: str | None, pulled: str = "2025-04-01", **columns) -> dict:
@@ -85,7 +86,8 @@ def report(rows: list | None, headers: list | None = CORE, next_token: str | Non
         "start_date": date(2025, 1, 1),
         "end_date": date(2025, 1, 31),
     }
-    body = {"columnHeaders": headers and [{"name": name} for name in headers], "rows": rows, "nextPageToken": next_token}
+    columns = headers and [{"name": name} for name in headers]
+    body = {"columnHeaders": columns, "rows": rows, "nextPageToken": next_token}
     return response(body, **asked | envelope)
 
 
@@ -98,7 +100,8 @@ _ALWAYS_FILLED = {
     *"response_id record_id pulled_at http_status user_id lookup playlist_id page_no channel_id request_id".split(),
     *"family start_date end_date page_offset list_id requested_id platform".split(),
 }
-_ODD_TEXT = ["", " ", " 7 ", "-3", "12.7", "1e11", "1e12", "5d", "NaN", "2025-02-30", "2025-01-05", "a,B ,é", 'x"\r\n\\']
+_ODD_NUMBERS = [" 7 ", "-3", "12.7", "1e11", "1e12", "5d", "NaN"]
+_ODD_TEXT = ["", " ", *_ODD_NUMBERS, "2025-02-30", "2025-01-05", "a,B ,é", 'x"\r\n\\']
 
 
 def scrambled(folder: str, seed: int, rate: float = 0.03) -> dict[str, list[dict]]:

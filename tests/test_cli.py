@@ -21,7 +21,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def run(spark, scrambled_folder, warehouse):
     """Runs a command line, in which RAW and WAREHOUSE stand for these two options."""
     options = {"RAW": f"--raw={scrambled_folder}", "WAREHOUSE": f"--warehouse={warehouse.root}"}
-    return lambda line: cli.run(spark, cli.parse(["--name", warehouse.name, *[options.get(w, w) for w in line.split()]]))
+
+    def run_line(line: str) -> None:
+        words = [options.get(word, word) for word in line.split()]
+        cli.run(spark, cli.parse(["--name", warehouse.name, *words]))
+
+    return run_line
 
 
 def test_a_stopped_build_is_finished_by_the_next_and_feeds_the_dashboard(

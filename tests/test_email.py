@@ -75,7 +75,8 @@ def test_equal_rates_tie_and_the_unknown_audience_competes(spark, raw):
 
 def test_audience_growth(spark, raw):
     growth = queries.audience_monthly(spark, raw.folder)
-    assert rows(growth, "audience_monthly_id", "subscribers_total", "subscribers_netchange") == [(1, None, -4), (2, 100, 5)]
+    columns = ["audience_monthly_id", "subscribers_total", "subscribers_netchange"]
+    assert rows(growth, *columns) == [(1, None, -4), (2, 100, 5)]
 
 
 def test_the_full_extract_is_written_newest_first(spark, raw, tmp_path):

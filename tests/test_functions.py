@@ -53,7 +53,8 @@ def test_exact_ratio_agrees_with_fractions(spark, pairs):
 
     # The last of these lies so close under a half that dividing decimals would carry it over.
     pairs = [*pairs, (1, 20_000), (-1, 20_000), (5, 0), (10**14, 1), (10**14, 2 * 10**18 + 1)]
-    ratios = frame(spark, "a bigint, b bigint", pairs).withColumn("r", numbers.exact_ratio("a", "b", DecimalType(18, 4)))
+    ratio = numbers.exact_ratio("a", "b", DecimalType(18, 4))
+    ratios = frame(spark, "a bigint, b bigint", pairs).withColumn("ratio", ratio)
     assert rows(ratios) == sorted((a, b, exactly(a, b)) for a, b in pairs)
 
 
@@ -85,7 +86,12 @@ def test_dates_and_months_are_read_strictly(mapped):
 
 
 def test_instants_honour_their_offset_and_default_to_utc(mapped):
-    good = ["2025-01-31T23:30:00-05:00", "2025-01-01T00:00:00.5+05:45", "2025-01-01T00:00:00-00:30", "2025-03-09T02:30:00Z"]
+    good = [
+        "2025-01-31T23:30:00-05:00",
+        "2025-01-01T00:00:00.5+05:45",
+        "2025-01-01T00:00:00-00:30",
+        "2025-03-09T02:30:00Z",
+    ]
     cases = {case: at(case) for case in good} | {"2025-03-09T02:30:00": at("2025-03-09T02:30:00Z")}
     cases |= dict.fromkeys(["2025", "2025-01-01", "2025-02-30T00:00:00Z", "2025-01-01T24:00:00Z", "", None])
     assert mapped(dates.parse_instant, cases) == cases
@@ -93,7 +99,8 @@ def test_instants_honour_their_offset_and_default_to_utc(mapped):
 
 
 def test_flags(mapped):
-    cases = dict.fromkeys(["True", " YES ", "t", "y\n", "1"], True) | dict.fromkeys(["False", "0", "maybe", "1.0"], False)
+    cases = dict.fromkeys(["True", " YES ", "t", "y\n", "1"], True)
+    cases |= dict.fromkeys(["False", "0", "maybe", "1.0"], False)
     assert mapped(text.parse_flag, [*cases, None]) == cases | {None: None}
 
 
@@ -114,7 +121,12 @@ def test_only_whole_json_objects_are_parsed(spark):
 
 def test_calendar_agrees_with_the_standard_library(spark):
     first, last = date(2019, 12, 20), date(2030, 1, 10)
-    holidays = {(1, 1): "New Year's Day", (7, 4): "Independence Day", (11, 11): "Veterans Day", (12, 25): "Christmas Day"}
+    holidays = {
+        (1, 1): "New Year's Day",
+        (7, 4): "Independence Day",
+        (11, 11): "Veterans Day",
+        (12, 25): "Christmas Day",
+    }
 
     def described(day: date) -> tuple:
         monday, holiday = day - timedelta(day.weekday()), holidays.get((day.month, day.day))

@@ -24,7 +24,12 @@ CAMPAIGN = "user_id bigint, audience_id bigint, campaign_type string, subject_li
     [
         (queries.channel_views_forecast, ("actual_views", "baseline_views", "predicted_views"), np.log1p, 0.98),
         (queries.video_launch_forecast, ("later_views", "views_7d", "predicted_later_views"), np.log1p, 0.85),
-        (queries.campaign_open_rate_model, ("actual_open_rate", "baseline_open_rate", "predicted_open_rate"), np.array, 0.85),
+        (
+            queries.campaign_open_rate_model,
+            ("actual_open_rate", "baseline_open_rate", "predicted_open_rate"),
+            np.array,
+            0.85,
+        ),
     ],
 )
 def test_forecasts_beat_their_baseline_and_report_it(spark, small_folder, tmp_path, query, columns, scale, share):
@@ -41,11 +46,16 @@ def test_the_channel_forecast_learns_weekdays_and_ignores_later_days(spark, tmp_
 
     def predictions(name: str, later_views: int) -> list[tuple]:
         days = [start + timedelta(n) for n in range(-150, 14)]
-        views = [(str(size), day, later_views if day >= start else size * (3 if day.weekday() > 4 else 1))
-                 for size in range(50, 70) for day in days]
-        examples = channel_views.examples(frame(spark, "channel_id string, date date, channel_views bigint", views), start)
+        views = [
+            (str(size), day, later_views if day >= start else size * (3 if day.weekday() > 4 else 1))
+            for size in range(50, 70)
+            for day in days
+        ]
+        channel_days = frame(spark, "channel_id string, date date, channel_views bigint", views)
+        examples = channel_views.examples(channel_days, start)
         channel_views.fit(examples, str(tmp_path / name))
-        return rows(channel_views.forecast(load_model(str(tmp_path / name)), examples), "channel_id", "date", "predicted_views")
+        forecast = channel_views.forecast(load_model(str(tmp_path / name)), examples)
+        return rows(forecast, "channel_id", "date", "predicted_views")
 
     predicted = predictions("quiet", -1)
     assert predicted == predictions("busy", 10_000)
@@ -55,9 +65,11 @@ def test_the_channel_forecast_learns_weekdays_and_ignores_later_days(spark, tmp_
 
 def test_the_open_rate_model_copes_with_unseen_audiences_and_with_no_training(spark, tmp_path):
     sent = at("2025-01-06T09:00Z")
-    past = [(1, audience, "regular", "Hello", sent, rate) for audience, rate in [(1, 0.6), (1, 0.7), (2, 0.1), (2, 0.2)] * 9]
+    rates = [(1, 0.6), (1, 0.7), (2, 0.1), (2, 0.2)] * 9
+    past = [(1, audience, "regular", "Hello", sent, rate) for audience, rate in rates]
     past = frame(spark, f"{CAMPAIGN}, rate double", past).selectExpr("*", "cast(rate AS decimal(9,6)) AS open_rate")
-    new = frame(spark, CAMPAIGN, [(user, audience, None, None, sent) for user, audience in [(1, 1), (1, 2), (1, None), (9, 9)]])
+    recipients = [(1, 1), (1, 2), (1, None), (9, 9)]
+    new = frame(spark, CAMPAIGN, [(user, audience, None, None, sent) for user, audience in recipients])
     OpenRateModel.fit(past, str(tmp_path / "fitted"))
     scored = OpenRateModel.load(spark, str(tmp_path / "fitted")).predict(new)
     assert [row[-1] for row in rows(scored)] == pytest.approx([0.65, 0.15, 0.4, 0.4], abs=0.03)

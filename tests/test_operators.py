@@ -60,7 +60,8 @@ def test_ids_are_unique_and_independent_of_partitioning(skewed):
 
 
 def test_the_winning_row_is_taken_whole(spark):
-    pulls = frame(spark, "k string, t int, id int, v string", [("a", 1, 9, "x"), ("a", 2, 1, "y"), *[("a", 2, 2, None)] * 2])
+    versions = [("a", 1, 9, "x"), ("a", 2, 1, "y"), ("a", 2, 2, None), ("a", 2, 2, None)]
+    pulls = frame(spark, "k string, t int, id int, v string", versions)
     assert rows(latest(pulls, ["k"], ["t", "id"])) == [("a", 2, 2, None)]
     assert rows(earliest(pulls, ["k"], ["t", "id"])) == [("a", 1, 9, "x")]
 
@@ -142,7 +143,8 @@ def test_chains_are_followed_to_their_end_and_around_loops(spark):
             wanted.add((chain, node))
             node = links.get(node)
     starts = frame(spark, "chain string, node int", [(chain, 0) for chain in chains])
-    links = frame(spark, "chain string, node int, target int", [(c, *link) for c in chains for link in chains[c].items()])
+    steps = [(chain, *link) for chain, links in chains.items() for link in links.items()]
+    links = frame(spark, "chain string, node int, target int", steps)
     assert rows(follow_chains(starts, links)) == sorted(wanted)
 
 
@@ -165,7 +167,8 @@ def test_overlap_links_connect_what_all_pairs_would(spark, crowded):
 
 
 def test_violations_are_counted_in_rows(spark):
-    table = frame(spark, "k string, v double", [("a", 10.0), ("a", -9.9), ("A", None), (None, -11.0), (None, 0.0), ("😀😀", 1.0)])
+    values = [("a", 10.0), ("a", -9.9), ("A", None), (None, -11.0), (None, 0.0), ("😀😀", 1.0)]
+    table = frame(spark, "k string, v double", values)
     checks = [Check("unique", ("k",)), Check("unique", ("k", "v")), Check("not_null", ("k",))]
     checks += [Check("length", ("k",), 2), Check("precision", ("v",), 10)]
     assert rows(count_violations("t", table, checks), "column_name", "rule", "rows_checked", "violations") == [

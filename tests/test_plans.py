@@ -44,20 +44,26 @@ def test_three_families_are_deduplicated_and_stitched_in_one_shuffle(plan):
     assert "partial_max_by" in explained
 
 
-@pytest.mark.parametrize("name", ["report_rows", "video_dim", "facebook_post_daily", "latest_videos", "latest_campaigns"])
+@pytest.mark.parametrize(
+    "name", ["report_rows", "video_dim", "facebook_post_daily", "latest_videos", "latest_campaigns"]
+)
 def test_every_pick_is_made_before_its_shuffle_too(plan, configure, name):
     configure(AS_IF_LARGE)
     explained = plan(name)
     assert explained.count("Window [row_number()") == len(re.findall(r"WindowGroupLimit .* Partial", explained)) > 0
 
 
-@pytest.mark.parametrize("name", ["report_rows", "video_daily_per_video", "video_dim", "campaign_metrics", "video_star_view"])
+@pytest.mark.parametrize(
+    "name", ["report_rows", "video_daily_per_video", "video_dim", "campaign_metrics", "video_star_view"]
+)
 def test_generated_code_stays_small_enough_to_be_compiled(plan, configure, name):
     configure({"spark.sql.adaptive.enabled": "false"})
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan(name, "codegen")))) < LARGEST_COMPILED_METHOD
 
 
-@pytest.mark.parametrize("name", ["video_daily_bulk", "pending_windows", "email_star_view", "outreach_funnel", "tag_performance"])
+@pytest.mark.parametrize(
+    "name", ["video_daily_bulk", "pending_windows", "email_star_view", "outreach_funnel", "tag_performance"]
+)
 def test_nothing_that_grows_is_broadcast_regardless_of_its_size(plan, configure, name):
     configure(AS_IF_LARGE)
     explained = plan(name)

@@ -20,7 +20,9 @@ from tests.compare import rows
 from tests.landed import at, frame
 
 AWKWARD_TEXT = st.text(st.sampled_from(" \t\r\n\"',\\#aé😀\x00﻿"), max_size=6)
-PUBLISHED = Table("demo", "published", "k varchar(9) not null, date_id int not null, v bigint", ("k", "date_id"), "date_id")
+PUBLISHED = Table(
+    "demo", "published", "k varchar(9) not null, date_id int not null, v bigint", ("k", "date_id"), dated_by="date_id"
+)
 
 
 @given(st.lists(st.tuples(AWKWARD_TEXT, st.floats(allow_nan=False), AWKWARD_TEXT), min_size=30))
@@ -35,7 +37,12 @@ def test_csv_values_load_back_unchanged(spark, values):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_columns_are_matched_by_name_and_cleaned(spark, tmp_path, line_end):
     # Made up for the test: a file as another tool might write it.
-    lines = ["rate,extra,n,day,flag", "NaN,x,3.0,2025-02-30, YES ", "0.5,x,,2025-02-28 00:00:00,maybe", "1,x,9007199254740993,,"]
+    lines = [
+        "rate,extra,n,day,flag",
+        "NaN,x,3.0,2025-02-30, YES ",
+        "0.5,x,,2025-02-28 00:00:00,maybe",
+        "1,x,9007199254740993,,",
+    ]
     (tmp_path / "t.csv").write_text(line_end.join(lines) + line_end, newline="")
     schema = StructType.fromDDL("flag boolean, day date, rate double, n bigint")
     assert rows(read_csv(spark, str(tmp_path / "t.csv"), schema)) == [

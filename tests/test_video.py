@@ -18,7 +18,9 @@ FEBRUARY = {"start_date": date(2025, 2, 1), "end_date": date(2025, 2, 28)}
 
 def test_video_attributes(spark, make_raw):
     videos = [
-        video("a", "2025-01-31T23:30:00-05:00", title="😀" * 201, tags=["x", None, "y"], liveBroadcastContent="upcoming"),
+        video(
+            "a", "2025-01-31T23:30:00-05:00", title="😀" * 201, tags=["x", None, "y"], liveBroadcastContent="upcoming"
+        ),
         video("b", None, tags=[None], defaultLanguage="", defaultAudioLanguage="en") | {"liveStreamingDetails": {}},
         video("c", "soon", tags=[""]) | {"liveStreamingDetails": {"actualEndTime": ""}},
     ]
@@ -46,14 +48,17 @@ def test_pages_take_the_headers_of_their_requests_latest_first_page(spark, make_
 
 def test_families_are_stitched_onto_core_days(spark, make_raw):
     pages = [
-        report([["2025-01-01", "12.7", "7.5", "0.545", "0.8"], ["2025-01-02", "x", "100", "0.575", "45.678"], ["2025-01-03"]]),
+        report([["2025-01-01", "12.7", "7.5", "0.545", "0.8"]]),
+        report([["2025-01-02", "x", "100", "0.575", "45.678"], ["2025-01-03"]]),
         report([["2025-01-01", "4.56789"]], ["day", "videoThumbnailImpressionsClickRate"], family="impressions"),
         report([["2025-01-01", "3", "2"], ["2025-01-09", "1", "1"]], ["day", "likes", "shares"], family="engagement"),
         report([["2024-12-31", "1"]]),
         report([["2025-01-01", "1"]], channel_id="other"),
     ]
-    days = queries.video_daily_per_video(spark, make_raw(**catalogue(ch=[video("v", "2025-01-20")]), report_pages=pages).folder)
-    measures = ["views", "watch_time_hours", "avg_view_duration", "retention_rate", "impression_ctr", "engagements_total"]
+    raw = make_raw(**catalogue(ch=[video("v", "2025-01-20")]), report_pages=pages)
+    days = queries.video_daily_per_video(spark, raw.folder)
+    core = ["views", "watch_time_hours", "avg_view_duration", "retention_rate"]
+    measures = [*core, "impression_ctr", "engagements_total"]
     assert [row[1:] for row in rows(days, "date", *measures)] == [
         (12, 0.12, 0.55, 0.8, 4.5679, 5),
         (0, 1.67, 0.57, 0.4568, 0, 0),
@@ -127,7 +132,8 @@ def test_a_bulk_backfill_keeps_unknown_videos_and_quarantines_contested_ones(mak
     backfill.Backfill(raw, warehouse, date(2025, 3, 1), "bulk", by_month=False).run()
     stored = warehouse.read(VIDEO_DAILY)
     assert rows(stored, "views", "content_length_category", "is_live") == [(1, "medium", False), (2, None, None)]
-    assert rows(warehouse.read(backfill.REJECTED_VIDEO_DAYS), "views", "reason") == [(3, "repeated_key"), (4, "repeated_key")]
+    rejected = warehouse.read(backfill.REJECTED_VIDEO_DAYS)
+    assert rows(rejected, "views", "reason") == [(3, "repeated_key"), (4, "repeated_key")]
     with pytest.raises(ValueError, match="mode"):
         backfill.Backfill(raw, warehouse, JAN_1, "weekly")
 

@@ -12,7 +12,14 @@ from reachmart.warehouse.tables import STAR_SCHEMA
 from tests.compare import files_of, rows
 from tests.landed import frame
 
-FACT = Table("demo", "fact", "id bigint, k string not null, date_id int not null, v int", ("k", "date_id"), "date_id", "id")
+FACT = Table(
+    "demo",
+    "fact",
+    "id bigint, k string not null, date_id int not null, v int",
+    key=("k", "date_id"),
+    dated_by="date_id",
+    identity="id",
+)
 DIMENSION = Table("demo", "dimension", "k string not null, date_id int, v int", ("k",))
 
 
@@ -54,7 +61,7 @@ def test_a_write_that_fails_midway_leaves_the_old_rows(warehouse, source, table,
     warehouse.load(table, source(("a", 20250101, 1)))
     staged = warehouse.stage("failing", source(("a", 20250101, 2), ("b", 20250101, 3)))
     with pytest.raises(Exception, match="lost"):
-        change(warehouse, table, staged.withColumn("v", F.when(F.col("v") < 3, F.col("v")).otherwise(F.raise_error("lost"))))
+        change(warehouse, table, staged.withColumn("v", F.expr("if(v < 3, v, raise_error('lost'))")))
     assert rows(warehouse.read(table), "k", "v") == [("a", 1)]
 
 
@@ -70,6 +77,33 @@ def test_months_that_lose_all_rows_are_emptied(warehouse, source):
     assert rows(warehouse.read(FACT), "v") == [(6,)]
 
 
+def test_a_load_that_was_never_marked_complete_is_ignored(warehouse, source):
+    warehouse.load(FACT, source(("a", 20250101, 1)))
+    table = Path(warehouse.location(FACT).removeprefix("file:"))
+    (table / "load=2" / "month_id=202501").mkdir(parents=True)
+    assert rows(warehouse.read(FACT), "v") == [(1,)]
+    assert warehouse.superseded() == []
+    warehouse.load(FACT, source(("a", 20250201, 2)))
+    assert rows(warehouse.read(FACT), "v") == [(1,), (2,)]
+
+
+def test_a_run_removes_only_the_superseded_folders_that_it_wrote(spark, warehouse, source):
+    def superseded() -> list[str]:
+        return [path.removeprefix(warehouse.root) for path in warehouse.superseded()]
+
+    warehouse.load(FACT, source(("a", 20250101, 1), ("a", 20250201, 2)))
+    of_the_first_run = warehouse.read(FACT)
+    next_run = Warehouse(spark, warehouse.root, warehouse.name)
+    for value in (3, 4):
+        next_run.load(FACT, source(("a", 20250201, value)))
+        assert rows(spark.table(warehouse.catalog_name(FACT)), "v") == [(1,), (value,)]
+    assert len(superseded()) == 4
+    next_run.remove_own_superseded()
+    assert superseded() == ["/demo/fact/load=1/month_id=202502", "/staging/fact/load=1"]
+    assert rows(of_the_first_run, "v") == [(1,), (2,)]
+    assert rows(next_run.read_named("demo", "fact"), "v") == [(1,), (4,)]
+
+
 def test_tables_are_found_again_from_their_files(spark, tmp_path, source):
     root = str(tmp_path / "it's a warehouse")
     Warehouse(spark, root, "first_session").load(FACT, source(("a", 20250101, 1)))
