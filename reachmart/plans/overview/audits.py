@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -109,11 +110,12 @@ def audit_stored(warehouse: Warehouse, orphans: DataFrame) -> DataFrame:
 
     def audit(table: Table) -> DataFrame:
         links = [Check("foreign_key", (column,)) for column in table.parents]
-        return count_violations(table.name, warehouse.read(table), [*table.checks(), *links])
+        return materialize(count_violations(table.name, warehouse.read(table), [*table.checks(), *links]), "audit")
 
+    findings = union_all(run_together(warehouse.spark, *[partial(audit, table) for table in tables.STAR_SCHEMA]))
     orphaned = orphans.groupBy(F.col("child").alias("table_name"), "column_name", F.lit("foreign_key").alias("rule"))
     orphaned = orphaned.agg(F.sum("child_rows").alias("orphaned"))
-    findings = union_all(map(audit, tables.STAR_SCHEMA)).join(orphaned, ["table_name", "column_name", "rule"], "left")
+    findings = findings.join(orphaned, ["table_name", "column_name", "rule"], "left")
     return findings.withColumn("violations", total_of("violations", "orphaned")).drop("orphaned")
 
 

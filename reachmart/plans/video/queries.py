@@ -153,7 +153,7 @@ def video_backfill_resume(
     interrupted.record(due.where(F.col("window_end") < stopped_in.replace(day=1)))
 
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_reopened")
-    backfill.Backfill(raw, reopened, as_of).run()
+    backfill.Backfill(raw, reopened, as_of, run_no=2).run()
     return backfill.progress(reopened)
 
 

@@ -25,8 +25,8 @@ def spark(tmp_path_factory):
         # Far from UTC and not by whole hours, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
-        # The tests are many short jobs, which never pay back the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xms3g",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", "local[*]", settings)

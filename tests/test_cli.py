@@ -5,7 +5,7 @@ import uuid
 import pytest
 
 from reachmart import cli
-from reachmart.plans.overview.build import Build
+from reachmart.plans.overview.build import PLATFORMS
 from reachmart.sources.database import URL_SETTING, Database
 from reachmart.warehouse import tables
 from reachmart.warehouse.store import Warehouse
@@ -35,11 +35,11 @@ def test_a_stopped_build_is_finished_by_the_next_and_feeds_the_dashboard(
     def stored() -> dict[str, list]:
         return {table.name: rows(warehouse.read(table)) for table in tables.STAR_SCHEMA}
 
-    def stop(build: Build) -> None:
+    def stop() -> None:
         raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
-        patch.setattr(Build, "load_facebook", stop)
+        patch.setitem(PLATFORMS, "facebook", lambda build: [stop])
         run("build RAW WAREHOUSE --as-of 2025-04-15")
     before = stored()
     run("build RAW WAREHOUSE --as-of 2025-04-15")
@@ -63,7 +63,8 @@ def test_a_stopped_build_is_finished_by_the_next_and_feeds_the_dashboard(
 
 def test_one_platform_is_built_and_published(spark, run, warehouse, configure):
     run("build RAW WAREHOUSE --platforms outreach")
-    assert {table.namespace for table in tables.STAR_SCHEMA if warehouse.months(table)} == {"outreach"}
+    filled = {table for table in tables.STAR_SCHEMA if warehouse.months(table)}
+    assert filled == {tables.CALENDAR_DIM, *(table for table in tables.STAR_SCHEMA if table.namespace == "outreach")}
     database = Database.embedded(spark)
     configure({URL_SETTING: database.url})
     run("publish outreach_campaign_dim outreach_campaign_daily WAREHOUSE")
@@ -71,10 +72,14 @@ def test_one_platform_is_built_and_published(spark, run, warehouse, configure):
         assert_same(database.read(table), warehouse.read(table))
 
 
-def test_a_snapshot_is_exported_and_staged(spark, run, warehouse, scrambled_folder, tmp_path):
+def test_a_snapshot_is_exported_and_staged(spark, run, warehouse, scrambled_folder, tmp_path, capsys):
     run(f"snapshot RAW --export {tmp_path}/snapshot")
     run(f"stage-snapshot --export {tmp_path}/snapshot WAREHOUSE")
-    staged = spark.table(f"{warehouse.name}_staging.recent_videos")
+    run(f"stage-snapshot --export {tmp_path}/snapshot WAREHOUSE")
+    run("superseded WAREHOUSE")
+    assert f"{warehouse.root}/staging/recent_videos/load=1" in capsys.readouterr().out.splitlines()
+    run(f"--output {tmp_path}/copy table staging.recent_videos WAREHOUSE")
+    staged = spark.read.parquet(f"{tmp_path}/copy")
     assert rows(staged, "video_id") == rows(expected(scrambled_folder, "FROM public_snapshot"), "video_id")
 
 

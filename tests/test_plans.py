@@ -38,9 +38,10 @@ def test_reports_are_scanned_once_with_their_filters_and_videos_without_their_te
     assert "body:struct<items:array<struct<id:string,snippet:struct<publishedAt:string>>>>" in videos
 
 
-def test_three_families_are_deduplicated_and_stitched_in_one_shuffle(plan):
+def test_three_families_are_deduplicated_and_stitched_in_one_shuffle(plan, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "128"})  # more splits than cores, as on a large input
     explained = plan("video_daily_bulk")
-    assert explained.count("Exchange hashpartitioning") == 1
+    assert explained.count("- Exchange ") == 1
     assert "partial_max_by" in explained
 
 
