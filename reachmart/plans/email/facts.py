@@ -108,7 +108,11 @@ def parse_reports(responses: DataFrame) -> DataFrame:
 
 
 def landed_reports(raw: RawTables) -> DataFrame:
-    return parse_reports(on_all_cores(raw.read("mail_reports"), "response_id"))
+    return parse_reports(on_all_cores(raw.read("mail_reports")))
+
+
+def first_reports(reports: DataFrame) -> DataFrame:
+    return earliest(reports, CAMPAIGN, RESPONSE_VERSION)
 
 
 def with_audience_id(campaigns: DataFrame, audiences: DataFrame) -> DataFrame:
@@ -118,7 +122,7 @@ def with_audience_id(campaigns: DataFrame, audiences: DataFrame) -> DataFrame:
 
 def with_results(campaigns: DataFrame, reports: DataFrame) -> DataFrame:
     """The campaigns that have a report, with the counters and rates of their earliest."""
-    return campaigns.join(earliest(reports, CAMPAIGN, RESPONSE_VERSION).drop(*RESPONSE_VERSION), list(CAMPAIGN))
+    return campaigns.join(first_reports(reports).drop(*RESPONSE_VERSION), list(CAMPAIGN))
 
 
 def _monthly_measures() -> list[Column]:

@@ -33,14 +33,17 @@ def profile_pulls(records: DataFrame, platforms: Sequence[str] = PLATFORMS) -> D
     )
 
 
+def latest_profile_pulls(pulls: DataFrame) -> DataFrame:
+    return latest(pulls, [*PROFILE, "date_id"], RECORD_VERSION)
+
+
 def profile_days(pulls: DataFrame) -> DataFrame:
     """The latest pull of each profile's day, and the change in followers since the profile's previous row.
 
     Repeats are removed first, so the window over a profile holds one row per day at most.
     """
-    days = latest(pulls, [*PROFILE, "date_id"], RECORD_VERSION)
     previous = F.lag("followers_total").over(Window.partitionBy(*PROFILE).orderBy("date_id"))
-    return days.withColumn("followers_net_change", F.col("followers_total") - previous)
+    return latest_profile_pulls(pulls).withColumn("followers_net_change", F.col("followers_total") - previous)
 
 
 def post_pulls(records: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:

@@ -37,9 +37,6 @@ VIDEO_FAMILIES = ("core", "impressions", "engagement")
 ROW_KEY = ("video_id", "channel_id", "date", "family", "mode")
 ROW_VERSION = (*RESPONSE_VERSION, "row_no")
 
-# Pages that agree in these columns report on the same days, so their rows combine well within a task.
-SAME_DAYS = ("channel_id", "video_id", "start_date", "page_no")
-
 
 def channel_pages() -> Column:
     return F.col("family") == CHANNEL
@@ -60,7 +57,7 @@ def video_pages(mode: str, families: Sequence[str] = VIDEO_FAMILIES) -> Column:
 def matrix_pages(responses: DataFrame) -> DataFrame:
     """Successful pages with their ``rows``. ``own_headers`` is null on later pages, and empty if page 0 has none."""
     own_headers = F.when(F.col("page_no") == 0, F.coalesce("body.columnHeaders.name", F.array())).alias("own_headers")
-    envelope = ["request_id", "family", *SAME_DAYS, *RESPONSE_VERSION]
+    envelope = ["request_id", "page_no", "channel_id", "video_id", "family", *RESPONSE_VERSION]
     return responses.where(succeeded()).select(*envelope, "body.rows", own_headers)
 
 
@@ -75,7 +72,7 @@ def pages_with_headers(raw: RawTables, wanted: Column) -> DataFrame:
     several = F.bool_or(wanted) & (F.min("response_id") < F.max("response_id"))
     requests = landed.groupBy("request_id").agg(several.alias("several")).where("several").drop("several")
     requests = materialize(requests, "paged-requests")
-    pages = on_all_cores(landed.where(wanted), *SAME_DAYS)
+    pages = on_all_cores(landed.where(wanted))
     if requests.isEmpty():
         return pages.withColumnRenamed("own_headers", "headers")
     first_pages = lookup(landed.where(F.col("page_no") == 0), requests, ["request_id"], "left_semi")

@@ -31,13 +31,13 @@ def pick_members(array: str, members: Mapping[str, str]) -> Column:
     return F.arrays_zip(*[F.col(f"{array}.{path}").alias(name) for name, path in members.items()])
 
 
-def on_all_cores(scan: DataFrame, *together: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores, keeping rows ``together`` by these columns.
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan evenly if it has fewer splits than there are cores.
 
     Bodies compress so well that even such a small input takes long to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *together) if scan.select().rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
 
 
 @dataclass(frozen=True)

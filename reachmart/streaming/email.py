@@ -49,7 +49,7 @@ class EmailMonthly(StreamJob):
             self.warehouse.replace(self.target, facts.monthly_totals(facts.with_results(self.campaigns, reports)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if entry := self.journal.append(facts.parse_reports(batch), batch_id):
+        if entry := self.journal.append(facts.first_reports(facts.parse_reports(batch)), batch_id):
             reported = self.campaigns.join(entry.arrived.select(*facts.CAMPAIGN).distinct(), list(facts.CAMPAIGN))
             groups = reported.select(*facts.AUDIENCE_MONTH).distinct()
             campaigns = lookup(self.campaigns, groups, facts.AUDIENCE_MONTH, "left_semi")

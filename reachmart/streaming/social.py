@@ -40,7 +40,7 @@ class PostWeekly(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pulls = facts.post_pulls(batch).withColumn("week_start_date", week_start(key_date("date_id")))
-        if entry := self.journal.append(pulls, batch_id, month_key("week_start_date")):
+        if entry := self.journal.append(facts.post_days(pulls), batch_id, month_key("week_start_date")):
             # Whole weeks are summed again, because a restatement can move a post to another page.
             # There are two of them per calendar week at most, which is safe to broadcast.
             week = ["platform", "week_start_date"]
@@ -60,8 +60,9 @@ class FollowerChange(StreamJob):
     target = FOLLOWER_CHANGE
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        pulls = facts.latest_profile_pulls(facts.profile_pulls(batch).drop("user_id", "profile_views"))
         # A day's neighbours may lie in any month, so this journal isn't split by month.
-        if entry := self.journal.append(facts.profile_pulls(batch).drop("user_id", "profile_views"), batch_id):
+        if entry := self.journal.append(pulls, batch_id):
             touched = entry.arrived.groupBy(*facts.PROFILE).agg(F.min("date_id").alias("changed_from"))
             days = facts.profile_days(lookup(entry.history, touched, facts.PROFILE))
             self.warehouse.load(self.target, days.where(F.col("date_id") >= F.col("changed_from")))
