@@ -73,12 +73,13 @@ def _requested_months(requests: DataFrame, as_of: date) -> DataFrame:
     return requests.withColumn("month", F.explode(months_from("start_date", F.least("end_date", F.lit(as_of)))))
 
 
-def landed_windows(raw: RawTables, windows: DataFrame, as_of: date) -> DataFrame:
-    """The windows that some successful report overlaps. For any other, no rows doesn't mean no views."""
+def with_landed(raw: RawTables, windows: DataFrame, as_of: date) -> DataFrame:
+    """Add ``landed``: whether a successful report overlaps the window. If none does, no rows doesn't mean no views."""
     requests = raw.successes("report_pages").select("channel_id", "start_date", "end_date").distinct()
     matched = lookup(_requested_months(requests, as_of), _per_month(windows), ["channel_id", "month"])
     overlaps = (F.col("start_date") <= F.col("window_end")) & (F.col("end_date") >= F.col("window_start"))
-    return matched.where(overlaps).select(*WINDOW).distinct()
+    landed = matched.where(overlaps).select(*WINDOW).distinct().withColumn("landed", F.lit(True))
+    return windows.join(landed, list(WINDOW), "left").fillna(False, ["landed"])
 
 
 def unfetched_pairs(raw: RawTables, videos: DataFrame, windows: DataFrame, as_of: date) -> DataFrame:

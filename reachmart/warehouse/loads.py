@@ -8,6 +8,7 @@ write that stops anywhere therefore changes nothing, and readers of the earlier
 from __future__ import annotations
 
 from collections.abc import Collection
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +21,11 @@ def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _parent(path: str) -> str:
-    return path.rpartition("/")[0]
-
-
 def current_folders(spark: SparkSession, location: str) -> dict[int, str]:
     """The folder that holds each month of the table at ``location``."""
-    complete = set(map(_parent, folders.matching(spark, location, "load=*/_SUCCESS")))
-    months = sorted(folders.matching(spark, location, f"load=*/{MONTH}=*"), key=lambda path: _number(_parent(path)))
-    return {_number(path): path for path in months if _parent(path) in complete}
+    complete = set(map(dirname, folders.matching(spark, location, "load=*/_SUCCESS")))
+    months = sorted(folders.matching(spark, location, f"load=*/{MONTH}=*"), key=lambda path: _number(dirname(path)))
+    return {_number(path): path for path in months if dirname(path) in complete}
 
 
 def write_load(rows: DataFrame, location: str, replacing: Collection[int]) -> str:
@@ -45,8 +42,8 @@ def write_load(rows: DataFrame, location: str, replacing: Collection[int]) -> st
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     """Loads, and months within loads, that later ones have replaced. A write under way is never among them."""
     current = set(current_folders(spark, location).values())
-    in_use = set(map(_parent, current))
+    in_use = set(map(dirname, current))
     newest = max(map(_number, in_use), default=0)
     loads = [load for load in folders.matching(spark, location, "load=*") if _number(load) < newest]
-    months = [path for path in folders.matching(spark, location, f"load=*/{MONTH}=*") if _parent(path) in in_use]
+    months = [path for path in folders.matching(spark, location, f"load=*/{MONTH}=*") if dirname(path) in in_use]
     return sorted({*loads, *months} - in_use - current)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Collection, Sequence
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,7 @@ class Warehouse:
             touched |= _months_of(table, scope) & stored
         if not touched:
             return
-        rows = _conformed(table, source, [name for name in table.schema.names if name in source.columns])
+        rows = table.conform(source)
         if table.identity:
             rows = assign_ids(rows, table.key, table.identity, above=last_id)
         if touched & stored:
@@ -142,14 +143,15 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Folders that no table uses any more. They can be deleted once no query that began earlier is running."""
-        tables = {load.rpartition("/")[0] for load in folders.matching(self.spark, self.root, "*/*/load=*")}
+        tables = set(map(dirname, folders.matching(self.spark, self.root, "*/*/load=*")))
         return [path for location in sorted(tables) for path in superseded_folders(self.spark, location)]
 
     def remove_own_superseded(self) -> None:
         """Remove the ``superseded`` folders that this object wrote itself. Those of other runs are left alone."""
-        for path in self.superseded():
-            if self._own_loads & {path, path.rpartition("/")[0]}:
-                folders.remove(self.spark, path)
+        for location in set(map(dirname, self._own_loads)):
+            for path in superseded_folders(self.spark, location):
+                if self._own_loads & {path, dirname(path)}:
+                    folders.remove(self.spark, path)
 
     def _namespace(self, namespace: str) -> str:
         name, location = f"{self.name}_{namespace}", f"{self.root}/{namespace}"
@@ -166,10 +168,11 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, replacing: Collection[int]) -> None:
         """Write by column name. Rebalancing splits a large month over many tasks and files of even size."""
         self.create(table)
-        rows = _conformed(table, rows, table.schema.names).withColumn(MONTH, table.month())
+        rows = table.conform(rows, complete=True).withColumn(MONTH, table.month())
         load = write_load(rows.hint("rebalance", MONTH) if table.dated_by else rows, self.location(table), replacing)
         self._own_loads.add(load)
-        self._point_partitions(table, {month: path for month, path in self.months(table).items() if f"{load}/" in path})
+        written = {month: path for month, path in self.months(table).items() if dirname(path) == load}
+        self._point_partitions(table, written)
 
     def _point_partitions(self, table: Table, paths: dict[int, str]) -> None:
         if not paths:
@@ -201,13 +204,5 @@ def _ddl(schema: StructType) -> str:
     return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
 
 
-def _conformed(table: Table, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """These columns in the table's types; those that the rows lack are null."""
-    values = {name: f"`{name}`" if name in rows.columns else "NULL" for name in names}
-    return rows.selectExpr(
-        *[f"CAST({value} AS {table.schema[name].dataType.simpleString()}) `{name}`" for name, value in values.items()]
-    )
-
-
 def _months_of(table: Table, rows: DataFrame) -> set[int]:
     return set(rows.agg(F.collect_set(table.month())).first()[0])

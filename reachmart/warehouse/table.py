@@ -53,6 +53,14 @@ class Table:
             ]
         )
 
+    def conform(self, rows: DataFrame, complete: bool = False) -> DataFrame:
+        """The rows in the table's column order and types. Columns they lack are left out, or null if ``complete``."""
+        values = {name: f"`{name}`" for name in rows.columns}
+        columns = [column for column in self.schema if complete or column.name in values]
+        return rows.selectExpr(
+            *[f"CAST({values.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns]
+        )
+
     def month(self) -> Column:
         """The partition that a row belongs in, as ``yyyyMM``."""
         if self.dated_by is None:

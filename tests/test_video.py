@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -122,6 +123,17 @@ def test_a_backfill_skips_loaded_months_and_reloads_the_open_one(make_raw, wareh
     ]
 
 
+def test_a_report_that_lands_during_a_backfill_is_left_for_the_next(make_raw, warehouse):
+    tables = catalogue(ch=[video("v")])
+    starting = backfill.Backfill(make_raw(**tables), warehouse, date(2025, 2, 1))
+    finishing = replace(starting, raw=make_raw(**tables, report_pages=[report([["2025-01-01", "1"]])]))
+    due = starting.unrecorded(starting.load_dimensions())
+    starting.store_facts(due)
+    finishing.record(due)
+    finishing.run()
+    assert rows(backfill.progress(warehouse), "window_start", "views") == [(JAN_1, 1)]
+
+
 def test_a_bulk_backfill_keeps_unknown_videos_and_quarantines_contested_ones(make_raw, warehouse):
     bulk = {"headers": ["video", *CORE], "video_id": None}
     pages = [
