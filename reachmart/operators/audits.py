@@ -26,7 +26,7 @@ class Check:
     limit: int | None = None
 
     def offends(self) -> Column:
-        """Whether a row breaks this rule by itself. Keys can only be judged against other rows."""
+        """Whether a row breaks this rule by itself. A key is only wrong in view of other rows."""
         value = F.col(self.columns[0])
         match self.rule:
             case "not_null":

@@ -30,7 +30,7 @@ from reachmart.plans.video import (
 from reachmart.plans.video.reports import BULK, PER_VIDEO
 from reachmart.scratch import materialize, new_folder
 from reachmart.session import run_together
-from reachmart.sources.database import Database
+from reachmart.sources.database import URL_SETTING, Database
 from reachmart.sources.raw import RawTables
 from reachmart.warehouse.store import Warehouse
 from reachmart.warehouse.tables import CALENDAR_DIM, CHANNEL_DAILY, CHANNEL_DIM, VIDEO_DAILY, VIDEO_DIM
@@ -195,14 +195,14 @@ def upsert_channel_daily(spark: SparkSession, folder: str, since: datetime = SEC
     return warehouse.load_and_compare(CHANNEL_DAILY, daily.with_date_id(later))
 
 
-def database_publish(
-    spark: SparkSession, folder: str, since: datetime = SECOND_LOAD_FROM, database: Database | None = None
-) -> DataFrame:
+def database_publish(spark: SparkSession, folder: str, since: datetime = SECOND_LOAD_FROM) -> DataFrame:
     """Publish the channel fact as it was before an instant, then as it is now, and read the table back.
 
-    Without a ``database`` this uses one inside the process, which works in a local session only.
+    This writes to the database named by the session's setting. A local session without that setting gets a
+    new database inside its own process.
     """
-    raw, database = RawTables(spark, folder), database or Database.embedded(spark)
+    raw = RawTables(spark, folder)
+    database = Database.from_settings(spark) if spark.conf.get(URL_SETTING, None) else Database.embedded(spark)
     for pulls in (raw.split_at(since)[0], raw):
         database.publish(CHANNEL_DAILY, daily.with_date_id(daily.reported_channel_days(pulls)))
     return database.read(CHANNEL_DAILY)
@@ -262,7 +262,7 @@ def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_mode_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Video days on which per-video and channel-wide reports disagree, to judge a switch of mode."""
+    """Video days on which per-video and channel-wide reports disagree, to check before switching modes."""
     raw, compared = RawTables(spark, folder), ["channel_id", "video_id", "date", *quality.COMPARED_MEASURES]
     per_video, bulk = run_together(
         spark,

@@ -66,9 +66,11 @@ def ingest_lines(lines: DataFrame, raw: RawTables, table: str) -> DataFrame:
 
 
 def _not_yet_in(spark: SparkSession, path: str, rows: DataFrame, key: str) -> DataFrame:
+    """Ids are given on receipt, so the range of a new delivery's ids lets the scan skip older files."""
     if not folders.exists(spark, path):
         return rows
-    return rows.join(spark.read.schema(rows.select(key).schema).parquet(path), key, "left_anti")
+    in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+    return rows.join(spark.read.schema(rows.select(key).schema).parquet(path).where(in_range), key, "left_anti")
 
 
 def _tally(parsed: DataFrame, table: str) -> DataFrame:
