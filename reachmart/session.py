@@ -17,6 +17,8 @@ SETTINGS = {
     # A load runs hundreds of stages and a stream repeats them; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Spark's default encoding of timestamps has no statistics, so filters on the pull time couldn't skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,3 +124,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_this_runs_are_removed(
     scratch.remove_scratch(spark)
     assert set(shared.iterdir()) == before
     assert of_another_run.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "hdfs:///shared/"
+    assert scratch.shared_folder(session) == "hdfs:///shared"
