@@ -14,11 +14,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.llm.bpe import BATCH_BYTES, ID_TYPE, shared_tokenizer
-from reachmart.llm.frames import bundles, map_records, utf8
+from reachmart.llm.frames import bundles, map_records, stored, utf8
+from reachmart.operators.joins import lookup
+from reachmart.operators.numbering import number_within
 
 CONTROL_TOKENS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 
@@ -73,59 +75,82 @@ def format_conversations(
     null role or text is empty, and rows with a null id form one conversation. Other columns are ignored; no rows
     give no rows. The tokenizer must keep every byte; it gets the control tokens that it lacks.
 
-    Turns stream through a task in sorted order. A conversation beyond ``part_bytes``, far more than any model's
-    context, continues at a turn's edge in further rows, numbered by ``part`` from 0 and adjacent in their
-    partition. Joined, the parts are the whole conversation's text, ids and mask.
+    A conversation beyond ``part_bytes``, far more than any model's context, is cut at turn edges into ``n_parts``
+    rows for as many tasks. Joined in the order of ``part``, they are the whole conversation's text, ids and mask.
     """
     tokenizer = shared_tokenizer(turns.sparkSession, tokenizer_path, CONTROL_TOKENS)
-    roles = [role.encode() for role in trained_roles]
-
-    def rendered(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, group in groupby(rows, itemgetter(0)):
-            parts = bundles((row[1:] for row in group), lambda turn: sum(map(len, turn)) + 64, part_bytes)
-            yield from ((conv_id, number, len(part), *render(part, roles)) for number, part in enumerate(parts))
+    roles, key = [role.encode() for role in trained_roles], ["conv_id", "part", "n_parts"]
 
     def formatted(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for batch in bundles(rendered(rows), lambda part: len(part[3]), BATCH_BYTES):
-            for (*key, text, spans), ids in zip(batch, tokenizer().encode([part[3] for part in batch]), strict=True):
-                yield *key, text, ids, loss_mask(tokenizer().offsets(ids), spans).tobytes()
+        parts = ((part, [row[3:] for row in group]) for part, group in groupby(rows, itemgetter(0, 1, 2)))
+        rendered = ((*part, len(own), *render(own, roles)) for part, own in parts)
+        for batch in bundles(rendered, lambda part: len(part[-2]), BATCH_BYTES):
+            for (*head, text, spans), ids in zip(batch, tokenizer().encode([part[-2] for part in batch]), strict=True):
+                yield *head, text, ids, loss_mask(tokenizer().offsets(ids), spans).tobytes()
 
     texts = [F.make_valid_utf8(F.col(name).cast("string")).alias(name) for name in ("role", "text")]
     rows = turns.select("conv_id", "turn", *texts).withColumns({name: utf8(name) for name in ("role", "text")})
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
-    columns = "part int, n_turns long, formatted string, token_ids binary, loss_mask binary"
-    return map_records(ordered.drop("turn"), formatted, f"conv_id {_id_type(turns)}, {columns}")
+    ordered = _in_parts(rows, part_bytes).repartition(*key).sortWithinPartitions(*key, *_turn_order())
+    columns = "part long, n_parts long, n_turns long, formatted string, token_ids binary, loss_mask binary"
+    return map_records(ordered.select(*key, "role", "text"), formatted, f"conv_id {_id_type(turns)}, {columns}")
+
+
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's ``part`` of ``n_parts``. The turns of a large conversation are numbered by a range sort."""
+    size = F.sum(F.length("role") + F.length("text") + len(_START + _SEPARATOR + _END))
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("turns"), size.alias("size"))
+    per_part = F.greatest(F.floor(F.col("turns") / F.col("size") * part_bytes), F.lit(1))
+    large = stored(sizes.where(F.col("size") > part_bytes).withColumn("per_part", per_part), "large-conversations")
+    whole = turns.withColumns({"part": F.lit(0), "n_parts": F.lit(1)})
+    if large.isEmpty():
+        return whole
+    numbered = number_within(lookup(turns, large, ["conv_id"]), ["conv_id"], _turn_order(), "place")
+    cut = numbered.selectExpr(*turns.columns, "(place - 1) div per_part AS part", "ceil(turns / per_part) AS n_parts")
+    return lookup(whole, large, ["conv_id"], "left_anti").unionByName(cut)
 
 
 def read_back(conversations: DataFrame, tokenizer_path: str) -> DataFrame:
     """Digests of what a model would see, from the ids and masks alone, to audit a formatted set against its source.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of role, line feed, text and line feed per turn; ``loss_chars``
-    and ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. The parts of a conversation
-    must be adjacent and in order, as ``format_conversations`` leaves them.
+    and ``loss_sha256`` of the unescaped text under the mask; and ``formatted_chars``. Every part is decoded where
+    it lies. SHA-256 can't be split, so the texts of a conversation in parts then stream through one task.
     """
     tokenizer = shared_tokenizer(conversations.sparkSession, tokenizer_path, CONTROL_TOKENS)
 
+    def decoded(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, part, n_parts, ids, mask in rows:
+            edges = np.flatnonzero(np.diff(np.frombuffer(b"\0" + mask + b"\0", np.uint8))) * ID_TYPE.itemsize
+            text, *trained = tokenizer().decode([ids, *(ids[start:end] for start, end in edges.reshape(-1, 2))])
+            turns, loss = parse(text), b"".join(map(unescape, trained))
+            contents = [b"".join(b"%s\n%s\n" % turn for turn in turns), loss]
+            if n_parts == 1:
+                contents = [hashlib.sha256(content).digest() for content in contents]
+            yield conv_id, part, n_parts, [len(turns), len(loss.decode()), len(text.decode())], *contents
+
     def digests(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for expected, (_, number, ids, mask) in enumerate(parts):
-                if number != expected:
-                    raise ValueError(f"the parts of conversation {conv_id} are not together and in order")
-                edges = np.flatnonzero(np.diff(np.frombuffer(b"\0" + mask + b"\0", np.uint8))) * ID_TYPE.itemsize
-                text, *trained = tokenizer().decode([ids, *(ids[start:end] for start, end in edges.reshape(-1, 2))])
-                turns, loss = parse(text), b"".join(map(unescape, trained))
-                turns_digest.update(b"".join(b"%s\n%s\n" % turn for turn in turns))
+        for (conv_id, n_parts), parts in groupby(rows, itemgetter(0, 2)):
+            turns_digest, loss_digest, totals = hashlib.sha256(), hashlib.sha256(), np.zeros(4, np.int64)
+            for *_, counts, turns, loss in parts:
+                turns_digest.update(turns)
                 loss_digest.update(loss)
-                n_turns += len(turns)
-                loss_chars += len(loss.decode())
-                formatted_chars += len(text.decode())
-            yield conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
-
-    parts = conversations.select("conv_id", "part", "token_ids", "loss_mask")
+                totals += [1, *counts]
+            found, n_turns, loss_chars, formatted_chars = totals.tolist()
+            if found != n_parts:
+                raise ValueError(f"conversation {conv_id} has {found} of its {n_parts} parts")
+            if n_parts > 1:
+                turns, loss = turns_digest.digest(), loss_digest.digest()
+            yield conv_id, n_turns, turns.hex(), loss_chars, loss.hex(), formatted_chars
+
+    parts = conversations.select("conv_id", "part", "n_parts", "token_ids", "loss_mask")
+    key, contents = f"conv_id {_id_type(parts)}", "counts array<long>, turns binary, loss binary"
+    parts = map_records(parts, decoded, f"{key}, part long, n_parts long, {contents}").repartition("conv_id")
     columns = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_records(parts, digests, f"conv_id {_id_type(parts)}, {columns}")
+    return map_records(parts.sortWithinPartitions("conv_id", "part"), digests, f"{key}, {columns}")
 
 
 def _id_type(rows: DataFrame) -> str:
