@@ -104,7 +104,8 @@ def _search_block(query_block: pa.Table, corpus_block: pa.Table, k: int, skip_ow
                 limits[asking] = np.fmin(limits[asking], np.partition(upper, k - 1, axis=1)[:, k - 1])
             askers, rows = np.nonzero(~((lower > limits[asking, None]) & np.isfinite(lower) | own))
             starts = run_starts(askers)
-            for query, survivors in zip(askers[starts] + first_query, np.split(rows + first_row, starts)[1:], strict=True):
+            surviving = np.split(rows + first_row, starts)[1:]
+            for query, survivors in zip(askers[starts] + first_query, surviving, strict=True):
                 distances = np.sqrt(np.square(vectors[survivors] - queries[query]).sum(axis=1))
                 best, heap = distances.argsort(kind="stable")[:k], heaps[query]
                 for distance, vec_id in zip(distances[best].tolist(), ids[survivors[best]].tolist(), strict=True):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.llm import bpe, language, mixing, neighbours, packing, quality, repeats, secret_scan, simhash
-from reachmart.llm.frames import utf8
+from reachmart.llm.frames import stored, utf8
 from reachmart.scratch import new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -95,9 +95,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out().eqNullSafe(True).alias("held_out"), "lang_pred", "score")
 
 
+def _stored_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return stored(quality.build_ledger(docs).drop("text"), "ledger")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main measurements, its verdicts under the base and standard policies, and the reasons."""
-    judged = quality.apply_policy(quality.build_ledger(read_table(spark, folder, "documents")), quality.STANDARD)
+    judged = quality.apply_policy(_stored_ledger(spark, folder), quality.STANDARD)
     measurements = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     base_failed = quality.BASE.rejects().alias("base_failed")
     return judged.select("doc_id", *measurements, base_failed, "kept", "policy", "failure_bits", "failed_rules")
@@ -105,4 +110,4 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_ablations(spark: SparkSession, folder: str) -> DataFrame:
     """For each policy and rule, the documents and words that dropping or adding the rule would move."""
-    return quality.ablations(quality.build_ledger(read_table(spark, folder, "documents")))
+    return quality.ablations(_stored_ledger(spark, folder))
