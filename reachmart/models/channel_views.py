@@ -2,7 +2,7 @@
 
 One model serves all channels. It works on ``ln(1 + views)`` relative to the channel's own recent level,
 so small and large channels teach it the same things: how long a trend lasts and what a weekday is worth.
-It learns from earlier fortnights, each seen as it looked on its first day.
+It learns from every fortnight since each channel's first day, each seen as it looked on its first day.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmart.functions.numbers import or_zero, total_of
@@ -18,31 +18,39 @@ from reachmart.models.regression import fit_correction, from_log_scale, indicato
 
 HORIZON_DAYS = 14
 HISTORY_DAYS = 56
-TRAINING_FORTNIGHTS = 6
 
 _WEEKDAYS = range(1, 7)
 _SHAPE = ("trend_3", "trend_7", "trend_14", "trend_56", "burstiness", "level", "weekday_habit", "fading_trend", "ahead")
 FEATURES = (*_SHAPE, *(f"weekday_{day}" for day in _WEEKDAYS))
 
 
-def examples(channel_days: DataFrame, start: date, fortnights: int = TRAINING_FORTNIGHTS) -> DataFrame:
-    """Features and actual views of the fortnight from ``start`` (``fortnights_back`` 0) and those before it.
+def examples(channel_days: DataFrame, start: date) -> DataFrame:
+    """Features and actual views of the fortnight from ``start`` (``fortnights_back`` 0) and all before it.
 
-    Unreported days and negative counts are 0. A channel's series is a fixed number of days long.
+    Unreported days and negative counts are 0. A day goes only to its own fortnight and the four that look back
+    on it, so a row's series has a fixed length however long the history is.
     """
-    before = HISTORY_DAYS + fortnights * HORIZON_DAYS
-    offset = F.datediff("date", F.lit(start))
-    views = F.when(offset.between(-before, HORIZON_DAYS - 1), F.struct(offset, F.greatest("channel_views", F.lit(0))))
-    channels = channel_days.groupBy("channel_id").agg(
-        F.min(offset).alias("first_offset"), F.map_from_entries(F.collect_list(views)).alias("by_offset")
+    offset, origin = F.datediff("date", F.lit(start)), F.col("fortnights_back") * -HORIZON_DAYS
+    own = -F.floor(offset / HORIZON_DAYS).cast("int")
+    seen_by = F.sequence(F.greatest(own - HISTORY_DAYS // HORIZON_DAYS, F.lit(0)), own)
+    days = channel_days.where(offset < HORIZON_DAYS).withColumn("fortnights_back", F.explode(seen_by))
+    reported = days.groupBy("channel_id", "fortnights_back").agg(
+        F.min(offset).alias("first_offset"),
+        F.map_from_entries(F.collect_list(F.struct(offset, F.greatest("channel_views", F.lit(0))))).alias("by_offset"),
     )
-    offsets = F.sequence(F.lit(-before), F.lit(HORIZON_DAYS - 1))
-    origin = F.col("fortnights_back") * -HORIZON_DAYS
+    # A fortnight with reports also stands for the silent ones up to the next, none of whose days it holds.
+    in_turn = Window.partitionBy("channel_id").orderBy(F.desc("fortnights_back"))
+    spans = reported.withColumns(
+        {
+            "first_offset": F.min("first_offset").over(in_turn),
+            "stands_for": F.sequence("fortnights_back", F.lead("fortnights_back", 1, -1).over(in_turn) + 1),
+        }
+    )
+    offsets = F.sequence(origin - HISTORY_DAYS, origin + (HORIZON_DAYS - 1))
     origins = (
-        channels.withColumn("all_days", F.transform(offsets, lambda day: or_zero(F.try_element_at("by_offset", day))))
-        .withColumn("fortnights_back", F.explode(F.sequence(F.lit(0), F.lit(fortnights))))
+        spans.withColumn("fortnights_back", F.explode("stands_for"))
         .where(F.col("first_offset") < origin)
-        .withColumn("series", F.slice("all_days", origin + (before - HISTORY_DAYS + 1), HISTORY_DAYS + HORIZON_DAYS))
+        .withColumn("series", F.transform(offsets, lambda day: or_zero(F.try_element_at("by_offset", day))))
         .withColumn("logs", F.transform("series", lambda count: F.log1p(count)))
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -11,7 +13,10 @@ from pyspark.sql import functions as F
 from reachmart.functions.numbers import sums_of
 from reachmart.plans.video.daily import summed_hours
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 5
+MAX_ITERATIONS = 300
 MEASURES = ("views", "engagements_total", "watch_time_hours", "duration_seconds")
 
 
@@ -23,18 +28,26 @@ def examples(days: DataFrame) -> DataFrame:
     return videos.where(F.col("views") > 0).withColumns(logs)
 
 
-def fit(videos: DataFrame, model_folder: str, segments: int = SEGMENTS) -> PipelineModel:
-    """Fit and save the scaling and the k-means centres. Without any video, all later ones get segment 0."""
-    if videos.isEmpty():
+def fit(videos: DataFrame, model_folder: str, segments: int = SEGMENTS, limit: int = MAX_ITERATIONS) -> PipelineModel:
+    """Fit and save the scaling and the k-means centres. Without any video, all later ones get segment 0.
+
+    The iterations, and whether the centres came to rest before the ``limit``, are saved as JSON beside the model.
+    """
+    if nothing_to_fit := videos.isEmpty():
         stages = [SQLTransformer(statement="SELECT *, 0 AS segment FROM __THIS__")]
     else:
         stages = [
             VectorAssembler(inputCols=[f"log_{name}" for name in MEASURES], outputCol="unscaled"),
             StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            KMeans(k=segments, predictionCol="segment", seed=1, tol=0.02, maxIter=50),
+            KMeans(k=segments, predictionCol="segment", seed=1, tol=0.02, maxIter=limit),
         ]
     model = Pipeline(stages=stages).fit(videos)
     model.save(f"{model_folder}/model")
+    iterations = 0 if nothing_to_fit else model.stages[-1].summary.numIter
+    if iterations >= limit:
+        log.warning("the segments in %s had not come to rest after %d iterations", model_folder, limit)
+    outcome = [F.lit(iterations).alias("iterations"), F.lit(iterations < limit).alias("converged")]
+    videos.sparkSession.range(1, numPartitions=1).select(*outcome).write.json(f"{model_folder}/convergence")
     return model
 
 

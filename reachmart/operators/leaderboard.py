@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,16 @@ from reachmart.operators.joins import lookup
 from reachmart.operators.picking import first_n
 from reachmart.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 PLACES = 10
 METRIC_VALUE = DecimalType(18, 4)
 
 # A group with more entities than this is never sorted in one task.
 LARGE_GROUP = 50_000
 
+_NAMED_ROWS = 20
+
 
 def leaderboard(
     rows: DataFrame,
@@ -33,21 +38,28 @@ def leaderboard(
 
     Returns the ``group`` and ``entity`` columns with ``metric_name``, ``metric_value``, ``rank_desc``
     and ``rank_asc``. Ranks are dense and all ties stay. Values are compared as ``value_type``; a null
-    value isn't ranked.
+    value isn't ranked. Nor is one too large for that type: such rows are counted and named in a warning.
     """
-    values = [as_column(value).try_cast(value_type) for value in metrics.values()]
-    wide = materialize(rows.select(*group, *entity, F.array(*values).alias("_values")), "contestants")
-    large = wide.groupBy(*group).count().where(F.col("count") > large_group).drop("count")
+    given = {name: as_column(value) for name, value in metrics.items()}
+    values = F.array(*[value.try_cast(value_type) for value in given.values()]).alias("_values")
+    unfit = [F.when(value.isNotNull() & value.try_cast(value_type).isNull(), name) for name, value in given.items()]
+    too_large = F.concat_ws(", ", *unfit).alias("too_large")
+    wide = materialize(rows.select(*group, *entity, values, too_large), "contestants")
+    sizes = wide.groupBy(*group).agg(F.count("*").alias("size"), F.count_if(F.col("too_large") != "").alias("unfit"))
+    largest, unranked = sizes.agg(F.max("size"), F.sum("unfit")).first()
+    if unranked:
+        examples = wide.where(F.col("too_large") != "").drop("_values").take(_NAMED_ROWS)
+        log.warning("%d rows have unranked values beyond %s: %s", unranked, value_type.simpleString(), examples)
     contest = [*group, "_metric"]
 
     def scores(part: DataFrame) -> DataFrame:
         long = part.select(*group, *entity, F.posexplode("_values").alias("_metric", "metric_value"))
         return long.where(F.col("metric_value").isNotNull())
 
-    if large.isEmpty():
+    if (largest or 0) <= large_group:
         ranked = _rank_by_sorting(scores(wide), contest, places)
     else:
-        large = materialize(large, "large-groups")
+        large = materialize(sizes.where(F.col("size") > large_group).select(*group), "large-groups")
         ranked = _rank_by_sorting(scores(lookup(wide, large, group, "left_anti")), contest, places)
         ranked = ranked.unionByName(_rank_by_extremes(scores(lookup(wide, large, group, "left_semi")), contest, places))
     metric_name = F.array(*map(F.lit, metrics))[F.col("_metric")].alias("metric_name")

@@ -63,6 +63,28 @@ def test_the_channel_forecast_learns_weekdays_and_ignores_later_days(spark, tmp_
         assert views == pytest.approx(int(size) * (3 if day.weekday() > 4 else 1), rel=0.05)
 
 
+def test_the_channel_forecast_learns_from_every_earlier_day(spark, tmp_path):
+    start = date(2025, 4, 1)
+
+    def coefficients(old_views: int) -> list[float]:
+        ages = [*range(1, 60), *range(190, 400)]
+        views = [("ch", start - timedelta(age), old_views if age == 200 else 50 + age % 9) for age in ages]
+        channel_days = frame(spark, "channel_id string, date date, channel_views bigint", views)
+        examples = channel_views.examples(channel_days, start)
+        assert rows(examples, "date") == [(start + timedelta(offset),) for offset in range(-392, 14)]
+        return channel_views.fit(examples, str(tmp_path / str(old_views))).stages[-1].coefficients.tolist()
+
+    assert coefficients(50) != pytest.approx(coefficients(5000))
+
+
+@pytest.mark.parametrize("limit, converged", [(1, False), (300, True)])
+def test_segments_report_whether_they_came_to_rest(spark, tmp_path, caplog, limit, converged):
+    columns = ", ".join(f"log_{name} double" for name in video_segments.MEASURES)
+    video_segments.fit(frame(spark, columns, np.random.default_rng(0).random((200, 4))), str(tmp_path), limit=limit)
+    assert spark.read.json(str(tmp_path / "convergence")).first().converged == converged
+    assert ("had not come to rest" in caplog.text) != converged
+
+
 def test_the_open_rate_model_copes_with_unseen_audiences_and_with_no_training(spark, tmp_path):
     sent = at("2025-01-06T09:00Z")
     rates = [(1, 0.6), (1, 0.7), (2, 0.1), (2, 0.2)] * 9
