@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmart.functions.numbers import total_of
+from reachmart.operators.graphs import connected_components
 from reachmart.operators.joins import lookup
 from reachmart.operators.numbering import number_within
 from reachmart.scratch import materialize
@@ -15,6 +16,9 @@ from reachmart.scratch import materialize
 # Baskets with more items than this propose partners only where no smaller basket can.
 CROWDED = 32
 
+_BLOCK_ITEMS = 256
+_PAIR = ["a", "b", "a_baskets", "b_baskets"]
+
 
 def overlap_links(members: DataFrame, min_shared: int, min_share: Fraction, crowded: int = CROWDED) -> DataFrame:
     """Links (``a``, ``b``) that connect the same items as all sufficiently overlapping pairs would.
@@ -27,6 +31,9 @@ def overlap_links(members: DataFrame, min_shared: int, min_share: Fraction, crow
     counts are too far apart are never paired. And an item that needs n shared baskets doesn't look for
     partners in its n - 1 most crowded ones (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006): those
     are only checked for the partners found elsewhere.
+
+    In the crowded baskets that remain, each item first tries just its likeliest partners. What these links connect
+    is never paired again, and the remaining pairs of a basket are spread over tasks in blocks.
     """
     items = _with_stand_ins(members, min_shared)
     twins = items.where(F.col("item") != F.col("stand_in")).select("item", "stand_in").toDF("a", "b")
@@ -35,18 +42,29 @@ def overlap_links(members: DataFrame, min_shared: int, min_share: Fraction, crow
     members = materialize(lookup(members, sizes, ["basket"]), "members")
 
     roomy, packed = members.where(F.col("size") <= crowded), members.where(F.col("size") > crowded)
+    met = _similar(_side(roomy, "a", "basket").join(_side(roomy, "b", "basket"), "basket"), min_share)
+    met = met.where(F.col("a") < F.col("b")).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        either = F.col("a_baskets") + F.col("b_baskets") - F.col("shared")
+        enough = F.col("shared") * min_share.denominator >= either * min_share.numerator
+        return pairs.where(enough & (F.col("shared") >= min_shared)).select("a", "b")
+
     if packed.isEmpty():
-        pairs = _proposed_pairs(roomy, min_share)
-    else:
-        packed = number_within(packed, ["item"], [F.desc("size"), F.desc("basket")], "place")
-        needed = F.greatest(F.ceil(F.col("baskets") * min_share.numerator / min_share.denominator), F.lit(min_shared))
-        searched = roomy.unionByName(packed.where(F.col("place") >= needed).drop("place"))
-        pairs = materialize(_proposed_pairs(searched, min_share), "proposed")
-        pairs = _add_unsearched(pairs, packed.where(F.col("place") < needed), packed)
+        return links(met).unionByName(twins)
 
-    either = F.col("a_baskets") + F.col("b_baskets") - F.col("shared")
-    enough = F.col("shared") * min_share.denominator >= either * min_share.numerator
-    return pairs.where(enough & (F.col("shared") >= min_shared)).select("a", "b").unionByName(twins)
+    met = materialize(met, "met")
+    placed = number_within(packed, ["item"], [F.desc("size"), F.desc("basket")], "place")
+    needed = F.greatest(F.ceil(F.col("baskets") * min_share.numerator / min_share.denominator), F.lit(min_shared))
+    searched = placed.where(F.col("place") >= needed).drop("place")
+
+    def checked(proposed: DataFrame, how: str) -> DataFrame:
+        pairs = materialize(_in_order(_similar(proposed, min_share)).join(met, _PAIR, how), "proposed")
+        return links(_add_crowded(pairs, packed))
+
+    likely = materialize(checked(_likely_pairs(searched, members), "full_outer"), "likely-links")
+    others = checked(_unconnected_pairs(searched, connected_components(likely)), "left")
+    return likely.unionByName(others).unionByName(twins)
 
 
 def _with_stand_ins(members: DataFrame, min_shared: int) -> DataFrame:
@@ -58,21 +76,56 @@ def _with_stand_ins(members: DataFrame, min_shared: int) -> DataFrame:
     return materialize(lookup(items, stand_ins, ["baskets", "digest"]).drop("digest"), "items")
 
 
-def _proposed_pairs(members: DataFrame, min_share: Fraction) -> DataFrame:
-    """Pairs of items of similar frequency that meet in ``members``, and how often."""
-    a = members.select("basket", F.col("item").alias("a"), F.col("baskets").alias("a_baskets"))
-    b = members.select("basket", F.col("item").alias("b"), F.col("baskets").alias("b_baskets"))
+def _side(members: DataFrame, name: str, *columns: Column | str) -> DataFrame:
+    return members.select(*columns, F.col("item").alias(name), F.col("baskets").alias(f"{name}_baskets"))
+
+
+def _similar(pairs: DataFrame, min_share: Fraction) -> DataFrame:
+    """The pairs whose basket counts are close enough for a link."""
     fewer, more = F.least("a_baskets", "b_baskets"), F.greatest("a_baskets", "b_baskets")
-    similar = fewer * min_share.denominator >= more * min_share.numerator
-    met = a.join(b, "basket").where((F.col("a") < F.col("b")) & similar)
-    return met.groupBy("a", "b", "a_baskets", "b_baskets").agg(F.count("*").alias("shared"))
-
-
-def _add_unsearched(pairs: DataFrame, unsearched: DataFrame, members: DataFrame) -> DataFrame:
-    """Complete ``shared`` with the baskets in which at least one of the two didn't look for partners."""
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("item"))
-    probes = lookup(sides, unsearched.select("item", "basket"), ["item"])
-    probes = probes.withColumn("item", F.when(F.col("item") == F.col("a"), F.col("b")).otherwise(F.col("a")))
-    hits = lookup(probes, members.select("item", "basket"), ["item", "basket"], "left_semi")
-    found = hits.groupBy("a", "b").agg(F.count_distinct("basket").alias("found"))
+    return pairs.where(fewer * min_share.denominator >= more * min_share.numerator)
+
+
+def _in_order(pairs: DataFrame) -> DataFrame:
+    """Each pair once, with the lesser item as ``a``."""
+    swapped = zip(_PAIR, ["b", "a", "b_baskets", "a_baskets"], strict=True)
+    return pairs.selectExpr(*[f"if(a < b, {own}, {other}) AS {own}" for own, other in swapped]).distinct()
+
+
+def _likely_pairs(searched: DataFrame, members: DataFrame) -> DataFrame:
+    """Each item with its basket's rarest item, and with the next in an order that puts like items together."""
+    shared = members.where(F.col("size") > 1).groupBy("item")
+    sketches = shared.agg(F.array(*[F.min(F.xxhash64(F.lit(seed), "basket")) for seed in range(4)]).alias("sketch"))
+    sketched = lookup(searched, sketches, ["item"], "left")
+    row = number_within(sketched, ["basket"], ["sketch", "baskets", "item"], "place")
+    following = _side(row, "b", "basket", (F.col("place") - 1).alias("place"))
+    neighbours = _side(row, "a", "basket", "place").join(following, ["basket", "place"])
+    rarest = row.groupBy("basket").agg(F.min(F.struct("baskets", "item")).alias("rarest")).select("basket", "rarest.*")
+    spokes = lookup(_side(row, "a", "basket"), _side(rarest, "b", "basket"), ["basket"]).where("a != b")
+    return neighbours.select(*_PAIR).unionByName(spokes.select(*_PAIR))
+
+
+def _unconnected_pairs(searched: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs within each basket that lie in different components. The others aren't even enumerated."""
+    labelled = lookup(searched, components.withColumnRenamed("node", "item"), ["item"], "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "item"))
+    row = number_within(labelled, ["basket"], ["component", "item"], "place")
+    ends = row.groupBy("basket", "component").agg(F.max("place").alias("own_end"))
+    ends = lookup(ends, row.groupBy("basket").agg(F.max("place").alias("end")), ["basket"]).where("own_end < end")
+
+    def block(place: Column) -> Column:
+        return F.floor(place / _BLOCK_ITEMS)
+
+    later_blocks = F.explode(F.sequence(block(F.col("own_end") + 1), block(F.col("end")))).alias("block")
+    asking = _side(lookup(row, ends, ["basket", "component"]), "a", "basket", "own_end", later_blocks)
+    offered = _side(row, "b", "basket", "place", block(F.col("place")).alias("block"))
+    return lookup(asking, offered, ["basket", "block"]).where("place > own_end").select(*_PAIR)
+
+
+def _add_crowded(pairs: DataFrame, packed: DataFrame) -> DataFrame:
+    """Complete ``shared`` with the crowded baskets, by looking for each pair in those of its rarer item."""
+    sides = pairs.selectExpr("a", "b", "if(a_baskets <= b_baskets, a, b) AS item")
+    probes = lookup(sides, packed.select("item", "basket"), ["item"]).withColumn("item", F.expr("if(item = a, b, a)"))
+    hits = lookup(probes, packed.select("item", "basket"), ["item", "basket"], "left_semi")
+    found = hits.groupBy("a", "b").agg(F.count("*").alias("found"))
     return pairs.join(found, ["a", "b"], "left").withColumn("shared", total_of("shared", "found"))

@@ -110,6 +110,12 @@ def test_leaderboard(spark, large_group):
     assert (set(ranked), len(ranked)) == (wanted, len(wanted))
 
 
+def test_a_value_too_large_to_rank_is_reported(spark, caplog):
+    table = frame(spark, "g int, e string, v bigint", [(1, "fits", 10**14 - 1), (1, "huge", 10**14), (1, "none", None)])
+    assert rows(leaderboard(table, ["g"], ["e"], {"clicks": "v"}), "e") == [("fits",)]
+    assert "1 rows" in caplog.text and "e='huge', too_large='clicks'" in caplog.text
+
+
 def test_upsert_takes_nulls_and_protects_what_the_source_does_not_own(spark):
     target = frame(spark, "k string, id int, rate double, edit int", [("both", 1, 0.5, 7), ("old", 2, 0.4, None)])
     source = frame(spark, "k string, id int, rate double", [("both", 8, None), ("new", 9, 0.2)])
@@ -162,10 +168,18 @@ def test_overlap_links_connect_what_all_pairs_would(spark, crowded):
     linked = {(a, b) for a, b, shared in pairs if shared >= 2 and 4 * shared >= len(baskets[a] | baskets[b])}
     members = frame(spark, "item int, basket int", [(item, basket) for item in baskets for basket in baskets[item]])
     found = {tuple(sorted(link)) for link in rows(overlap_links(members, 2, Fraction(1, 4), crowded))}
-    assert {(a, b) for a, b in linked if b < 200} <= found <= linked
+    assert found <= linked
     assert components(found) == components(linked)
 
 
+def test_items_that_share_two_huge_baskets_are_linked_without_listing_their_pairs(spark):
+    items = range(2000)
+    members = frame(spark, "item int, basket int", [(item, basket) for item in items for basket in (-1, -2, item)])
+    links = rows(overlap_links(members, 2, Fraction(1, 4)))
+    assert len(links) < 2 * len(items)
+    assert components(links) == [(item, 0) for item in items]
+
+
 def test_violations_are_counted_in_rows(spark):
     values = [("a", 10.0), ("a", -9.9), ("A", None), (None, -11.0), (None, 0.0), ("😀😀", 1.0)]
     table = frame(spark, "k string, v double", values)
