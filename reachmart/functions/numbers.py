@@ -93,6 +93,12 @@ def weighted_sums(value: Column | str, weight: Column | str, places: int) -> tup
 
 
 def weighted_mean(value: Column | str, weight: Column | str, places: int) -> Column:
-    """The aggregate of ``weighted_sums`` as a double; null if no row counts."""
+    """The weighted mean at full double precision; null if no row counts.
+
+    The first ``places`` places are summed exactly and only what lies beyond them as doubles, so the order of
+    summation is far too slight to show.
+    """
+    value, weight = as_column(value), as_column(weight)
     total, weights = weighted_sums(value, weight, places)
-    return total.cast("double") / weights
+    beyond = value.cast("double") - value.cast(DecimalType(13 + places, places)).cast("double")
+    return (total.cast("double") + F.sum(F.when(weight > 0, beyond * weight))) / weights

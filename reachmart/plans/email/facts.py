@@ -24,6 +24,7 @@ from reachmart.operators.leaderboard import PLACES, leaderboard
 from reachmart.operators.numbering import number_rows
 from reachmart.operators.picking import earliest, latest
 from reachmart.sources.raw import RESPONSE_VERSION, RawTables, on_all_cores, succeeded
+from reachmart.warehouse.table import Table
 from reachmart.warehouse.tables import CAMPAIGN_DELIVERY_RATES
 
 # The columns taken from a campaign report, and the member that each comes from.
@@ -50,9 +51,18 @@ CAMPAIGN = ("mailchimp_campaign_id", "user_id")
 AUDIENCE = ("mailchimp_list_id", "user_id")
 AUDIENCE_MONTH = ("month_start_date", "user_id", "audience_id")
 
+# ``monthly_totals`` as a table. The star schema's campaign fact has rates of its own, not the provider's.
+AUDIENCE_TOTALS = Table(
+    "email",
+    "audience_totals",
+    f"month_start_date date not null, user_id bigint not null, audience_id bigint, {MEASURE_COLUMNS}",
+    key=AUDIENCE_MONTH,
+    dated_by="month_start_date",
+)
+
 DELIVERY_RATE = DecimalType(9, 6)
 
-# Reported rates are summed as decimals of this many places, and their means are compared at six.
+# So many places of reported rates are summed exactly, and their means are ranked at six.
 _RATE_PLACES = 12
 _COMPARED_AS = DecimalType(26, 6)
 

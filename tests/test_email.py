@@ -122,3 +122,10 @@ def test_export_and_load(spark, raw, make_raw, warehouse, tmp_path):
     headers_only, _ = export.export_email(make_raw(), str(tmp_path / "empty"), CUTOFF, CLOCK)
     export.load_export(headers_only, warehouse)
     assert stored_rows() == [0, 105, 0, 0, 0, 0, 0]
+
+
+@pytest.mark.parametrize("rate", [1 / 3, 1 / 3_000_000, 1e-30])
+def test_monthly_rates_are_not_rounded(spark, make_raw, rate):
+    campaigns = response({"campaigns": [campaign("a"), campaign("b")]}, page_offset=0)
+    raw = make_raw(mail_campaign_pages=[campaigns], mail_reports=[report("a", 1, rate), report("b", 3, rate)])
+    assert rows(queries.campaign_monthly(spark, raw.folder), "open_rate") == [(rate,)]
