@@ -19,7 +19,8 @@ from reachmart.plans.outreach import queries as outreach_queries
 from reachmart.plans.overview import queries as overview_queries
 from reachmart.plans.overview.audits import audit_stored, stored_orphans
 from reachmart.plans.overview.build import PLATFORMS, Build
-from reachmart.plans.overview.dashboard import publish_dashboard
+from reachmart.plans.overview.dashboard import publish_dashboard, refresh_dashboard
+from reachmart.plans.overview.publishing import publish_tables, reload_exports
 from reachmart.plans.social import queries as social_queries
 from reachmart.plans.video import queries as video_queries
 from reachmart.plans.video.backfill import Backfill, progress
@@ -108,8 +109,9 @@ def _email_load(given: Namespace) -> DataFrame:
 
 
 def _build(given: Namespace) -> DataFrame:
-    """Create and fill the star schema, and list the keys that lack a dimension row."""
-    return Build(given.raw, given.warehouse, given.as_of, given.cutoff).run(given.platforms)
+    """Fill the star schema or bring it up to date, and list the keys that lack a dimension row."""
+    raw = given.raw.split_at(given.since)[1] if given.since else given.raw
+    return Build(raw, given.warehouse, given.as_of, given.cutoff).run(given.platforms)
 
 
 def _dashboard(given: Namespace) -> None:
@@ -117,17 +119,25 @@ def _dashboard(given: Namespace) -> None:
     publish_dashboard(given.warehouse)
 
 
+def _refresh_dashboard(given: Namespace) -> None:
+    """Derive the dashboard's tables straight from the raw tables."""
+    refresh_dashboard(given.raw, given.warehouse, given.as_of, given.cutoff)
+
+
 def _audit(given: Namespace) -> DataFrame:
     """List the declared rules that stored rows break."""
     return audit_stored(given.warehouse, stored_orphans(given.warehouse)).where("violations > 0")
 
 
 def _publish(given: Namespace) -> None:
-    """Merge stored tables into the database named by the setting spark.reachmart.database.url."""
-    database = Database.from_settings(given.warehouse.spark)
-    for table in STAR_SCHEMA:
-        if table.name in given.tables:
-            database.publish(table, given.warehouse.read(table))
+    """Copy stored tables to the database named by the setting spark.reachmart.database.url."""
+    chosen = [table for table in STAR_SCHEMA if {table.name, table.namespace} & set(given.tables)]
+    publish_tables(given.warehouse, Database.from_settings(given.spark), chosen)
+
+
+def _reload(given: Namespace) -> None:
+    """Load an email export's run folder and a snapshot export into that same database."""
+    reload_exports(given.export, given.snapshot, Database.from_settings(given.spark), wipe=not given.append)
 
 
 def _table(given: Namespace) -> DataFrame:
@@ -152,25 +162,28 @@ def _query(given: Namespace) -> DataFrame:
 
 def _parser() -> ArgumentParser:
     now = datetime.now(UTC)
+    published = {name for table in STAR_SCHEMA for name in (table.name, table.namespace)}
     options = {
         "--raw": {"required": True, "help": "folder of the raw tables"},
         "--warehouse": {"required": True, "help": "root folder of the warehouse"},
         "--landing": {"required": True, "help": "folder with one folder of JSON lines per response table"},
         "--export": {"required": True, "help": "folder of the CSV export"},
+        "--snapshot": {"required": True, "help": "folder of the snapshot export"},
+        "--since": {"type": instant_argument, "help": "read only rows pulled from this time on (default: all)"},
         "--sources": {"nargs": "+", "choices": RESPONSE_TABLES, "default": list(RESPONSE_TABLES)},
         "--platforms": {"nargs": "+", "choices": PLATFORMS, "default": PLATFORMS},
         "--as-of": {"type": date.fromisoformat, "default": now.date(), "help": "last day to load (default: today)"},
         "--cutoff": {"type": instant_argument, "default": EMAIL_CUTOFF, "help": "earliest send time of a campaign"},
         "--clock": {"type": instant_argument, "default": now, "help": "time of the run (default: now)"},
         "--mode": {"choices": (PER_VIDEO, BULK), "default": PER_VIDEO, "help": "which video reports to use"},
-        "--unsplit": {"action": "store_true", "help": "one window per channel instead of one per month"},
+        "--unsplit": {"action": "store_true", "help": "also count days before a video's month of publication"},
         "--uploads": {"type": int, "default": RECENT_UPLOADS, "help": "recent uploads per channel"},
         "--append": {"action": "store_true", "help": "add to the stored rows instead of replacing them"},
         "--inbox": {"help": "folder in which files land (default: the job's raw table)"},
         "--format": {"choices": ("parquet", "json"), "default": Inbox.file_format},
         "--files-per-batch": {"type": int, "default": Inbox.files_per_batch},
         "job": {"choices": _STREAMS},
-        "tables": {"nargs": "+", "choices": [table.name for table in STAR_SCHEMA]},
+        "tables": {"nargs": "+", "choices": sorted(published), "help": "tables, or namespaces for all of theirs"},
         "table": {"help": "namespace and name, such as video.video_daily"},
         "query": {"choices": named_queries()},
     }
@@ -182,10 +195,12 @@ def _parser() -> ArgumentParser:
         "stage-snapshot": (_stage_snapshot, "--export --warehouse"),
         "email-export": (_email_export, "--raw --export --cutoff --clock"),
         "email-load": (_email_load, "--export --warehouse --append"),
-        "build": (_build, "--raw --warehouse --platforms --as-of --cutoff"),
+        "build": (_build, "--raw --warehouse --platforms --since --as-of --cutoff"),
         "dashboard": (_dashboard, "--warehouse"),
+        "refresh-dashboard": (_refresh_dashboard, "--raw --warehouse --as-of --cutoff"),
         "audit": (_audit, "--warehouse"),
         "publish": (_publish, "tables --warehouse"),
+        "reload": (_reload, "--export --snapshot --append"),
         "table": (_table, "table --warehouse"),
         "superseded": (_superseded, "--warehouse"),
         "query": (_query, "query --raw --as-of --cutoff --clock"),
@@ -204,6 +219,7 @@ def _parser() -> ArgumentParser:
 
 def run(spark: SparkSession, given: Namespace) -> None:
     """Run a parsed command, and show or write its report if it has one."""
+    given.spark = spark
     if "raw" in given:
         given.raw = RawTables(spark, given.raw)
     if "warehouse" in given:

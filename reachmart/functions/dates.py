@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import UTC, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmart.functions.numbers import total_of
@@ -70,6 +71,12 @@ def key_date(key: Column | str) -> Column:
     return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
 
 
+def day_keys(spark: SparkSession, keys: Collection[int], name: str = "date_id") -> DataFrame:
+    """Some ``yyyyMMdd`` keys as a table of one column."""
+    listed = F.expr(f"array({', '.join(map(str, sorted(keys)))})").cast("array<int>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(name))
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

@@ -17,7 +17,7 @@ _EARLY_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def first_n(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int, place: str = "place"
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], n: int, place: str = "place"
 ) -> DataFrame:
     """The first ``n`` rows of each group, with their place from 1."""
     if n > max(1, int(rows.sparkSession.conf.get(_EARLY_LIMIT_SETTING))):
@@ -27,11 +27,11 @@ def first_n(
     return placed.where(F.col(place) <= n)
 
 
-def latest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest(rows: DataFrame, key: Sequence[Column | str], version: Sequence[str]) -> DataFrame:
     """One whole row per key: that with the greatest ``version`` columns."""
     return first_n(rows, key, [F.desc(column) for column in version], 1, "_place").drop("_place")
 
 
-def earliest(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+def earliest(rows: DataFrame, key: Sequence[Column | str], version: Sequence[str]) -> DataFrame:
     """One whole row per key: that with the least ``version`` columns."""
     return first_n(rows, key, version, 1, "_place").drop("_place")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +16,29 @@ def upsert(
     key: Sequence[str],
     insert_only: Collection[str] = (),
     scope: DataFrame | None = None,
+    on_insert: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``target`` after merging in ``source``. Both must be unique in ``key``.
 
     A matched row takes the source's values, nulls included. It keeps its own in the ``insert_only``
-    columns and in those the source lacks, which are null in a new row. A row that the source lacks
-    stays, unless it matches a row of ``scope``, the part of the table that the source speaks for.
+    columns and in those the source lacks, which are null in a new row unless ``on_insert`` adds them. A row
+    that the source lacks stays, unless it matches a row of ``scope``, the part of the table that the source
+    speaks for.
+
+    There is no full outer join, so Spark can broadcast a small source past the target's rows.
     """
-    old = target.withColumn("_stored", F.lit(True))
+    updated = [name for name in source.columns if name not in (*key, *insert_only)]
+    changes = source.select(*key, *[F.col(name).alias(f"_new_{name}") for name in updated], F.lit(True).alias("_sent"))
+    rows = target
     if scope is not None:
-        old = lookup(old, scope.distinct().withColumn("_covered", F.lit(True)), scope.columns, "left")
-    new = source.select(*[F.col(name).alias(f"_new_{name}") for name in source.columns], F.lit(True).alias("_sent"))
-    rows = old.join(new, [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in key], "full_outer")
-    supplied = set(source.columns)
-
-    def merged(name: str) -> Column:
-        if name not in supplied:
-            return F.col(name)
-        keep = F.col("_stored") if name in insert_only else F.col("_sent").isNull()
-        return F.when(keep, F.col(name)).otherwise(F.col(f"_new_{name}")).alias(name)
-
+        rows = lookup(rows, scope.distinct().withColumn("_covered", F.lit(True)), scope.columns, "left")
+    rows = lookup(rows, changes, key, "left")
     if scope is not None:
         rows = rows.where(F.col("_sent") | F.col("_covered").isNull())
-    return rows.select(*map(merged, target.columns))
+    values = {name: f"if(_sent, `_new_{name}`, `{name}`) AS `{name}`" for name in updated}
+    merged = [values.get(name, f"`{name}`") for name in target.columns]
+    new = lookup(source, target.select(*key), key, "left_anti")
+    return rows.selectExpr(*merged).unionByName(on_insert(new) if on_insert else new, allowMissingColumns=True)
 
 
 def label_changes(merged: DataFrame, before: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

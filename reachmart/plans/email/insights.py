@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmart.functions.dates import utc_clock
 from reachmart.operators.joins import lookup
 from reachmart.operators.picking import latest
-from reachmart.plans.email.facts import AUDIENCE_MONTH
+from reachmart.plans.email.dimensions import user_dim
+from reachmart.plans.email.extract import extract
+from reachmart.plans.email.facts import AUDIENCE_MONTH, audience_growth, monthly_totals
+from reachmart.sources.raw import RawTables
 
 # A month's rates are cut into this many equal shares. With the summary's own error of 1 in
 # BENCHMARK_ACCURACY, a percentile is off by less than 0.01.
@@ -29,6 +34,12 @@ def star_view(users: DataFrame, audiences: DataFrame, growth: DataFrame, totals:
     return rows.select(*key, "user_name", *names, *subscribers, *sends)
 
 
+def extracted_star_view(raw: RawTables, cutoff: datetime) -> DataFrame:
+    """``star_view`` straight from the raw tables."""
+    audiences, _, results = extract(raw, cutoff, numbered=False)
+    return star_view(user_dim(raw), audiences, audience_growth(raw, audiences), monthly_totals(results))
+
+
 def send_time_performance(deliveries: DataFrame) -> DataFrame:
     """Open and click rates per account, UTC weekday and hour, and how far opens exceed the account's average."""
     sent = utc_clock("send_time")

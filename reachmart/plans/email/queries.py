@@ -105,10 +105,7 @@ def email_warehouse_load(
 
 def email_star_view(spark: SparkSession, folder: str, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
     """Each audience's monthly growth and campaign results with names, also as the view ``email_star_view``."""
-    raw = RawTables(spark, folder)
-    audiences, _, results = extract(raw, cutoff, numbered=False)
-    growth, totals = facts.audience_growth(raw, audiences), facts.monthly_totals(results)
-    view = insights.star_view(dimensions.user_dim(raw), audiences, growth, totals)
+    view = insights.extracted_star_view(RawTables(spark, folder), cutoff)
     view.createOrReplaceTempView("email_star_view")
     return view
 

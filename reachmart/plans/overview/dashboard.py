@@ -1,27 +1,57 @@
-"""The tables that a dashboard reads, derived from a built warehouse."""
+"""The tables that a dashboard reads. Each is replaced whole, and keeps its old rows if that fails."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reachmart.functions.dates import key_date
+from reachmart.plans.email import insights
+from reachmart.plans.email.facts import AUDIENCE_TOTALS
 from reachmart.plans.overview import kpis
-from reachmart.plans.video.summaries import star_view
+from reachmart.plans.video import summaries
 from reachmart.session import run_together
-from reachmart.warehouse.store import DASHBOARD, Warehouse
+from reachmart.sources.raw import RawTables
+from reachmart.warehouse.store import DASHBOARD, STAGING, Warehouse
 from reachmart.warehouse.tables import STAR_SCHEMA
 
 
 def publish_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the tables in the warehouse's dashboard namespace, and return them by name."""
+    """Derive the dashboard's tables from a built warehouse, and return them by name."""
     stored = {table.name: warehouse.read(table) for table in STAR_SCHEMA}
-    totals = {name: warehouse.stage(f"{name}_totals", rows) for name, rows in kpis.monthly_totals(stored).items()}
-    star = [stored[name] for name in ("video_daily", "calendar_dim", "channel_dim", "video_dim", "content_length_dim")]
+    video = [stored[name] for name in ("video_daily", "calendar_dim", "channel_dim", "video_dim", "content_length_dim")]
+    growth = stored["audience_monthly"].withColumns(
+        {"month_start_date": key_date("month_start_date_id"), "position": F.col("audience_monthly_id")}
+    )
+    email = insights.star_view(stored["user_dim"], stored["audience_dim"], growth, warehouse.read(AUDIENCE_TOTALS))
+    return _store(warehouse, summaries.star_view(*video), email, stored)
+
+
+def refresh_dashboard(raw: RawTables, warehouse: Warehouse, as_of: date, cutoff: datetime) -> dict[str, DataFrame]:
+    """Derive the same tables straight from the raw tables, so that they show nothing that these no longer hold."""
+    (fact, *dimensions), email = run_together(
+        raw.spark, lambda: summaries.star_tables(raw, as_of), lambda: insights.extracted_star_view(raw, cutoff)
+    )
+    fact = warehouse.stage("dashboard_video_days", fact)
+    return _store(warehouse, summaries.star_view(fact, *dimensions), email, kpis.unstored_facts(raw, fact, cutoff))
+
+
+def _store(
+    warehouse: Warehouse, video_star: DataFrame, email_star: DataFrame, facts: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    def staged(tables: Mapping[str, DataFrame], namespace: str, suffix: str = "") -> dict[str, DataFrame]:
+        steps = [partial(warehouse.stage, name + suffix, rows, namespace) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(warehouse.spark, *steps), strict=True))
+
+    totals = staged(kpis.monthly_totals(facts), STAGING, "_totals")
     views = {
-        "kpi_cards": kpis.kpi_cards(totals),
+        "dashboard_kpis": kpis.kpi_cards(totals),
         "cross_platform_monthly": kpis.cross_platform(totals),
-        "video_star": star_view(*star),
+        "video_star_view": video_star,
+        "email_star_view": email_star,
     }
-    steps = [partial(warehouse.stage, name, rows, DASHBOARD) for name, rows in views.items()]
-    return dict(zip(views, run_together(warehouse.spark, *steps), strict=True))
+    return staged(views, DASHBOARD)

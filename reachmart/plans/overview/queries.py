@@ -3,36 +3,62 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.defaults import AS_OF, EMAIL_CUTOFF
+from reachmart.defaults import AS_OF, CLOCK, EMAIL_CUTOFF, SECOND_LOAD_FROM
 from reachmart.operators.audits import union_all
-from reachmart.plans.overview import audits, kpis
+from reachmart.plans.email.export import EXPORTED_TABLES, export_email
+from reachmart.plans.overview import audits, kpis, publishing, totals
 from reachmart.plans.overview.build import Build
-from reachmart.plans.video import backfill, daily
+from reachmart.plans.overview.dashboard import refresh_dashboard
+from reachmart.plans.video import daily, facts
+from reachmart.plans.video.snapshot import export_snapshot
+from reachmart.scratch import materialize, new_folder
+from reachmart.session import run_together
+from reachmart.sources.database import Database
 from reachmart.sources.raw import RawTables
+from reachmart.warehouse import tables
 from reachmart.warehouse.store import Warehouse
-from reachmart.warehouse.tables import CHANNEL_DAILY, STAR_SCHEMA, VIDEO_DAILY
+
+
+def _stored_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The star schema, each table under the name of the query that returns its rows where there is one."""
+    names = {tables.VIDEO_DAILY: "video_backfill", tables.CHANNEL_DAILY: "videos_published_daily"}
+    return {names.get(table, table.name): warehouse.read(table) for table in tables.STAR_SCHEMA}
 
 
 def warehouse_build(
     spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: datetime = EMAIL_CUTOFF
 ) -> DataFrame:
-    """Build an empty warehouse, run the build again as a schedule would, and count each table's rows.
-
-    A table is listed under the name of the query that returns its rows, where there is one.
-    """
+    """Build an empty warehouse, run the build again as a schedule would, and count each table's rows."""
     warehouse = Warehouse.scratch(spark)
     build = Build(RawTables(spark, folder), warehouse, as_of, cutoff)
     build.run()
     build.run()
-    names = {VIDEO_DAILY: "video_backfill", CHANNEL_DAILY: "videos_published_daily"}
-    counts = (warehouse.read(table).agg(F.lit(names.get(table, table.name)), F.count("*")) for table in STAR_SCHEMA)
+    counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in _stored_tables(warehouse).items())
     return union_all(count.toDF("table_name", "row_count") for count in counts)
 
 
+def warehouse_refresh(
+    spark: SparkSession,
+    folder: str,
+    since: datetime = SECOND_LOAD_FROM,
+    as_of: date = AS_OF,
+    cutoff: datetime = EMAIL_CUTOFF,
+) -> DataFrame:
+    """Build from the pulls before an instant, refresh from only the later ones, and total every table both times."""
+    warehouse, (earlier, later) = Warehouse.scratch(spark), RawTables(spark, folder).split_at(since)
+    Build(earlier, warehouse, as_of, cutoff).run()
+    before = totals.measure_totals(_stored_tables(warehouse)).withColumnRenamed("value", "value_before")
+    Build(later, warehouse, as_of, cutoff).run()
+    after = totals.measure_totals(_stored_tables(warehouse)).withColumnRenamed("value", "value_after")
+    before, after = run_together(spark, *[partial(materialize, side, "totals") for side in (before, after)])
+    return before.join(after, ["table_name", "measure"])
+
+
 def warehouse_audit(
     spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: datetime = EMAIL_CUTOFF
 ) -> DataFrame:
@@ -61,4 +87,50 @@ def cross_platform_monthly(spark: SparkSession, folder: str, cutoff: datetime =
 def dashboard_kpis(spark: SparkSession, folder: str, as_of: date = AS_OF, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
     """The dashboard's cards: every monthly total and rate of each account and platform, with its change."""
     raw = RawTables(spark, folder)
-    return kpis.kpi_cards(kpis.monthly_totals(kpis.unstored_facts(raw, backfill.fact_rows(raw, as_of), cutoff)))
+    return kpis.kpi_cards(kpis.monthly_totals(kpis.unstored_facts(raw, facts.fact_rows(raw, as_of), cutoff)))
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    folder: str,
+    since: datetime = SECOND_LOAD_FROM,
+    as_of: date = AS_OF,
+    cutoff: datetime = EMAIL_CUTOFF,
+) -> DataFrame:
+    """Store the dashboard's tables from the pulls before an instant, then from all, and total them by month."""
+    raw, warehouse = RawTables(spark, folder), Warehouse.scratch(spark)
+    refresh_dashboard(raw.split_at(since)[0], warehouse, as_of, cutoff)
+    before = totals.dashboard_totals(warehouse).drop("total").withColumnRenamed("row_count", "rows_before")
+    refresh_dashboard(raw, warehouse, as_of, cutoff)
+    return before.join(totals.dashboard_totals(warehouse), ["table_name", "month_start_date"], "full_outer").fillna(0)
+
+
+def database_reload(
+    spark: SparkSession,
+    folder: str,
+    since: datetime = SECOND_LOAD_FROM,
+    cutoff: datetime = EMAIL_CUTOFF,
+    clock: datetime = CLOCK,
+) -> DataFrame:
+    """Reload a database from exports of the pulls before an instant, then of all, and profile every column there.
+
+    This writes to the database named by the session's setting, or else to a new one inside a local session.
+    """
+    raw, database = RawTables(spark, folder), Database.configured_or_embedded(spark)
+    loaded = (*EXPORTED_TABLES, *publishing.SNAPSHOT_TABLES)
+
+    def export(pulls: RawTables) -> tuple[str, str]:
+        email, snapshot = new_folder(spark, "export"), new_folder(spark, "snapshot")
+        steps = partial(export_email, pulls, email, cutoff, clock), partial(export_snapshot, pulls, snapshot)
+        return run_together(spark, *steps)[0].run_folder, snapshot
+
+    first, second = run_together(spark, partial(export, raw.split_at(since)[0]), partial(export, raw))
+    publishing.reload_exports(*first, database)
+    counts = {"rows_before": [database.count(table.name) for table in loaded]}
+    publishing.reload_exports(*second, database)
+    counts["quarantined_rows"] = [database.quarantined(table).count() for table in loaded]
+
+    place = F.array_position(F.lit([table.name for table in loaded]), F.col("table_name")) - 1
+    before, refused = (F.lit(values)[place].cast("bigint").alias(name) for name, values in counts.items())
+    profile = totals.column_totals({table.name: database.read(table) for table in loaded})
+    return profile.select("table_name", "column_name", before, "row_count", refused, "null_count", "total")

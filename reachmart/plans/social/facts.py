@@ -37,13 +37,15 @@ def latest_profile_pulls(pulls: DataFrame) -> DataFrame:
     return latest(pulls, [*PROFILE, "date_id"], RECORD_VERSION)
 
 
-def profile_days(pulls: DataFrame) -> DataFrame:
-    """The latest pull of each profile's day, and the change in followers since the profile's previous row.
-
-    Repeats are removed first, so the window over a profile holds one row per day at most.
-    """
+def with_follower_change(days: DataFrame) -> DataFrame:
+    """Add the change in followers since the profile's previous row. A profile has one row per day at most."""
     previous = F.lag("followers_total").over(Window.partitionBy(*PROFILE).orderBy("date_id"))
-    return latest_profile_pulls(pulls).withColumn("followers_net_change", F.col("followers_total") - previous)
+    return days.withColumn("followers_net_change", F.col("followers_total") - previous)
+
+
+def profile_days(raw: RawTables, platform: str) -> DataFrame:
+    """The latest pull of each profile's day, with its change in followers."""
+    return with_follower_change(latest_profile_pulls(profile_pulls(raw.read("social_profile_days"), [platform])))
 
 
 def post_pulls(records: DataFrame, platforms: Sequence[str] = PLATFORMS) -> DataFrame:
@@ -76,7 +78,11 @@ def post_days(pulls: DataFrame) -> DataFrame:
 
 
 def linkedin_account_daily(raw: RawTables) -> DataFrame:
-    return profile_days(profile_pulls(raw.read("social_profile_days"), [LINKEDIN])).select(
+    return as_linkedin_accounts(profile_days(raw, LINKEDIN))
+
+
+def as_linkedin_accounts(days: DataFrame) -> DataFrame:
+    return days.select(
         F.col("profile_id").alias("external_account_id"),
         "date_id",
         "user_id",
@@ -87,7 +93,11 @@ def linkedin_account_daily(raw: RawTables) -> DataFrame:
 
 
 def facebook_page_daily(raw: RawTables) -> DataFrame:
-    return profile_days(profile_pulls(raw.read("social_profile_days"), [FACEBOOK])).select(
+    return as_facebook_pages(profile_days(raw, FACEBOOK))
+
+
+def as_facebook_pages(days: DataFrame) -> DataFrame:
+    return days.select(
         F.col("profile_id").alias("page_id"),
         "date_id",
         "user_id",

@@ -61,9 +61,12 @@ def stitch(pulls: DataFrame) -> DataFrame:
 
     One aggregation both picks each family's latest pull and sets the families side by side.
     """
-    day = ["video_id", "channel_id", "date"]
-    families = pulls.groupBy(*day).agg(*map(_latest_pull_of, VIDEO_FAMILIES))
-    return families.where(F.isnotnull("core")).select(*day, *_video_measures())
+    return video_measures(pulls.groupBy("video_id", "channel_id", "date").agg(*map(_latest_pull_of, VIDEO_FAMILIES)))
+
+
+def video_measures(families: DataFrame) -> DataFrame:
+    """The cleaned figures of each day with a core report, from rows that hold a struct for each family."""
+    return families.where(F.isnotnull("core")).select("video_id", "channel_id", "date", *_video_measures())
 
 
 def reported_days(raw: RawTables, mode: str, families: Sequence[str] = VIDEO_FAMILIES) -> DataFrame:
@@ -85,12 +88,18 @@ def catalogued_days(raw: RawTables, families: Sequence[str] = VIDEO_FAMILIES, *a
 
 def channel_days(pulls: DataFrame) -> DataFrame:
     """One row per channel and reported day, from pulls of the channel family."""
-    gained, lost = counter("subscribers_gained"), counter("subscribers_lost")
-    return reports.current_rows(pulls).select(
+    figures = F.struct(*FAMILY_METRICS[reports.CHANNEL])
+    return channel_measures(reports.current_rows(pulls).withColumn(reports.CHANNEL, figures))
+
+
+def channel_measures(families: DataFrame) -> DataFrame:
+    """The cleaned figures of each day with a channel report, from rows that hold it as a struct."""
+    gained, lost = counter("channel.subscribers_gained"), counter("channel.subscribers_lost")
+    return families.where(F.isnotnull(reports.CHANNEL)).select(
         "channel_id",
         "date",
-        counter("views").alias("channel_views"),
-        _hours("estimated_minutes_watched").try_cast("decimal(12,2)").alias("channel_watch_time_hours"),
+        counter("channel.views").alias("channel_views"),
+        _hours("channel.estimated_minutes_watched").try_cast("decimal(12,2)").alias("channel_watch_time_hours"),
         gained.alias("channel_subscribers_gained"),
         lost.alias("channel_subscribers_lost"),
         (gained - lost).alias("channel_subscribers_net_change"),

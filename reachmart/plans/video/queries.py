@@ -19,6 +19,7 @@ from reachmart.plans.video import (
     backfill,
     catalogue,
     daily,
+    facts,
     quality,
     reports,
     snapshot,
@@ -30,7 +31,7 @@ from reachmart.plans.video import (
 from reachmart.plans.video.reports import BULK, PER_VIDEO
 from reachmart.scratch import materialize, new_folder
 from reachmart.session import run_together
-from reachmart.sources.database import URL_SETTING, Database
+from reachmart.sources.database import Database
 from reachmart.sources.raw import RawTables
 from reachmart.warehouse.store import Warehouse
 from reachmart.warehouse.tables import CALENDAR_DIM, CHANNEL_DAILY, CHANNEL_DIM, VIDEO_DAILY, VIDEO_DIM
@@ -159,8 +160,8 @@ def video_backfill_resume(
 
 def video_quarantine(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The video days that a backfill would set aside, with the values that don't fit their columns."""
-    candidates = backfill.all_candidates(RawTables(spark, folder), as_of)
-    return candidates.where(F.isnotnull("reason")).select(*backfill.REJECTED_VIDEO_DAYS.schema.names)
+    candidates = facts.all_candidates(RawTables(spark, folder), as_of)
+    return candidates.where(F.isnotnull("reason")).select(*facts.REJECTED_VIDEO_DAYS.schema.names)
 
 
 def upsert_date(spark: SparkSession, folder: str, since: datetime = SECOND_LOAD_FROM, as_of: date = AS_OF) -> DataFrame:
@@ -202,7 +203,7 @@ def database_publish(spark: SparkSession, folder: str, since: datetime = SECOND_
     new database inside its own process.
     """
     raw = RawTables(spark, folder)
-    database = Database.from_settings(spark) if spark.conf.get(URL_SETTING, None) else Database.embedded(spark)
+    database = Database.configured_or_embedded(spark)
     for pulls in (raw.split_at(since)[0], raw):
         database.publish(CHANNEL_DAILY, daily.with_date_id(daily.reported_channel_days(pulls)))
     return database.read(CHANNEL_DAILY)
@@ -281,12 +282,7 @@ def channel_video_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def video_star_view(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The video fact with its calendar, channel, video and length columns, also as the view ``video_star_view``."""
-    raw = RawTables(spark, folder)
-    videos = materialize(catalogue.video_dim(raw, ["title", "language", *backfill.FACT_ATTRIBUTES]), "videos")
-    channels = catalogue.channel_dim(raw)
-    calendar = windows.covering_calendar(windows.plan_windows(channels, videos, as_of, by_month=False))
-    fact = backfill.fact_rows(raw, as_of, videos=videos)
-    view = summaries.star_view(fact, calendar, channels, videos, catalogue.content_length_dim(spark))
+    view = summaries.star_view(*summaries.star_tables(RawTables(spark, folder), as_of))
     view.createOrReplaceTempView("video_star_view")
     return view
 

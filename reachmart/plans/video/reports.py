@@ -37,6 +37,11 @@ VIDEO_FAMILIES = ("core", "impressions", "engagement")
 ROW_KEY = ("video_id", "channel_id", "date", "family", "mode")
 ROW_VERSION = (*RESPONSE_VERSION, "row_no")
 
+# Of the requests with more pages, pulls and copies than this, the largest are spread over many tasks. One that
+# isn't among them has under a thousandth of all pages.
+HEAVY_REQUEST = 1000
+_SALTED_REQUESTS, _LANES = 1000, 256
+
 
 def channel_pages() -> Column:
     return F.col("family") == CHANNEL
@@ -61,24 +66,27 @@ def matrix_pages(responses: DataFrame) -> DataFrame:
     return responses.where(succeeded()).select(*envelope, "body.rows", own_headers)
 
 
-def pages_with_headers(raw: RawTables, wanted: Column) -> DataFrame:
-    """The successful pages that are ``wanted``, with the ``headers`` of their request's latest page 0.
+def with_headers(landed: DataFrame, wanted: Column) -> DataFrame:
+    """The ``matrix_pages`` that are ``wanted``, with the ``headers`` of their request's latest page 0.
 
     Most requests are one response that carries its own headers. The others are found from their ids alone,
     and their headers set aside. Spark then knows how few they are and broadcasts them, where a plain join
-    would shuffle every matrix; if they are many it shuffles after all.
+    would shuffle every matrix. If they are many it shuffles after all, with the heaviest requests salted.
     """
-    landed = matrix_pages(raw.read("report_pages"))
     several = F.bool_or(wanted) & (F.min("response_id") < F.max("response_id"))
-    requests = landed.groupBy("request_id").agg(several.alias("several")).where("several").drop("several")
-    requests = materialize(requests, "paged-requests")
+    sizes = landed.groupBy("request_id").agg(several.alias("several"), F.count_if(wanted).alias("pages"))
+    requests = materialize(sizes.where(F.col("several") | (F.col("pages") > HEAVY_REQUEST)), "paged-requests")
     pages = on_all_cores(landed.where(wanted))
-    if requests.isEmpty():
+    if not (largest := requests.orderBy(F.desc("pages")).take(_SALTED_REQUESTS)):
         return pages.withColumnRenamed("own_headers", "headers")
     first_pages = lookup(landed.where(F.col("page_no") == 0), requests, ["request_id"], "left_semi")
     shared = latest(first_pages, ["request_id"], RESPONSE_VERSION).select("request_id", "own_headers")
-    pages = lookup(pages, materialize(shared.toDF("request_id", "headers"), "headers"), ["request_id"], "left")
-    return pages.withColumn("headers", F.coalesce("headers", "own_headers"))
+    shared, keys = materialize(shared.toDF("request_id", "headers"), "headers"), ["request_id"]
+    if heavy := [request.request_id for request in largest if request.pages > HEAVY_REQUEST]:
+        lanes = F.when(F.col("request_id").isin(heavy), _LANES).otherwise(1)
+        pages = pages.withColumn("lane", F.pmod(F.hash("response_id", F.spark_partition_id()), lanes))
+        shared, keys = shared.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))), [*keys, "lane"]
+    return lookup(pages, shared, keys, "left").withColumn("headers", F.coalesce("headers", "own_headers"))
 
 
 @cache
@@ -104,20 +112,26 @@ def _typed_cells() -> tuple[Column, ...]:
 def decode(pages: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per usable matrix row of every page: ``ROW_KEY``, ``ROW_VERSION`` and all ``METRICS``.
 
-    Headers are searched once per page, and Spark parses only the metrics that are used further on.
+    Headers are searched once per page, and Spark parses only the metrics that are used further on. A repeated
+    header counts at the last place that a row reaches, so such a page is searched once for each width of row.
     """
     mode = F.when(channel_pages(), CHANNEL).when(F.isnotnull("video_id"), PER_VIDEO).otherwise(BULK)
     envelope = ["channel_id", "family", *RESPONSE_VERSION, *carry]
     columns = map(_column_of, ("day", "video", *METRICS))
-    located = pages.select(*envelope, "video_id", mode.alias("mode"), "rows", *columns)
+    full = F.array_size("headers")
+    widths = F.when(F.array_size(F.array_distinct("headers")) < full, F.sequence(F.lit(1), full))
+    pages = pages.select("*", full.alias("full"), F.explode_outer(widths).alias("width"))
+    pages = pages.withColumn("headers", F.coalesce(F.slice("headers", 1, F.col("width")), "headers"))
+    located = pages.select(*envelope, "video_id", mode.alias("mode"), "rows", "full", "width", *columns)
     cells = located.select("*", F.posexplode("rows").alias("row_no", "cells"))
+    cells = cells.where(F.isnull("width") | (F.col("width") == F.least(F.array_size("cells"), "full")))
     rows = cells.select(*envelope, "mode", "row_no", *_typed_cells())
     return rows.where(F.isnotnull("date") & (channel_pages() | filled("video_id")))
 
 
 def pulled_rows(raw: RawTables, wanted: Column) -> DataFrame:
     """Every pull of every day on the ``wanted`` pages."""
-    return decode(pages_with_headers(raw, wanted))
+    return decode(with_headers(matrix_pages(raw.read("report_pages")), wanted))
 
 
 def current_rows(pulls: DataFrame) -> DataFrame:

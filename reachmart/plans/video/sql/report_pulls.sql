@@ -4,9 +4,8 @@ WITH landed AS (
     SELECT request_id, body.columnHeaders AS headers FROM landed WHERE page_no = 0
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY pulled_at DESC, response_id DESC) = 1
 ), places AS (
-    SELECT request_id, header.name AS name, max(place) AS place
+    SELECT request_id, header.name AS name, place
     FROM (SELECT request_id, unnest(headers) AS header, generate_subscripts(headers, 1) AS place FROM first_pages)
-    GROUP BY ALL
 ), matrix_rows AS (
     SELECT * EXCLUDE (body), unnest(body.rows) AS cells, generate_subscripts(body.rows, 1) AS row_no FROM landed
 ), named_cells AS (
@@ -15,6 +14,8 @@ WITH landed AS (
             AND abs(try_cast(cell AS DOUBLE)) < 1e12 THEN try_cast(cell AS DOUBLE) END AS number,
         CASE WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d') AND cell >= '0001' THEN try_cast(cell AS DATE) END AS day
     FROM matrix_rows JOIN places USING (request_id)
+    WHERE place <= len(cells)
+    QUALIFY place = max(place) OVER (PARTITION BY response_id, row_no, name)
 ), decoded AS (
     SELECT CASE WHEN family = 'channel' THEN 'channel' WHEN video_id IS NULL THEN 'bulk' ELSE 'per_video' END AS mode,
         channel_id,

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmart.functions.dates import key_date, month_start
 from reachmart.functions.numbers import sums_of, weighted_mean, weighted_sums
 from reachmart.operators.joins import lookup
+from reachmart.plans.video import catalogue, facts, windows
 from reachmart.plans.video.daily import summed_hours
+from reachmart.scratch import materialize
+from reachmart.sources.raw import RawTables
 from reachmart.warehouse.store import DASHBOARD
 from reachmart.warehouse.table import Table
 
@@ -38,6 +43,15 @@ _CALENDAR_COLUMNS = (
 )
 
 
+def star_tables(raw: RawTables, as_of: date) -> list[DataFrame]:
+    """The arguments of ``star_view`` straight from the raw tables, as a full backfill would store them."""
+    videos = materialize(catalogue.video_dim(raw, ["title", "language", *facts.FACT_ATTRIBUTES]), "videos")
+    channels = catalogue.channel_dim(raw)
+    calendar = windows.covering_calendar(windows.plan_windows(channels, videos, as_of, by_month=False))
+    fact = facts.fact_rows(raw, as_of, videos=videos)
+    return [fact, calendar, channels, videos, catalogue.content_length_dim(raw.spark)]
+
+
 def star_view(
     fact: DataFrame, calendar: DataFrame, channels: DataFrame, videos: DataFrame, lengths: DataFrame
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Publishing warehouse tables to a relational database over JDBC.
 
-Executors fill a staging table in parallel. One SQL ``MERGE`` then applies it in a transaction, so readers
-see all of a load or none of it.
+Executors fill staging tables in parallel. A few SQL statements then apply them in one transaction, so readers
+see all of a load or none of it. Text is never cut: a row that is too long goes to ``quarantined_<table>``.
 """
 
 from __future__ import annotations
@@ -9,12 +9,16 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from enum import Enum
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VarcharType
 
 from reachmart.scratch import materialize
@@ -27,7 +31,22 @@ URL_SETTING = "spark.reachmart.database.url"
 # SQLSTATE classes worth another try: connection faults, rolled-back transactions and timeouts.
 TRANSIENT_STATES = ("08", "40", "HYT")
 
-_KEY_TEXT = "varchar(255)"
+# The most code points of a key column that declares no length.
+KEY_LENGTH = 255
+
+_QUOTED = '"{}"'
+
+
+class Mode(Enum):
+    MERGE = "merge"
+    REPLACE = "replace"
+    APPEND = "append"
+
+
+class Load(NamedTuple):
+    table: Table
+    rows: DataFrame
+    mode: Mode = Mode.MERGE
 
 
 @dataclass(frozen=True)
@@ -54,6 +73,10 @@ class Database:
     def from_settings(cls, spark: SparkSession, **options) -> Database:
         return cls(spark, spark.conf.get(URL_SETTING, None), **options)
 
+    @classmethod
+    def configured_or_embedded(cls, spark: SparkSession) -> Database:
+        return cls.from_settings(spark) if spark.conf.get(URL_SETTING, None) else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession, **options) -> Database:
         """A new in-memory database inside this process, for trying things out without a server."""
@@ -62,12 +85,50 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:reachmart_{uuid.uuid4().hex};create=true", **options)
 
-    def publish(self, table: Table, rows: DataFrame) -> None:
-        """Merge ``rows`` into the table of the same name by its key, creating it with their columns if needed."""
-        rows = materialize(rows, table.name)
-        table.check_source(rows)
-        self.retrying(lambda: self._stage(table, rows))
-        self.retrying(lambda: self._merge(table, rows))
+    def publish(self, table: Table, rows: DataFrame, mode: Mode = Mode.MERGE) -> None:
+        self.publish_together([Load(table, rows, mode)])
+
+    def publish_together(self, loads: Sequence[Load]) -> None:
+        """Apply all loads or none, parents first, creating a missing table with the columns of its rows.
+
+        A merge matches keys exactly, and never updates the table's ``identity`` or ``insert_only`` columns.
+        """
+        staged = [self._stage_load(load) for load in loads]
+
+        def apply() -> None:
+            with self.transaction() as statement:
+                for table, _, mode in reversed(staged):
+                    if mode == Mode.REPLACE:
+                        statement.execute(f"DELETE FROM {table.name}")
+                for table, rows, mode in staged:
+                    columns = _listed(_QUOTED, rows.columns)
+                    insert = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM staged_{table.name}"
+                    statement.execute(self._merge_sql(statement, table, rows.columns) if mode == Mode.MERGE else insert)
+
+        self.retrying(apply)
+
+    def stage(self, name: str, rows: DataFrame, text_lengths: Mapping[str, int] | None = None) -> None:
+        """Create or replace a table. A task that commits and is then lost runs twice, so the rows are counted."""
+        expected = rows.count()
+
+        def fill() -> None:
+            for _ in range(self.attempts):
+                self._write(rows, name, "overwrite", text_lengths or {})
+                if self.count(name) == expected:
+                    return
+            raise RuntimeError(f"{name} never held exactly the {expected} rows sent to it")
+
+        self.retrying(fill)
+
+    def count(self, name: str) -> int:
+        with self.transaction() as statement:
+            return _number(statement, f"SELECT COUNT(*) FROM {name}")
+
+    def quarantined(self, table: Table) -> DataFrame:
+        """The rows that the table's last load set aside, with their ``reason``."""
+        if self._exists(f"quarantined_{table.name}"):
+            return self.spark.read.jdbc(self.url, f"quarantined_{table.name}", properties=dict(self.properties))
+        return self.spark.read.schema(table.schema).parquet().withColumn("reason", F.lit(""))
 
     def read(self, table: Table) -> DataFrame:
         """A published table. A fact is read in parallel, one month per task."""
@@ -105,45 +166,57 @@ class Database:
             cause = cause.getCause()
         return False
 
-    def _write(self, table: Table, rows: DataFrame, name: str, mode: str) -> None:
-        # Left alone, Spark stores text in large-object columns, which can't be compared or indexed.
-        types = [
-            f"`{column.name}` {_KEY_TEXT if column.dataType == StringType() else column.dataType.simpleString()}"
-            for column in table.declared
-            if column.name in rows.columns and (column.name in table.key or isinstance(column.dataType, VarcharType))
-        ]
-        writer = rows.write.options(
-            createTableColumnTypes=", ".join(types), numPartitions=self.connections, batchsize=self.batch_rows
-        )
+    def _write(self, rows: DataFrame, name: str, mode: str, text_lengths: Mapping[str, int]) -> None:
+        """Left alone, Spark stores text in large-object columns, which can't be compared or indexed.
+
+        Databases may count UTF-16 units, of which an emoji takes two, so columns get twice their length.
+        """
+        writer = rows.write.options(numPartitions=self.connections, batchsize=self.batch_rows)
+        if types := ", ".join(f"`{column}` varchar({2 * length})" for column, length in text_lengths.items()):
+            writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.url, name, mode, dict(self.properties))
 
-    def _stage(self, table: Table, rows: DataFrame) -> None:
-        """Replace the staging table. A task that commits and is then lost runs twice, so the rows are counted."""
-        staging, expected = f"staged_{table.name}", rows.count()
-        for _ in range(self.attempts):
-            self._write(table, rows, staging, "overwrite")
-            with self.transaction() as statement:
-                counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
-                if counted.next() and counted.getLong(1) == expected:
-                    return
-        raise RuntimeError(f"{staging} never held exactly the {expected} rows sent to it")
-
-    def _merge(self, table: Table, rows: DataFrame) -> None:
-        columns = [f'"{name}"' for name in rows.columns]
-        key = [f'"{name}"' for name in table.key]
-        changes = ", ".join(f"{name} = s.{name}" for name in columns if name not in key)
-        merge = (
-            f"MERGE INTO {table.name} t USING staged_{table.name} s "
-            f"ON {' AND '.join(f't.{name} = s.{name}' for name in key)} "
-            f"WHEN MATCHED THEN UPDATE SET {changes} "
-            f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join(f's.{name}' for name in columns)})"
-        )
+    def _stage_load(self, load: Load) -> Load:
+        """Set the over-long rows aside, stage the others, and create their target if it is missing."""
+        table, rows = load.table, materialize(load.rows, load.table.name)
+        if load.mode == Mode.MERGE:
+            table.check_source(rows)
+        lengths = {name: length for name, length in _text_lengths(table).items() if name in rows.columns}
+        if lengths:
+            faults = [F.when(F.length(name) > most, f"{name} exceeds {most}") for name, most in lengths.items()]
+            judged = rows.withColumn("reason", F.concat_ws(", ", *faults))
+            self.stage(f"quarantined_{table.name}", judged.where(F.col("reason") != ""))
+            rows = judged.where(F.col("reason") == "").drop("reason")
+        self.stage(f"staged_{table.name}", rows, {name: lengths[name] for name in table.key if name in lengths})
+        self.retrying(lambda: self._create(table, rows, lengths))
+        return load._replace(rows=rows)
+
+    def _create(self, table: Table, rows: DataFrame, text_lengths: Mapping[str, int]) -> None:
         if not self._exists(table.name):
-            self._write(table, rows.limit(0), table.name, "ignore")
+            self._write(rows.limit(0), table.name, "ignore", text_lengths)
             with self.transaction() as statement:
-                statement.execute(f"CREATE UNIQUE INDEX {table.name}_key ON {table.name} ({', '.join(key)})")
-        with self.transaction() as statement:
-            statement.execute(f"{merge};" if self.url.startswith("jdbc:sqlserver") else merge)
+                statement.execute(f"CREATE INDEX {table.name}_key ON {table.name} ({_listed(_QUOTED, table.key)})")
+
+    def _merge_sql(self, statement: JavaObject, table: Table, columns: Sequence[str]) -> str:
+        # SQL ignores trailing spaces when it compares text, unless something follows them.
+        texts = [name for name in table.key if name in _text_lengths(table)]
+        exact = [f"""{{fn CONCAT(t."{name}", '.')}} = {{fn CONCAT(s."{name}", '.')}}""" for name in texts]
+        matches = " AND ".join([*(f't."{name}" = s."{name}"' for name in table.key), *exact])
+        values = {name: f's."{name}"' for name in columns}
+        if table.dated_by and table.identity in columns:
+            # Nothing refers to a fact's ids, so new ones that another warehouse has used here can move up.
+            unmatched = f"staged_{table.name} s WHERE NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {matches})"
+            last = _number(statement, f'SELECT MAX("{table.identity}") FROM {table.name}')
+            first_new = _number(statement, f'SELECT MIN(s."{table.identity}") FROM {unmatched}')
+            values[table.identity] += f" + {max(last - first_new + 1, 0)}"
+        updated = [name for name in columns if name not in (*table.key, table.identity, *table.insert_only)]
+        changes = _listed('"{0}" = s."{0}"', updated)
+        return (
+            f"MERGE INTO {table.name} t USING staged_{table.name} s ON {matches} "
+            + (f"WHEN MATCHED THEN UPDATE SET {changes} " if updated else "")
+            + f"WHEN NOT MATCHED THEN INSERT ({_listed(_QUOTED, columns)}) VALUES ({', '.join(values.values())})"
+            + (";" if self.url.startswith("jdbc:sqlserver") else "")
+        )
 
     def _exists(self, name: str) -> bool:
         with self.transaction() as statement:
@@ -170,3 +243,21 @@ class Database:
             connection.commit()
         finally:
             connection.close()
+
+
+def _listed(pattern: str, names: Sequence[str]) -> str:
+    return ", ".join(map(pattern.format, names))
+
+
+def _number(statement: JavaObject, query: str) -> int:
+    """The one number that a query returns; 0 for null."""
+    result = statement.executeQuery(query)
+    result.next()
+    return result.getLong(1)
+
+
+def _text_lengths(table: Table) -> dict[str, int]:
+    """The most code points of each text column that has a limit."""
+    keys = {name: KEY_LENGTH for name in table.key if table.schema[name].dataType == StringType()}
+    limited = [column for column in table.declared if isinstance(column.dataType, VarcharType)]
+    return keys | {column.name: column.dataType.length for column in limited}

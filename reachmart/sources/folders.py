@@ -24,6 +24,12 @@ def make(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, located = _locate(spark, path)
+    file_system.create(located, False).close()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder with all it holds. Only for folders that the caller made itself in this run."""
     file_system, located = _locate(spark, path)
@@ -40,5 +46,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The qualified paths under a folder that match a glob pattern; none if the folder is missing."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, located = _locate(spark, f"{literal}/{pattern}")
-    found = file_system.globStatus(located)
-    return [found[index].getPath().toString() for index in range(len(found))]
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(located))
+    # One call to the JVM fetches all paths, instead of three calls for each.
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(found).mkString("\0")
+    return joined.split("\0") if joined else []

@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmart.functions.numbers import length_of, or_zero
+from reachmart.functions.numbers import length_of, or_zero, sums_of
 from reachmart.functions.text import json_object
 from reachmart.operators.audits import union_all
 from reachmart.operators.picking import earliest
 from reachmart.scratch import materialize
 from reachmart.session import run_together
 from reachmart.sources import folders
-from reachmart.sources.raw import RawTables, succeeded
+from reachmart.sources.raw import RawTables, file_stream, succeeded
 from reachmart.sources.schemas import RESPONSE_TABLES
 
 # The array that holds the entries of each table's responses, where there is one.
@@ -33,27 +34,46 @@ ENTRY_ARRAYS = {
     "mail_campaign_pages": "campaigns",
 }
 
+FILES_PER_BATCH = 100_000
+
+_COUNTS = ("lines", "malformed", "repeated", "failed", "accepted", "entries")
+
 
 def ingest(landing_folder: str, raw: RawTables, tables: Sequence[str] = tuple(RESPONSE_TABLES)) -> DataFrame:
-    """``ingest_lines`` for the files in ``<landing_folder>/<table>`` of each table."""
-    steps = [partial(ingest_lines, raw.spark.read.text(f"{landing_folder}/{table}"), raw, table) for table in tables]
+    """Add the responses in ``<landing_folder>/<table>`` to each raw table, each once. No file is read twice.
+
+    Returns one row per table that accounts for every line ingested so far as ``malformed``, ``repeated``,
+    ``failed`` or ``accepted``, with the number of ``entries`` in the accepted responses.
+    """
+    steps = [partial(_ingest_new_files, f"{landing_folder}/{table}", raw, table) for table in tables]
     return union_all(run_together(raw.spark, *steps))
 
 
-def ingest_lines(lines: DataFrame, raw: RawTables, table: str) -> DataFrame:
-    """Add the responses in the lines' ``value`` to a raw table, each once, however often it is ingested.
+def _ingest_new_files(folder: str, raw: RawTables, table: str) -> DataFrame:
+    progress = f"{raw.folder}/ingested/{table}"
+    folders.make(raw.spark, raw.path(table))
+    writer = file_stream(raw.spark, FILES_PER_BATCH).text(folder).writeStream
+    writer = writer.foreachBatch(lambda lines, batch: _ingest_lines(lines, raw, table, f"{progress}/tally/{batch}"))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{progress}/checkpoint").awaitTermination()
 
-    Returns one row that accounts for every line as ``malformed``, ``repeated``, ``failed`` or ``accepted``,
-    with the number of ``entries`` in the accepted responses.
-    """
+    batches = map(dirname, folders.matching(raw.spark, progress, "tally/*/_SUCCESS"))
+    tallies = raw.spark.read.schema(", ".join(f"{name} bigint" for name in _COUNTS)).parquet(*batches)
+    totals = tallies.agg(F.lit(table).alias("source"), *[or_zero(F.sum(name)).alias(name) for name in _COUNTS])
+    return totals.withColumn("entries", F.when(F.lit(table in ENTRY_ARRAYS), F.col("entries")))
+
+
+def _ingest_lines(lines: DataFrame, raw: RawTables, table: str, tally_folder: str) -> None:
+    """The tally is written before the responses, so that a replay doesn't count them as repeats."""
     spark = raw.spark
     parsed = lines.select("value", json_object("value", RESPONSE_TABLES[table]).alias("response"))
     unreadable = F.when(F.isnull("response.response_id"), F.col("value")).alias("line")
     parsed = materialize(parsed.select("response.*", unreadable), table)
     responses = earliest(parsed.where(F.isnotnull("response_id")).drop("line"), ["response_id"], ["pulled_at"])
+    new = _not_yet_in(spark, raw.path(table), responses, "response_id")
+    if not folders.exists(spark, f"{tally_folder}/_SUCCESS"):
+        _tally(parsed, new, table).write.parquet(tally_folder, mode="append")
 
     def store_responses() -> None:
-        new = _not_yet_in(spark, raw.path(table), responses, "response_id")
         outcome = F.when(succeeded(), "accepted").otherwise("failed")
         new.withColumn("outcome", outcome).write.parquet(raw.path(table), mode="append", partitionBy="outcome")
 
@@ -62,7 +82,6 @@ def ingest_lines(lines: DataFrame, raw: RawTables, table: str) -> DataFrame:
         _not_yet_in(spark, path, parsed.select("line").dropna().distinct(), "line").write.parquet(path, mode="append")
 
     run_together(spark, store_responses, store_malformed)
-    return _tally(parsed, table)
 
 
 def _not_yet_in(spark: SparkSession, path: str, rows: DataFrame, key: str) -> DataFrame:
@@ -73,20 +92,14 @@ def _not_yet_in(spark: SparkSession, path: str, rows: DataFrame, key: str) -> Da
     return rows.join(spark.read.schema(rows.select(key).schema).parquet(path).where(in_range), key, "left_anti")
 
 
-def _tally(parsed: DataFrame, table: str) -> DataFrame:
+def _tally(parsed: DataFrame, new: DataFrame, table: str) -> DataFrame:
     entries = length_of(f"body.{ENTRY_ARRAYS[table]}") if table in ENTRY_ARRAYS else F.lit(0)
-    responses = parsed.groupBy("response_id").agg(
-        F.count("*").alias("lines"), (F.count_if(succeeded()) > 0).alias("accepted"), F.max(entries).alias("entries")
-    )
-    readable = F.isnotnull("response_id")
-    accepted = readable & F.col("accepted")
-    total_entries = or_zero(F.sum(F.when(accepted, F.col("entries"))))
-    return responses.agg(
-        F.lit(table).alias("source"),
-        or_zero(F.sum("lines")).alias("lines"),
-        or_zero(F.sum(F.when(~readable, F.col("lines")))).alias("malformed"),
-        or_zero(F.sum(F.when(readable, F.col("lines") - 1))).alias("repeated"),
-        F.count_if(readable & ~accepted).alias("failed"),
-        F.count_if(accepted).alias("accepted"),
-        F.when(F.lit(table in ENTRY_ARRAYS), total_entries).alias("entries"),
+    lines = parsed.agg(F.count("*").alias("lines"), F.count_if(F.isnull("response_id")).alias("malformed"))
+    stored = new.agg(
+        F.count("*").alias("new"),
+        F.count_if(succeeded()).alias("accepted"),
+        F.sum(F.when(succeeded(), entries)).alias("entries"),
     )
+    both = lines.unionByName(stored, allowMissingColumns=True)
+    derived = {"repeated": F.expr("lines - malformed - new"), "failed": F.expr("new - accepted")}
+    return both.agg(*sums_of(*both.columns)).withColumns(derived).select(*_COUNTS)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from reachmart.sources.schemas import RAW_TABLES
 
@@ -31,13 +32,24 @@ def pick_members(array: str, members: Mapping[str, str]) -> Column:
     return F.arrays_zip(*[F.col(f"{array}.{path}").alias(name) for name, path in members.items()])
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan evenly if it has fewer splits than there are cores.
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of all files under a folder. By default Spark would ignore one that is a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
+
+
+def no_rows(spark: SparkSession, table: str) -> DataFrame:
+    """A raw table's columns without any row."""
+    return spark.read.schema(RAW_TABLES[table]).parquet()
+
+
+def on_all_cores(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows evenly if their ``scan``, by default they themselves, has fewer splits than there are cores.
 
     Bodies compress so well that even such a small input takes long to parse.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = (rows if scan is None else scan).select().rdd.getNumPartitions()
+    return rows.repartition(cores) if splits < cores else rows
 
 
 @dataclass(frozen=True)
@@ -49,11 +61,18 @@ class RawTables:
     pulled_from: datetime | None = None
     pulled_before: datetime | None = None
     only: str | None = None
+    stand_ins: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def with_rows(self, **tables: DataFrame) -> RawTables:
+        """The same tables, but with these rows in place of some."""
+        return replace(self, stand_ins={**self.stand_ins, **tables})
+
     def read(self, table: str) -> DataFrame:
+        if table in self.stand_ins:
+            return self.stand_ins[table]
         rows = self.spark.read.schema(RAW_TABLES[table]).parquet(self.path(table), recursiveFileLookup=True)
         if self.only not in (None, table):
             return rows

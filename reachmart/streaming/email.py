@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reachmart.operators.joins import lookup
 from reachmart.plans.email import dimensions, facts
 from reachmart.session import run_together
-from reachmart.sources.raw import RawTables
+from reachmart.sources.raw import RawTables, no_rows
 from reachmart.streaming.job import StreamJob
-from reachmart.warehouse.store import DASHBOARD, Warehouse
+from reachmart.warehouse.memory import Memory
+from reachmart.warehouse.store import DASHBOARD, STATE, Warehouse
 from reachmart.warehouse.table import Table
 
-EMAIL_MONTHLY = Table(
-    DASHBOARD,
-    "email_monthly",
-    f"month_start_date date not null, user_id bigint not null, audience_id bigint, {facts.MEASURE_COLUMNS}",
-    key=facts.AUDIENCE_MONTH,
-    dated_by="month_start_date",
+EMAIL_MONTHLY = replace(facts.AUDIENCE_TOTALS, namespace=DASHBOARD, name="email_monthly")
+
+# Where the last run placed each campaign.
+_PLACED_CAMPAIGNS = Table(
+    STATE,
+    "placed_campaigns",
+    "mailchimp_campaign_id string, month_start_date date, user_id bigint, audience_id bigint",
+    key=facts.CAMPAIGN,
 )
 
 
 class EmailMonthly(StreamJob):
-    """Keeps the monthly rollup current. A campaign counts by its earliest report, also if that lands last."""
+    """Keeps the monthly rollup current. A campaign counts by its earliest report, also if that lands last.
+
+    Each campaign's report is remembered under the campaign's month, or under none while that is unknown.
+    """
 
     name = "email_monthly"
     source = "mail_reports"
@@ -34,24 +42,34 @@ class EmailMonthly(StreamJob):
         super().__init__(warehouse)
         self.raw = raw
         self.cutoff = cutoff
+        self.campaigns = warehouse.read(_PLACED_CAMPAIGNS)
+        schema = self._placed(facts.parse_reports(no_rows(self.spark, self.source))).schema
+        self.reports = Memory(warehouse, self.name, schema, facts.first_reports, dated_by="month_start_date")
 
     def prepare(self) -> None:
-        """Read the lists and campaigns, and roll up all reports so far, as the lists may have been renumbered."""
+        """Read the lists and campaigns, and roll up again the months of those that are new, moved or renumbered."""
         super().prepare()
         campaigns, audiences = run_together(
             self.spark,
             lambda: dimensions.sent_campaigns(self.raw, self.cutoff, numbered=False),
             lambda: dimensions.audience_dim(self.raw),
         )
-        placed = facts.with_audience_id(campaigns, audiences).select("mailchimp_campaign_id", *facts.AUDIENCE_MONTH)
-        self.campaigns = self.warehouse.stage("placed_campaigns", placed)
-        if (reports := self.journal.everything()) is not None:
-            self.warehouse.replace(self.target, facts.monthly_totals(facts.with_results(self.campaigns, reports)))
+        placed = _PLACED_CAMPAIGNS.conform(facts.with_audience_id(campaigns, audiences))
+        self.campaigns = self.warehouse.stage(_PLACED_CAMPAIGNS.name, placed)
+        if not self.reports.is_empty():
+            both = self.campaigns.unionByName(self.warehouse.read(_PLACED_CAMPAIGNS))
+            if months := self.target.days_of(both.groupBy(*both.columns).count().where("count = 1")):
+                self.warehouse.rewrite(self.reports.table, months | {0}, self._placed)
+                self._roll_up(months)
+        self.warehouse.replace(_PLACED_CAMPAIGNS, self.campaigns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if entry := self.journal.append(facts.first_reports(facts.parse_reports(batch)), batch_id):
-            reported = self.campaigns.join(entry.arrived.select(*facts.CAMPAIGN).distinct(), list(facts.CAMPAIGN))
-            groups = reported.select(*facts.AUDIENCE_MONTH).distinct()
-            campaigns = lookup(self.campaigns, groups, facts.AUDIENCE_MONTH, "left_semi")
-            reports = lookup(entry.history, campaigns.select(*facts.CAMPAIGN), facts.CAMPAIGN, "left_semi")
-            self.warehouse.load(self.target, facts.monthly_totals(facts.with_results(campaigns, reports)))
+        arrived = self._placed(facts.first_reports(facts.parse_reports(batch)))
+        self._roll_up(self.reports.absorb(self.warehouse.stage(f"{self.name}_arrived", arrived, STATE), reduced=True))
+
+    def _placed(self, reports: DataFrame) -> DataFrame:
+        return lookup(reports.drop("month_start_date", "audience_id"), self.campaigns, facts.CAMPAIGN, "left")
+
+    def _roll_up(self, months: set[int]) -> None:
+        results = self.reports.read(months).where(F.isnotnull("month_start_date"))
+        self.warehouse.replace_days(self.target, facts.monthly_totals(results), months - {0})

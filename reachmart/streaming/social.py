@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmart.functions.dates import key_date, month_key, week_start
+from reachmart.functions.dates import key_date, week_start
 from reachmart.functions.numbers import or_zero
-from reachmart.operators.joins import lookup
 from reachmart.plans.social import facts
+from reachmart.plans.social.followers import changed_profile_days
 from reachmart.streaming.job import StreamJob
+from reachmart.warehouse.memory import Memory
 from reachmart.warehouse.store import DASHBOARD
 from reachmart.warehouse.table import Table
 
@@ -40,16 +41,15 @@ class PostWeekly(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pulls = facts.post_pulls(batch).withColumn("week_start_date", week_start(key_date("date_id")))
-        if entry := self.journal.append(facts.post_days(pulls), batch_id, month_key("week_start_date")):
-            # Whole weeks are summed again, because a restatement can move a post to another page.
-            # There are two of them per calendar week at most, which is safe to broadcast.
-            week = ["platform", "week_start_date"]
-            days = facts.post_days(lookup(entry.history, F.broadcast(entry.arrived.select(*week).distinct()), week))
-            totals = days.groupBy(*self.target.key).agg(
-                F.count_distinct("post_id").alias("posts"),
-                *[or_zero(F.sum(name)).alias(name) for name in ("impressions", "clicks", "engagements_total")],
-            )
-            self.warehouse.load(self.target, totals, complete_per=week)
+        memory = Memory(self.warehouse, self.name, pulls.schema, facts.post_days, dated_by="week_start_date")
+        # Whole weeks are summed again, because a restatement can move a post to another page.
+        weeks = memory.absorb(pulls)
+        days = memory.read(weeks)
+        totals = days.groupBy(*self.target.key).agg(
+            F.count_distinct("post_id").alias("posts"),
+            *[or_zero(F.sum(name)).alias(name) for name in ("impressions", "clicks", "engagements_total")],
+        )
+        self.warehouse.replace_days(self.target, totals, weeks)
 
 
 class FollowerChange(StreamJob):
@@ -60,9 +60,5 @@ class FollowerChange(StreamJob):
     target = FOLLOWER_CHANGE
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pulls = facts.latest_profile_pulls(facts.profile_pulls(batch).drop("user_id", "profile_views"))
-        # A day's neighbours may lie in any month, so this journal isn't split by month.
-        if entry := self.journal.append(pulls, batch_id):
-            touched = entry.arrived.groupBy(*facts.PROFILE).agg(F.min("date_id").alias("changed_from"))
-            days = facts.profile_days(lookup(entry.history, touched, facts.PROFILE))
-            self.warehouse.load(self.target, days.where(F.col("date_id") >= F.col("changed_from")))
+        pulls = facts.profile_pulls(batch).drop("user_id", "profile_views")
+        self.warehouse.load(self.target, changed_profile_days(self.warehouse, self.name, pulls))

@@ -1,8 +1,10 @@
 """Where a table's files are.
 
-Nothing is overwritten in place. Each write goes to a new folder ``load=<n>/month_id=<yyyyMM>`` and counts
-once Spark has marked it ``_SUCCESS``; a month is read from the last such load that has a folder for it. A
-write that stops anywhere therefore changes nothing, and readers of the earlier rows are never disturbed.
+Nothing is overwritten in place. Each write goes to new folders ``load=<n>/period_id=<yyyyMMdd>`` and counts once
+it is marked ``_SUCCESS``; a period is read from the last such load that has a folder for it. A write that stops
+anywhere therefore changes nothing, and doesn't disturb readers of the earlier rows.
+
+A period is a day, or with day 00 a whole month. Period 0 holds the rows without a date.
 """
 
 from __future__ import annotations
@@ -14,36 +16,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachmart.sources import folders
 
-MONTH = "month_id"
+PERIOD = "period_id"
 
 
 def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def whole_month(day: int) -> int:
+    return day - day % 100
+
+
 def current_folders(spark: SparkSession, location: str) -> dict[int, str]:
-    """The folder that holds each month of the table at ``location``."""
-    complete = set(map(dirname, folders.matching(spark, location, "load=*/_SUCCESS")))
-    months = sorted(folders.matching(spark, location, f"load=*/{MONTH}=*"), key=lambda path: _number(dirname(path)))
-    return {_number(path): path for path in months if dirname(path) in complete}
+    """The folder that holds each period of the table at ``location``."""
+    entries = folders.matching(spark, location, "load=*/*")
+    complete = {dirname(path) for path in entries if path.endswith("/_SUCCESS")}
+    periods = [path for path in entries if dirname(path) in complete and path.startswith(f"{dirname(path)}/{PERIOD}=")]
+    return {_number(path): path for path in sorted(periods, key=lambda path: _number(dirname(path)))}
+
+
+def _next_load(spark: SparkSession, location: str) -> str:
+    return f"{location}/load={max(map(_number, folders.matching(spark, location, 'load=*')), default=0) + 1}"
 
 
 def write_load(rows: DataFrame, location: str, replacing: Collection[int]) -> str:
-    """Write rows by their ``MONTH`` column as the next load. A month in ``replacing`` that gets no rows is emptied."""
-    spark = rows.sparkSession
-    load = f"{location}/load={max(map(_number, folders.matching(spark, location, 'load=*')), default=0) + 1}"
-    for month in replacing:
-        folders.make(spark, f"{load}/{MONTH}={month}")
+    """Write rows by their ``PERIOD`` column as the next load. A period in ``replacing`` without rows is emptied."""
+    load = _next_load(rows.sparkSession, location)
+    for period in replacing:
+        folders.make(rows.sparkSession, f"{load}/{PERIOD}={period}")
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(load, mode="append", partitionBy=MONTH)
+    writer.parquet(load, mode="append", partitionBy=PERIOD)
+    return load
+
+
+def write_undated_load(rows: DataFrame, location: str) -> str:
+    """Write rows as period 0 of the next load. Without any row, a file still tells the columns."""
+    load = _next_load(rows.sparkSession, location)
+    rows.write.parquet(f"{load}/{PERIOD}=0")
+    folders.touch(rows.sparkSession, f"{load}/_SUCCESS")
     return load
 
 
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
-    """Loads, and months within loads, that later ones have replaced. A write under way is never among them."""
+    """Loads, and periods within loads, that later ones have replaced. A write under way is never among them."""
     current = set(current_folders(spark, location).values())
     in_use = set(map(dirname, current))
     newest = max(map(_number, in_use), default=0)
     loads = [load for load in folders.matching(spark, location, "load=*") if _number(load) < newest]
-    months = [path for path in folders.matching(spark, location, f"load=*/{MONTH}=*") if dirname(path) in in_use]
-    return sorted({*loads, *months} - in_use - current)
+    periods = [path for path in folders.matching(spark, location, f"load=*/{PERIOD}=*") if dirname(path) in in_use]
+    return sorted({*loads, *periods} - in_use - current)

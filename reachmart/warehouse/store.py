@@ -3,32 +3,41 @@
 from __future__ import annotations
 
 import re
+import time
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from reachmart.functions.dates import day_keys
 from reachmart.operators.joins import lookup
 from reachmart.operators.numbering import assign_ids
 from reachmart.operators.upsert import label_changes, upsert
 from reachmart.scratch import new_folder
-from reachmart.session import run_together
 from reachmart.sources import folders
-from reachmart.warehouse.loads import MONTH, current_folders, superseded_folders, write_load
-from reachmart.warehouse.table import Table
+from reachmart.warehouse import loads
+from reachmart.warehouse.loads import PERIOD, current_folders, superseded_folders, whole_month
+from reachmart.warehouse.table import Table, column_list
 
 STAGING, QUARANTINE, DASHBOARD = "staging", "quarantine", "dashboard"
 
+# The jobs' own working tables, which aren't announced to the catalog.
+STATE = "state"
+
+MONTH = "month_id"
+
+# A fact's months are kept whole up to this size, since smaller files cost more to list and open than they save.
+MONTH_BYTES_SETTING, MONTH_BYTES = "spark.reachmart.warehouse.maxMonthBytes", 16 << 20
+
 
 class Warehouse:
     """Parquet tables under ``root``, known to the catalog as ``<name>_<namespace>.<table>``.
 
-    A change writes the months it touches to a new folder and then points the catalog's partitions there.
-    The files are the state: a new session finds the tables again when it calls ``create``. Jobs that write
-    the same table must not run at the same time.
+    Facts are partitioned by day, and by month while they are small. A change writes the partitions it touches to
+    a new folder and then points the catalog there. The files are the state: a new session finds the tables again
+    when it calls ``create``. Jobs that write the same table must not run at the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "mart"):
@@ -40,6 +49,7 @@ class Warehouse:
         self._namespaces: set[str] = set()
         self._created: set[Table] = set()
         self._own_loads: set[str] = set()
+        self._superseded_since: dict[str, float] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -52,7 +62,7 @@ class Warehouse:
     def location(self, table: Table) -> str:
         return f"{self.root}/{table.namespace}/{table.name}"
 
-    def months(self, table: Table) -> dict[int, str]:
+    def periods(self, table: Table) -> dict[int, str]:
         """The table's partitions and their folders."""
         return current_folders(self.spark, self.location(table))
 
@@ -62,19 +72,24 @@ class Warehouse:
             if table not in self._created:
                 folders.make(self.spark, self.location(table))
                 self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({_ddl(table.schema)}, {MONTH} int) "
-                    f"USING parquet PARTITIONED BY ({MONTH}) LOCATION {_quoted(self.location(table))}"
+                    f"CREATE TABLE IF NOT EXISTS {self.catalog_name(table)} ({column_list(table.schema)}) "
+                    f"USING parquet PARTITIONED BY ({MONTH} int, {PERIOD} int) LOCATION {_quoted(self.location(table))}"
                 )
-                self._point_partitions(table, self.months(table))
+                self._point_partitions(table, self.periods(table))
                 self._created.add(table)
 
     def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, in all months or some. Later changes don't show in the result."""
-        paths = [path for month, path in self.months(table).items() if months is None or month in months]
-        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+        periods = self.periods(table).items()
+        return self._scan(table, [path for period, path in periods if months is None or period // 100 in months])
+
+    def read_days(self, table: Table, days: Collection[int]) -> DataFrame:
+        """The rows of some days, from the partitions that hold them."""
+        rows = self._scan(table, self._holding(table, days).values()).withColumn("_day", table.day())
+        return rows.where(f"_day IN ({', '.join(map(str, days)) or 'NULL'})").drop("_day")
 
     def read_named(self, namespace: str, name: str) -> DataFrame:
-        """Any table that holds rows, staged ones included, without its declaration."""
+        """Any table that has been written, staged ones included, without its declaration."""
         paths = current_folders(self.spark, f"{self.root}/{namespace}/{name}").values()
         if not any(folders.matching(self.spark, path, "*.parquet") for path in paths):
             raise LookupError(f"{self.root} has no rows in {namespace}.{name}")
@@ -82,53 +97,69 @@ class Warehouse:
 
     def stage(self, name: str, rows: DataFrame, namespace: str = STAGING) -> DataFrame:
         """Create or replace a table that takes its columns from ``rows``, and read it back."""
-        load = write_load(rows.withColumn(MONTH, F.lit(0)), f"{self.root}/{namespace}/{name}", replacing=[0])
+        load = loads.write_undated_load(rows, f"{self.root}/{namespace}/{name}")
         self._own_loads.add(load)
-        table, path = f"{self._namespace(namespace)}.{name}", f"{load}/{MONTH}=0"
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({_ddl(rows.schema)}) USING parquet LOCATION {_quoted(path)}")
+        path = f"{load}/{PERIOD}=0"
+        if namespace != STATE:
+            table = f"{self._namespace(namespace)}.{name}"
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} ({column_list(rows.schema)}) USING parquet LOCATION {_quoted(path)}")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows and keep the definition."""
-        self._write(table, assign_ids(rows, table.key, table.identity) if table.identity else rows, self.months(table))
+        stored = self.periods(table)
+        self._write(table, assign_ids(rows, table.key, table.identity) if table.identity else rows, stored, stored)
+
+    def rewrite(self, table: Table, days: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that hold ``days`` with a ``change`` of their rows. It may add rows of those days."""
+        if days:
+            stored = self._holding(table, days)
+            self._write(table, change(self._scan(table, stored.values())), days, stored)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without looking at their keys."""
-        months = _months_of(table, rows)
-        self._write(table, self.read(table, months).unionByName(rows), months)
+        self.rewrite(table, table.days_of(rows), lambda stored: stored.unionByName(rows))
 
-    def merge(self, table: Table, source: DataFrame, scope: DataFrame | None = None) -> None:
-        """Merge ``source`` into the table by key, as ``upsert`` describes, rewriting only its months.
+    def merge(
+        self, table: Table, source: DataFrame, scope: DataFrame | None = None, days: Collection[int] | None = None
+    ) -> None:
+        """Merge ``source`` into the table by key, as ``upsert`` describes, rewriting only its days' partitions.
 
-        The source is read twice, so it should be staged. A fact's ``scope`` includes its date column.
+        The source is read more than once, so it should be staged. A fact's ``scope`` includes its date column.
+        A caller that names all ``days`` of source and scope also vouches for the keys, which saves a pass.
         """
         if table.dated_by not in (None, *table.key):
-            raise ValueError(f"a row of {table.name} can move to another month, so the table can only be replaced")
-        stored = self.months(table).keys()
-        touched, last_id = run_together(self.spark, lambda: table.check_source(source), lambda: self._last_id(table))
-        if scope is not None and stored - touched:
-            touched |= _months_of(table, scope) & stored
-        if not touched:
-            return
+            raise ValueError(f"a row of {table.name} can move to another day, so the table can only be replaced")
+        if days is None:
+            days = table.check_source(source) | (set() if scope is None else table.days_of(scope))
+
+        def numbered(new: DataFrame) -> DataFrame:
+            return assign_ids(new, table.key, table.identity, above=self._last_id(table)) if table.identity else new
+
         rows = table.conform(source)
-        if table.identity:
-            rows = assign_ids(rows, table.key, table.identity, above=last_id)
-        if touched & stored:
-            rows = upsert(self.read(table, touched), rows, table.key, [table.identity], scope)
-        self._write(table, rows, touched)
+        if self._holding(table, days):
+            self.rewrite(table, days, lambda stored: upsert(stored, rows, table.key, [table.identity], scope, numbered))
+        elif days:
+            self._write(table, numbered(rows), days, replacing=())
 
-    def load(self, table: Table, rows: DataFrame, complete_per: Sequence[str] = ()) -> DataFrame:
+    def load(self, table: Table, rows: DataFrame, complete_for: Collection[int] | None = None) -> DataFrame:
         """Replace the table's staging table with ``rows``, merge that in, and return the staged rows.
 
-        If the rows are all there is for each value of the ``complete_per`` columns, such as a week, other
-        stored rows with that value are removed.
+        If the rows are ``complete_for`` some date keys, such as those of weeks, other stored rows of these go.
         """
         self.create(table)
         staged = self.stage(table.name, rows)
-        self.merge(table, staged, staged.select(*complete_per) if complete_per else None)
+        scope = None if complete_for is None else day_keys(self.spark, complete_for, table.dated_by)
+        self.merge(table, staged, scope, complete_for)
         return staged
 
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[int]) -> None:
+        """Replace the rows of some days, in a table without generated ids."""
+        others = f"_day NOT IN ({', '.join(map(str, days))})"
+        new = table.conform(rows, complete=True)
+        self.rewrite(table, days, lambda old: old.withColumn("_day", table.day()).where(others).drop("_day").union(new))
+
     def load_and_compare(self, table: Table, rows: DataFrame) -> DataFrame:
         """``load`` the rows and return the whole table, with what the load did to each row as ``change``."""
         before = self.read(table)
@@ -146,12 +177,18 @@ class Warehouse:
         tables = set(map(dirname, folders.matching(self.spark, self.root, "*/*/load=*")))
         return [path for location in sorted(tables) for path in superseded_folders(self.spark, location)]
 
-    def remove_own_superseded(self) -> None:
-        """Remove the ``superseded`` folders that this object wrote itself. Those of other runs are left alone."""
+    def remove_own_superseded(self, keep_seconds: float = 0) -> None:
+        """Remove the ``superseded`` folders that this object wrote itself. Those of other runs are left alone.
+
+        Folders of tables that others read stay for ``keep_seconds`` after this first finds them superseded.
+        """
+        now, internal = time.monotonic(), (f"{self.root}/{STAGING}", f"{self.root}/{STATE}")
         for location in set(map(dirname, self._own_loads)):
             for path in superseded_folders(self.spark, location):
-                if self._own_loads & {path, dirname(path)}:
+                age = now - self._superseded_since.setdefault(path, now)
+                if self._own_loads & {path, dirname(path)} and (age >= keep_seconds or dirname(location) in internal):
                     folders.remove(self.spark, path)
+                    del self._superseded_since[path]
 
     def _namespace(self, namespace: str) -> str:
         name, location = f"{self.name}_{namespace}", f"{self.root}/{namespace}"
@@ -165,21 +202,40 @@ class Warehouse:
             self._namespaces.add(name)
         return name
 
-    def _write(self, table: Table, rows: DataFrame, replacing: Collection[int]) -> None:
-        """Write by column name. Rebalancing splits a large month over many tasks and files of even size."""
-        self.create(table)
-        rows = table.conform(rows, complete=True).withColumn(MONTH, table.month())
-        load = write_load(rows.hint("rebalance", MONTH) if table.dated_by else rows, self.location(table), replacing)
+    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _holding(self, table: Table, days: Collection[int]) -> dict[int, str]:
+        wanted = {*days, *map(whole_month, days)}
+        return {period: path for period, path in self.periods(table).items() if period in wanted}
+
+    def _by_day(self, table: Table, rows: DataFrame, days: Collection[int]) -> bool:
+        """Once a write has outgrown whole months, all later ones go by day, and split the months that they touch."""
+        months = max(len(set(map(whole_month, days))), 1)
+        limit = months * int(self.spark.conf.get(MONTH_BYTES_SETTING, str(MONTH_BYTES)))
+        return any(period != whole_month(period) for period in self.periods(table)) or _scanned_bytes(rows) > limit
+
+    def _write(self, table: Table, rows: DataFrame, days: Collection[int], replacing: Collection[int]) -> None:
+        """Write by column name. Rebalancing splits a large partition over many tasks and files of even size."""
+        rows, location = table.conform(rows, complete=True), self.location(table)
+        if table.dated_by:
+            period = table.day() if self._by_day(table, rows, days) else table.day() - F.pmod(table.day(), F.lit(100))
+            load = loads.write_load(rows.withColumn(PERIOD, period).hint("rebalance", PERIOD), location, replacing)
+        else:
+            load = loads.write_undated_load(rows, location)
         self._own_loads.add(load)
-        written = {month: path for month, path in self.months(table).items() if dirname(path) == load}
-        self._point_partitions(table, written)
+        if table in self._created:
+            written = {period: path for period, path in self.periods(table).items() if dirname(path) == load}
+            self._point_partitions(table, written)
+        elif table.namespace != STATE:
+            self.create(table)
 
     def _point_partitions(self, table: Table, paths: dict[int, str]) -> None:
         if not paths:
             return
         name = self.catalog_name(table)
-        known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        partitions = {f"{MONTH}={month}": _quoted(path) for month, path in paths.items()}
+        known = {row.partition.replace("/", ", ") for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        partitions = {f"{MONTH}={period // 100}, {PERIOD}={period}": _quoted(path) for period, path in paths.items()}
         for partition in partitions.keys() & known:
             self.spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {partitions[partition]}")
         if new := [f"PARTITION ({part}) LOCATION {path}" for part, path in partitions.items() if part not in known]:
@@ -187,7 +243,7 @@ class Warehouse:
 
     def _last_id(self, table: Table) -> int:
         """Read from the Parquet footers, so that a daily merge doesn't scan years of rows."""
-        if not (table.identity and (paths := self.months(table).values())):
+        if not (table.identity and (paths := self.periods(table).values())):
             return 0
         footers = self.spark.newSession()
         footers.conf.set("spark.sql.sources.useV1SourceList", "")
@@ -200,9 +256,8 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _ddl(schema: StructType) -> str:
-    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
-
-
-def _months_of(table: Table, rows: DataFrame) -> set[int]:
-    return set(rows.agg(F.collect_set(table.month())).first()[0])
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of the largest set of files that the rows are computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    return max((scan.relation().sizeInBytes() for scan in scans), default=0)

@@ -11,10 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType, VarcharType
 
-from reachmart.functions.dates import month_key
+from reachmart.functions.dates import date_key
 from reachmart.operators.audits import Check
 
 
+def column_list(schema: StructType) -> str:
+    """A schema as DDL in which every column is nullable."""
+    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+
+
 class BadSourceKeys(ValueError):
     """A merge was refused because its source has null or repeated keys."""
 
@@ -25,9 +30,10 @@ class Table:
 
     ``columns`` is DDL. Its lengths and ``not null`` marks, like ``unique`` and ``parents`` (foreign keys,
     as column to ``table.column``), are rules to audit: a row that breaks one is stored and reported.
-    ``identity`` names an id that is given on insert and never changes.
+    ``identity`` names an id that is given on insert and never changes. ``insert_only`` columns may be
+    edited in a published copy, so publishing never updates them.
 
-    A fact is partitioned by the month of its ``dated_by`` column. Any other table has the one partition 0.
+    A fact is partitioned by its ``dated_by`` column. Any other table has the one partition 0.
     """
 
     namespace: str
@@ -36,6 +42,7 @@ class Table:
     key: tuple[str, ...]
     dated_by: str | None = None
     identity: str | None = None
+    insert_only: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
 
@@ -61,13 +68,16 @@ class Table:
             *[f"CAST({values.get(c.name, 'NULL')} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in columns]
         )
 
-    def month(self) -> Column:
-        """The partition that a row belongs in, as ``yyyyMM``."""
+    def day(self) -> Column:
+        """A row's day as ``yyyyMMdd``; 0 if it has none."""
         if self.dated_by is None:
             return F.lit(0)
-        if isinstance(self.schema[self.dated_by].dataType, DateType):
-            return month_key(self.dated_by)
-        return (F.col(self.dated_by) / 100).cast("int")
+        is_date = isinstance(self.schema[self.dated_by].dataType, DateType)
+        return F.coalesce(date_key(self.dated_by) if is_date else self.dated_by, F.lit(0))
+
+    def days_of(self, rows: DataFrame) -> set[int]:
+        """The days of some rows. The calendar bounds how many there can be."""
+        return set(rows.agg(F.collect_set(self.day())).first()[0]) if self.dated_by else {0}
 
     def checks(self) -> list[Check]:
         """Every key, not-null, length and precision rule of the declaration."""
@@ -84,12 +94,12 @@ class Table:
         return checks
 
     def check_source(self, source: DataFrame) -> set[int]:
-        """Refuse a source with null or repeated keys. The same pass finds the months it touches."""
+        """Refuse a source with null or repeated keys. The same pass finds the days it touches."""
         required = [name for name in self.key if not self.declared[name].nullable]
         has_null = reduce(operator.or_, map(F.isnull, required), F.lit(False))
-        keys = source.groupBy(*self.key).agg(F.count("*").alias("_rows"), F.min(self.month()).alias("_month"))
-        findings = keys.agg(F.count_if(has_null), F.count_if(F.col("_rows") > 1), F.collect_set("_month"))
-        null, repeated, months = findings.first()
+        keys = source.groupBy(*self.key).agg(F.count("*").alias("_rows"), F.min(self.day()).alias("_day"))
+        findings = keys.agg(F.count_if(has_null), F.count_if(F.col("_rows") > 1), F.collect_set("_day"))
+        null, repeated, days = findings.first()
         if null or repeated:
             raise BadSourceKeys(f"the source of {self.name} has {null} null and {repeated} repeated keys {self.key}")
-        return set(months)
+        return set(days)

@@ -57,6 +57,7 @@ VIDEO_DAILY = Table(
     key=("video_id", "date_id"),
     dated_by="date_id",
     identity="id",
+    insert_only=("unique_views",),
     parents={
         "video_id": "video_dim.video_id",
         "channel_id": "channel_dim.channel_id",
@@ -73,6 +74,7 @@ CHANNEL_DAILY = Table(
     key=("channel_id", "date_id"),
     dated_by="date_id",
     identity="id",
+    insert_only=("channel_videos_published",),
     parents={"channel_id": "channel_dim.channel_id", "date_id": _DAY},
 )
 VIDEO_RANK_WEEKLY = Table(

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from reachmart.sources.schemas import RAW_TABLES
 from reachmart.sql_definitions import standalone
@@ -57,6 +60,26 @@ def files_of(warehouse: Warehouse, table: Table, *months: int) -> set[str]:
     return set(warehouse.read(table, months or None).inputFiles())
 
 
+@contextmanager
+def on_every_write(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show the physical plan of everything that is written meanwhile, intermediate tables included."""
+    create = DataFrameWriter.__init__
+
+    def inspected(writer: DataFrameWriter, written: DataFrame) -> None:
+        inspect(written._jdf.queryExecution().executedPlan().toString())
+        create(writer, written)
+
+    with patch.object(DataFrameWriter, "__init__", inspected):
+        yield
+
+
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    plans: list[str] = []
+    with on_every_write(plans.append):
+        yield plans
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "instant" if getattr(field.type, "tz", None) else str(field.type)) for field in table.schema]
 

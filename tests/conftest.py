@@ -8,7 +8,7 @@ import pytest
 
 from reachmart.session import build_session
 from reachmart.sources.raw import RawTables
-from reachmart.warehouse.store import Warehouse
+from reachmart.warehouse.store import MONTH_BYTES_SETTING, Warehouse
 from tests import landed
 
 # Each example is a Spark job over many values, and shrinking a failure would run hundreds of them.
@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -87,3 +93,9 @@ def configure(spark):
 def many_tasks(configure):
     """Keeps small shuffles spread over several tasks, as large ones are."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Partitions even tiny facts by day, and lets plans name all their files."""
+    configure({MONTH_BYTES_SETTING: "0", "spark.sql.maxMetadataStringLength": "100000"})

@@ -55,20 +55,23 @@ def test_a_stopped_build_is_finished_by_the_next_and_feeds_the_dashboard(
     assert set(rows(posts, *ids)) <= set(rows(warehouse.read(tables.LINKEDIN_CONTENT_DIM), *ids))
 
     run("dashboard WAREHOUSE")
-    for table, statement in (("kpi_cards", "dashboard_kpis"), ("video_star", "video_star_view")):
-        assert_same(spark.table(f"{warehouse.name}_dashboard.{table}"), expected(scrambled_folder, f"FROM {statement}"))
+    for name in ("dashboard_kpis", "video_star_view", "email_star_view"):
+        assert_same(spark.table(f"{warehouse.name}_dashboard.{name}"), expected(scrambled_folder, f"FROM {name}"))
     run("audit WAREHOUSE")
     assert "foreign_key" in capsys.readouterr().out
 
 
 def test_one_platform_is_built_and_published(spark, run, warehouse, configure):
     run("build RAW WAREHOUSE --platforms outreach")
-    filled = {table for table in tables.STAR_SCHEMA if warehouse.months(table)}
+    filled = {table for table in tables.STAR_SCHEMA if warehouse.periods(table)}
     assert filled == {tables.CALENDAR_DIM, *(table for table in tables.STAR_SCHEMA if table.namespace == "outreach")}
     database = Database.embedded(spark)
     configure({URL_SETTING: database.url})
-    run("publish outreach_campaign_dim outreach_campaign_daily WAREHOUSE")
-    for table in (tables.OUTREACH_CAMPAIGN_DIM, tables.OUTREACH_CAMPAIGN_DAILY):
+    run("publish outreach WAREHOUSE")
+    ranks = tables.OUTREACH_CAMPAIGN_RANK_WEEKLY
+    warehouse.replace(ranks, warehouse.read(ranks).where("rank_desc = 1"))
+    run(f"publish {ranks.name} WAREHOUSE")
+    for table in (tables.OUTREACH_CAMPAIGN_DIM, tables.OUTREACH_CAMPAIGN_DAILY, ranks):
         assert_same(database.read(table), warehouse.read(table))
 
 

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from reachmart.cli import named_queries
+from tests.compare import plans_written
 
 # The JVM leaves longer methods to its interpreter, which makes a stage several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -29,7 +30,7 @@ def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
 
 
-def test_reports_are_scanned_once_with_their_filters_and_videos_without_their_text(plan):
+def test_reports_are_scanned_with_their_filters_and_videos_without_their_text(plan):
     explained = plan("video_launch_curve")
     (reports,), (videos,) = scans(explained, "report_pages"), scans(explained, "video_responses")
     for pushed in ("EqualTo(http_status,200)", "EqualTo(family,core)", "IsNotNull(video_id)"):
@@ -38,6 +39,14 @@ def test_reports_are_scanned_once_with_their_filters_and_videos_without_their_te
     assert "body:struct<items:array<struct<id:string,snippet:struct<publishedAt:string>>>>" in videos
 
 
+@pytest.mark.parametrize("name, decodings, copies", [("video_launch_curve", 1, 0), ("video_backfill", 1, 1)])
+def test_matrices_are_decoded_once_in_all_that_a_query_runs(plan, name, decodings, copies):
+    with plans_written() as plans:
+        plans.append(plan(name))
+    reading = [one for one in plans for scan in scans(one, "report_pages") if "rows:array" in scan]
+    assert sorted("posexplode(rows" in one for one in reading) == [False] * copies + [True] * decodings
+
+
 def test_three_families_are_deduplicated_and_stitched_in_one_shuffle(plan, configure):
     configure({"spark.sql.files.maxPartitionBytes": "128"})  # more splits than cores, as on a large input
     explained = plan("video_daily_bulk")
@@ -63,10 +72,13 @@ def test_generated_code_stays_small_enough_to_be_compiled(plan, configure, name)
 
 
 @pytest.mark.parametrize(
-    "name", ["video_daily_bulk", "pending_windows", "email_star_view", "outreach_funnel", "tag_performance"]
+    "name",
+    ["video_daily_bulk", "pending_windows", "email_star_view", "outreach_funnel", "tag_performance", "upsert_video"],
 )
 def test_nothing_that_grows_is_broadcast_regardless_of_its_size(plan, configure, name):
     configure(AS_IF_LARGE)
-    explained = plan(name)
+    with plans_written() as plans:
+        plans.append(plan(name))
+    explained = "".join(plans)
     assert "BroadcastExchange" not in explained
     assert "SinglePartition" not in explained

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from reachmart.scratch import new_folder
 from reachmart.sources.csv_files import read_csv, write_csv
-from reachmart.sources.database import Database
+from reachmart.sources.database import Database, Load, Mode
 from reachmart.sources.landing import ingest
 from reachmart.sources.raw import RawTables
 from reachmart.warehouse.table import BadSourceKeys, Table
-from tests.compare import rows
+from tests.compare import plans_written, rows
 from tests.landed import at, frame
 
 AWKWARD_TEXT = st.text(st.sampled_from(" \t\r\n\"',\\#aé😀\x00﻿"), max_size=6)
@@ -67,11 +67,13 @@ def test_ingest_accounts_for_every_line_and_stores_each_response_once(spark, tmp
     # Made up for the test: a delivery with a repeat, a failure and a line that breaks off.
     (tmp_path / "landing" / pages / "1.json").write_text("\n".join([line(1), line(1), line(2, 500), line(3)[:40]]))
     raw = RawTables(spark, str(tmp_path / "raw"))
-    for _ in range(2):
-        tally = ingest(str(tmp_path / "landing"), raw, tables)
+    for anything_new in (True, False):
+        with plans_written() as plans:
+            tally = ingest(str(tmp_path / "landing"), raw, tables)
+        assert bool(plans) == anything_new
         assert rows(tally) == [(accounts, 0, 0, 0, 0, 0, None), (pages, 4, 1, 1, 1, 1, 2)]
     (tmp_path / "landing" / pages / "2.json").write_text(f"{line(3)}\n{line(1)}\n")
-    ingest(str(tmp_path / "landing"), raw, tables)
+    assert rows(ingest(str(tmp_path / "landing"), raw, [pages])) == [(pages, 6, 1, 2, 1, 2, 4)]
 
     stored = spark.read.parquet(raw.path(pages))
     assert rows(stored, "response_id", "outcome") == [(1, "accepted"), (2, "failed"), (3, "accepted")]
@@ -113,6 +115,39 @@ def test_a_refused_load_changes_nothing_in_the_database(database, days):
     assert rows(database.read(PUBLISHED)) == [("a", 20250101, 1)]
 
 
+def test_a_merge_keeps_ids_and_edits_and_sets_long_text_aside(spark, database):
+    columns = "id bigint, k varchar(2) not null, date_id int not null, note varchar(3), edited bigint"
+    table = Table("demo", "noted", columns, ("k", "date_id"), "date_id", identity="id", insert_only=("edited",))
+
+    def publish(*values: tuple) -> None:
+        notes = [(number, key, 20250101, note, None) for number, (key, note) in enumerate(values, 1)]
+        database.publish(table, frame(spark, "id bigint, k string, date_id int, note string, edited bigint", notes))
+
+    publish(("a", "one"), ("b", "two"))
+    with database.transaction() as statement:
+        statement.execute('UPDATE noted SET "edited" = 7')
+    for _ in range(2):
+        publish(("a ", "😀😀😀"), ("a", None), ("b", "four"), ("abc", ""))
+        stored = rows(database.read(table), "id", "k", "note", "edited")
+        assert stored == [(1, "a", None, 7), (2, "b", "two", 7), (3, "a ", "😀😀😀", None)]
+    assert rows(database.quarantined(table), "k", "reason") == [("abc", "k exceeds 2"), ("b", "note exceeds 3")]
+
+
+def test_tables_are_replaced_or_added_to_together_or_not_at_all(database, days):
+    narrow = replace(PUBLISHED, name="narrow")
+    with database.transaction() as statement:
+        statement.execute('CREATE TABLE narrow ("k" VARCHAR(9), "date_id" INT, "v" DECIMAL(2))')
+    database.publish(PUBLISHED, days(("stale", 20250101, 1)))
+    with pytest.raises(Py4JJavaError):
+        database.publish_together([Load(PUBLISHED, days(), Mode.REPLACE), Load(narrow, days(("a", 20250101, 100)))])
+    assert rows(database.read(PUBLISHED), "k") == [("stale",)]
+    for mode in (Mode.REPLACE, Mode.APPEND):
+        database.publish(PUBLISHED, days(("new", 20250101, 2)), mode)
+    assert rows(database.read(PUBLISHED), "k") == [("new",), ("new",)]
+    database.publish(PUBLISHED, days(), Mode.REPLACE)
+    assert database.count(PUBLISHED.name) == 0
+
+
 def test_a_missing_connection_setting_fails_early(spark):
     with pytest.raises(ValueError, match="spark.reachmart.database.url"):
         Database.from_settings(spark)

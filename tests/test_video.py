@@ -7,10 +7,11 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from reachmart.plans.video import backfill, queries, snapshot
+from reachmart.plans.video import backfill, facts, queries, reports, snapshot
 from reachmart.warehouse.tables import CALENDAR_DIM, CHANNEL_DAILY, CONTENT_LENGTH_DIM, VIDEO_DAILY
-from tests.compare import files_of, rows
+from tests.compare import files_of, plans_written, rows
 from tests.landed import CORE, catalogue, channel, playlist_page, report, response, video
 
 JAN_1, JAN_2 = date(2025, 1, 1), date(2025, 1, 2)
@@ -47,6 +48,22 @@ def test_pages_take_the_headers_of_their_requests_latest_first_page(spark, make_
     assert rows(decoded, "date", "views") == [(JAN_1, None), (JAN_2, 3), (date(2025, 1, 3), 7)]
 
 
+def test_a_repeated_header_takes_the_last_cell_that_a_row_has(spark, make_raw):
+    matrix = [["2025-01-01", "5"], ["2025-01-02", "6", "7"], ["2025-01-03", "8", None], ["2025-01-04"]]
+    decoded = queries.report_rows(spark, make_raw(report_pages=[report(matrix, ["day", "views", "views"])]).folder)
+    assert [views for _, views in rows(decoded, "date", "views")] == [5, 7, None, None]
+
+
+def test_a_request_with_most_of_the_pages_is_spread_over_all_tasks(make_raw, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    pulls = [report([["2025-01-01", "1"]], request_id=-1) for _ in range(4000)]
+    raw = make_raw(report_pages=[*pulls, *pulls[:1] * 1000, report([], ["views"], request_id=-1, pulled="2025-04-02")])
+    pages = reports.with_headers(reports.matrix_pages(raw.read("report_pages")), F.lit(True))
+    tasks = rows(pages.withColumn("task", F.spark_partition_id()).groupBy("task", "headers").count())
+    assert all(headers == ["views"] and size < 1300 for _, headers, size in tasks)
+    assert sum(size for *_, size in tasks) == 5001
+
+
 def test_families_are_stitched_onto_core_days(spark, make_raw):
     pages = [
         report([["2025-01-01", "12.7", "7.5", "0.545", "0.8"]]),
@@ -106,7 +123,7 @@ def test_a_backfill_skips_loaded_months_and_reloads_the_open_one(make_raw, wareh
     raw = make_raw(**tables, report_pages=pages)
     backfill.Backfill(raw, warehouse, date(2025, 2, 10)).run()
     first, files = rows(warehouse.read(VIDEO_DAILY), "date_id", "id"), files_of(warehouse, VIDEO_DAILY)
-    assert rows(warehouse.read(backfill.REJECTED_VIDEO_DAYS), "date_id", "reason") == [(20250209, "overflow")]
+    assert rows(warehouse.read(facts.REJECTED_VIDEO_DAYS), "date_id", "reason") == [(20250209, "overflow")]
     assert rows(warehouse.read(CHANNEL_DAILY), "date_id", "channel_videos_published") == [(20250101, None)]
     backfill.Backfill(raw, warehouse, date(2025, 2, 10)).run()
     assert files_of(warehouse, VIDEO_DAILY) == files
@@ -115,7 +132,7 @@ def test_a_backfill_skips_loaded_months_and_reloads_the_open_one(make_raw, wareh
     backfill.Backfill(make_raw(**tables, report_pages=pages), warehouse, date(2025, 2, 11)).run()
     assert set(first) <= set(rows(warehouse.read(VIDEO_DAILY), "date_id", "id"))
     assert files_of(warehouse, VIDEO_DAILY, 202501) <= files
-    assert warehouse.read(backfill.REJECTED_VIDEO_DAYS).isEmpty()
+    assert warehouse.read(facts.REJECTED_VIDEO_DAYS).isEmpty()
     assert (warehouse.read(CALENDAR_DIM).count(), warehouse.read(CONTENT_LENGTH_DIM).count()) == (54, 3)
     assert rows(backfill.progress(warehouse), "window_end", "loaded_by_run", "video_rows", "views", "channel_rows") == [
         (date(2025, 1, 31), 1, 1, 1, 1),
@@ -123,6 +140,27 @@ def test_a_backfill_skips_loaded_months_and_reloads_the_open_one(make_raw, wareh
     ]
 
 
+def test_a_rerun_decodes_only_new_pages_and_counts_rows_outside_their_request(make_raw, warehouse, configure):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    tables, pages = catalogue(ch=[video("v")]), [report([["2025-01-01", "1"], ["2025-03-05", "2"]])]
+    backfill.Backfill(make_raw(**tables, report_pages=pages), warehouse, date(2025, 2, 1)).run()
+    with plans_written() as plans:
+        backfill.Backfill(make_raw(**tables, report_pages=pages), warehouse, date(2025, 3, 31)).run()
+    assert not any("rows:array" in plan for plan in plans)
+    assert rows(warehouse.read(VIDEO_DAILY), "date_id", "views") == [(20250101, 1), (20250305, 2)]
+
+
+def test_progress_stays_right_when_the_split_or_the_start_changes(make_raw, warehouse):
+    pages = [report([["2025-01-20", "7"]]), report([["2025-02-02", "10"]], **FEBRUARY)]
+    for published, today, by_month in (("2025-01-15", 10, True), ("2025-01-10", 11, False)):
+        raw = make_raw(**catalogue(ch=[video("v", published)]), report_pages=pages)
+        backfill.Backfill(raw, warehouse, date(2025, 2, today), by_month=by_month).run()
+    assert rows(backfill.progress(warehouse), "window_start", "window_end", "video_rows", "views") == [
+        (date(2025, 1, 10), date(2025, 1, 31), 1, 7),
+        (date(2025, 2, 1), date(2025, 2, 11), 1, 10),
+    ]
+
+
 def test_a_report_that_lands_during_a_backfill_is_left_for_the_next(make_raw, warehouse):
     tables = catalogue(ch=[video("v")])
     starting = backfill.Backfill(make_raw(**tables), warehouse, date(2025, 2, 1))
@@ -144,7 +182,7 @@ def test_a_bulk_backfill_keeps_unknown_videos_and_quarantines_contested_ones(mak
     backfill.Backfill(raw, warehouse, date(2025, 3, 1), "bulk", by_month=False).run()
     stored = warehouse.read(VIDEO_DAILY)
     assert rows(stored, "views", "content_length_category", "is_live") == [(1, "medium", False), (2, None, None)]
-    rejected = warehouse.read(backfill.REJECTED_VIDEO_DAYS)
+    rejected = warehouse.read(facts.REJECTED_VIDEO_DAYS)
     assert rows(rejected, "views", "reason") == [(3, "repeated_key"), (4, "repeated_key")]
     with pytest.raises(ValueError, match="mode"):
         backfill.Backfill(raw, warehouse, JAN_1, "weekly")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachmart import scratch
-from reachmart.warehouse.store import Warehouse
+from reachmart.plans.overview.audits import audit_stored, stored_orphans
+from reachmart.warehouse.store import MONTH_BYTES_SETTING, Warehouse
 from reachmart.warehouse.table import BadSourceKeys, Table
-from reachmart.warehouse.tables import STAR_SCHEMA
-from tests.compare import files_of, rows
+from reachmart.warehouse.tables import STAR_SCHEMA, VIDEO_DAILY, VIDEO_DIM
+from tests.compare import files_of, plans_written, rows
 from tests.landed import frame
 
 FACT = Table(
@@ -48,6 +50,44 @@ def test_a_merge_rewrites_only_its_months_and_keeps_ids(warehouse, source):
     assert files_of(warehouse, FACT, 202501) == january != set()
 
 
+def test_a_change_of_one_day_reads_and_rewrites_only_that_day(warehouse, source, as_if_large):
+    warehouse.load(FACT, source(*[(key, 20250101 + day, 0) for key in "abc" for day in range(5)]))
+    before = files_of(warehouse, FACT)
+    with plans_written() as plans:
+        warehouse.load(FACT, source(("a", 20250103, 1), ("d", 20250103, 2)))
+    assert set(re.findall(r"/demo/fact/load=\d+/period_id=(\d+)", "".join(plans))) == {"20250103"}
+    assert {Path(file).parent.name for file in before ^ files_of(warehouse, FACT)} == {"period_id=20250103"}
+    assert "BroadcastHashJoin" in plans[-1] and "FullOuter" not in plans[-1]
+    assert rows(warehouse.read_days(FACT, [20250103]), "k", "v") == [("a", 1), ("b", 0), ("c", 0), ("d", 2)]
+
+
+def test_a_month_is_split_into_days_once_it_outgrows_its_limit(spark, warehouse, source, configure):
+    warehouse.load(FACT, source(("a", 20250101, 1), ("a", 20250102, 2), ("a", 20250201, 3), ("a", 20250202, 4)))
+    configure({MONTH_BYTES_SETTING: "0"})
+    warehouse.load(FACT, source(("a", 20250102, 5)))
+    configure({MONTH_BYTES_SETTING: str(1 << 30)})
+    warehouse.load(FACT, source(("b", 20250101, 6)))
+    stored = rows(spark.table(warehouse.catalog_name(FACT)), "period_id", "v")
+    assert stored == [(20250101, 1), (20250101, 6), (20250102, 5), (20250200, 3), (20250200, 4)]
+
+
+def test_the_audit_finds_one_planted_violation_of_each_rule(spark, warehouse):
+    videos = [("v", "ch", "x" * 11), ("w", None, "en")]
+    warehouse.replace(VIDEO_DIM, frame(spark, "video_id string, channel_id string, language string", videos))
+    days = [("v", None), ("v", 20250101), ("v", 20250101), ("unknown", 20250102)]
+    warehouse.replace(VIDEO_DAILY, frame(spark, "video_id string, date_id int", days))
+    assert rows(audit_stored(warehouse, stored_orphans(warehouse)).where("violations > 0")) == [
+        ("video_daily", "channel_id", "not_null", 4, 4),
+        ("video_daily", "date_id", "foreign_key", 4, 3),
+        ("video_daily", "date_id", "not_null", 4, 1),
+        ("video_daily", "video_id", "foreign_key", 4, 1),
+        ("video_daily", "video_id, date_id", "unique", 4, 2),
+        ("video_dim", "channel_id", "foreign_key", 2, 1),
+        ("video_dim", "channel_id", "not_null", 2, 1),
+        ("video_dim", "language", "length", 2, 1),
+    ]
+
+
 @pytest.mark.parametrize("bad", [[(None, 20250101, 1)], [("a", None, 1)], [("b", 20250101, 1)] * 2])
 def test_null_and_repeated_keys_are_refused(warehouse, source, bad):
     warehouse.load(FACT, source(("a", 20250101, 1)))
@@ -81,7 +121,7 @@ def test_months_that_lose_all_rows_are_emptied(warehouse, source):
 def test_a_load_that_was_never_marked_complete_is_ignored(warehouse, source):
     warehouse.load(FACT, source(("a", 20250101, 1)))
     table = Path(warehouse.location(FACT).removeprefix("file:"))
-    (table / "load=2" / "month_id=202501").mkdir(parents=True)
+    (table / "load=2" / "period_id=20250100").mkdir(parents=True)
     assert rows(warehouse.read(FACT), "v") == [(1,)]
     assert warehouse.superseded() == []
     warehouse.load(FACT, source(("a", 20250201, 2)))
@@ -100,7 +140,7 @@ def test_a_run_removes_only_the_superseded_folders_that_it_wrote(spark, warehous
         assert rows(spark.table(warehouse.catalog_name(FACT)), "v") == [(1,), (value,)]
     assert len(superseded()) == 4
     next_run.remove_own_superseded()
-    assert superseded() == ["/demo/fact/load=1/month_id=202502", "/staging/fact/load=1"]
+    assert superseded() == ["/demo/fact/load=1/period_id=20250200", "/staging/fact/load=1"]
     assert rows(of_the_first_run, "v") == [(1,), (2,)]
     assert rows(next_run.read_named("demo", "fact"), "v") == [(1,), (4,)]
 
