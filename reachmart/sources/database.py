@@ -34,8 +34,6 @@ TRANSIENT_STATES = ("08", "40", "HYT")
 # The most code points of a key column that declares no length.
 KEY_LENGTH = 255
 
-_QUOTED = '"{}"'
-
 
 class Mode(Enum):
     MERGE = "merge"
@@ -101,9 +99,10 @@ class Database:
                     if mode == Mode.REPLACE:
                         statement.execute(f"DELETE FROM {table.name}")
                 for table, rows, mode in staged:
-                    columns = _listed(_QUOTED, rows.columns)
-                    insert = f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM staged_{table.name}"
-                    statement.execute(self._merge_sql(statement, table, rows.columns) if mode == Mode.MERGE else insert)
+                    if mode == Mode.MERGE:
+                        statement.execute(self._merge_sql(statement, table, rows.columns))
+                    else:
+                        statement.execute(_insert_sql(table, rows.columns))
 
         self.retrying(apply)
 
@@ -195,14 +194,14 @@ class Database:
         if not self._exists(table.name):
             self._write(rows.limit(0), table.name, "ignore", text_lengths)
             with self.transaction() as statement:
-                statement.execute(f"CREATE INDEX {table.name}_key ON {table.name} ({_listed(_QUOTED, table.key)})")
+                statement.execute(f"CREATE INDEX {table.name}_key ON {table.name} ({_listed(table.key)})")
 
     def _merge_sql(self, statement: JavaObject, table: Table, columns: Sequence[str]) -> str:
         # SQL ignores trailing spaces when it compares text, unless something follows them.
         texts = [name for name in table.key if name in _text_lengths(table)]
         exact = [f"""{{fn CONCAT(t."{name}", '.')}} = {{fn CONCAT(s."{name}", '.')}}""" for name in texts]
         matches = " AND ".join([*(f't."{name}" = s."{name}"' for name in table.key), *exact])
-        values = {name: f's."{name}"' for name in columns}
+        values = _staged_values(table, columns)
         if table.dated_by and table.identity in columns:
             # Nothing refers to a fact's ids, so new ones that another warehouse has used here can move up.
             unmatched = f"staged_{table.name} s WHERE NOT EXISTS (SELECT 1 FROM {table.name} t WHERE {matches})"
@@ -210,11 +209,11 @@ class Database:
             first_new = _number(statement, f'SELECT MIN(s."{table.identity}") FROM {unmatched}')
             values[table.identity] += f" + {max(last - first_new + 1, 0)}"
         updated = [name for name in columns if name not in (*table.key, table.identity, *table.insert_only)]
-        changes = _listed('"{0}" = s."{0}"', updated)
+        changes = ", ".join(f'"{name}" = {values[name]}' for name in updated)
         return (
             f"MERGE INTO {table.name} t USING staged_{table.name} s ON {matches} "
             + (f"WHEN MATCHED THEN UPDATE SET {changes} " if updated else "")
-            + f"WHEN NOT MATCHED THEN INSERT ({_listed(_QUOTED, columns)}) VALUES ({', '.join(values.values())})"
+            + f"WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({', '.join(values.values())})"
             + (";" if self.url.startswith("jdbc:sqlserver") else "")
         )
 
@@ -245,8 +244,19 @@ class Database:
             connection.close()
 
 
-def _listed(pattern: str, names: Sequence[str]) -> str:
-    return ", ".join(map(pattern.format, names))
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
+
+
+def _staged_values(table: Table, columns: Sequence[str]) -> dict[str, str]:
+    """Each column of the staging table ``s`` in the type of the target."""
+    casts = {name: f'CAST(s."{name}" AS VARCHAR({2 * length}))' for name, length in _text_lengths(table).items()}
+    return {name: casts.get(name, f's."{name}"') for name in columns}
+
+
+def _insert_sql(table: Table, columns: Sequence[str]) -> str:
+    values = ", ".join(_staged_values(table, columns).values())
+    return f"INSERT INTO {table.name} ({_listed(columns)}) SELECT {values} FROM staged_{table.name} s"
 
 
 def _number(statement: JavaObject, query: str) -> int:

@@ -133,6 +133,15 @@ def test_a_merge_keeps_ids_and_edits_and_sets_long_text_aside(spark, database):
     assert rows(database.quarantined(table), "k", "reason") == [("abc", "k exceeds 2"), ("b", "note exceeds 3")]
 
 
+def test_many_rows_with_long_text_are_merged_unchanged(spark, database):
+    table = Table("demo", "described", "k varchar(9) not null, title varchar(9), description string", ("k",))
+    for first in (0, 50):
+        values = [(str(n), f"é😀{first}", f"{first}😀" * n**2 or None) for n in range(first, first + 100)]
+        described = frame(spark, "k string, title string, description string", values)
+        database.publish(table, described)
+    assert rows(database.read(table).where("int(k) >= 50")) == rows(described)
+
+
 def test_tables_are_replaced_or_added_to_together_or_not_at_all(database, days):
     narrow = replace(PUBLISHED, name="narrow")
     with database.transaction() as statement:
