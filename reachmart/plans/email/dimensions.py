@@ -63,8 +63,17 @@ def list_entries(raw: RawTables) -> DataFrame:
 
 
 def audience_dim(raw: RawTables) -> DataFrame:
-    """One row per account and list. Entries are numbered before any is dropped, which leaves gaps."""
-    return last_of_each_id(number_rows(list_entries(raw), ENTRY_ORDER, "audience_id")).select(
+    return as_audiences(numbered_lists(raw))
+
+
+def numbered_lists(raw: RawTables) -> DataFrame:
+    """The ``list_entries``, stored. They get their ``audience_id`` before any is dropped, which leaves gaps."""
+    return number_rows(list_entries(raw), ENTRY_ORDER, "audience_id")
+
+
+def as_audiences(lists: DataFrame) -> DataFrame:
+    """One row per account and list, from ``numbered_lists``."""
+    return last_of_each_id(lists).select(
         "audience_id",
         "user_id",
         F.col("id").alias("mailchimp_list_id"),
@@ -73,9 +82,9 @@ def audience_dim(raw: RawTables) -> DataFrame:
     )
 
 
-def listed_audiences(raw: RawTables) -> DataFrame:
-    """The natural keys of ``audience_dim``, without the cost of numbering them."""
-    return last_of_each_id(list_entries(raw)).select("user_id", F.col("id").alias("mailchimp_list_id"))
+def audience_keys(lists: DataFrame) -> DataFrame:
+    """The natural keys of ``audience_dim`` from ``list_entries``, without the cost of numbering them."""
+    return last_of_each_id(lists).select("user_id", F.col("id").alias("mailchimp_list_id"))
 
 
 def campaign_entries(raw: RawTables, with_text: bool = False) -> DataFrame:
@@ -97,8 +106,12 @@ def sent_since(cutoff: datetime) -> Column:
 
 
 def sent_campaigns(raw: RawTables, cutoff: datetime, numbered: bool = True, with_text: bool = False) -> DataFrame:
+    return as_sent_campaigns(campaign_entries(raw, with_text), cutoff, numbered)
+
+
+def as_sent_campaigns(entries: DataFrame, cutoff: datetime, numbered: bool = True) -> DataFrame:
     """One row per campaign sent since the cut-off, with its month and list, and a ``campaign_id`` if ``numbered``."""
-    entries = campaign_entries(raw, with_text).where(sent_since(cutoff))
+    entries = entries.where(sent_since(cutoff))
     if numbered:
         entries = number_rows(entries, ENTRY_ORDER, "campaign_id")
     return last_of_each_id(entries).withColumnRenamed("id", "mailchimp_campaign_id")

@@ -12,6 +12,7 @@ from reachmart.functions.text import filled
 from reachmart.operators.audits import union_all
 from reachmart.operators.joins import lookup
 from reachmart.plans.email import dimensions, facts
+from reachmart.scratch import materialize
 from reachmart.session import run_together
 from reachmart.sources.raw import RawTables
 
@@ -22,6 +23,13 @@ class Extract(NamedTuple):
     results: DataFrame
 
 
+class Entries(NamedTuple):
+    """All entries on the latest list and campaign pages, usable or not."""
+
+    lists: DataFrame
+    campaigns: DataFrame
+
+
 def extract(raw: RawTables, cutoff: datetime, numbered: bool = True, with_text: bool = False) -> Extract:
     """Number audiences and campaigns, and match the campaigns to their reports and audiences.
 
@@ -33,6 +41,23 @@ def extract(raw: RawTables, cutoff: datetime, numbered: bool = True, with_text:
         lambda: dimensions.sent_campaigns(raw, cutoff, numbered, with_text),
         lambda: facts.landed_reports(raw),
     )
+    return _matched(audiences, campaigns, reports)
+
+
+def extract_with_entries(raw: RawTables, cutoff: datetime) -> tuple[Extract, Entries]:
+    """A numbered extract with text, and the entries that it was made from, each derived from the pages only once."""
+
+    def campaign_side() -> tuple[DataFrame, DataFrame]:
+        entries = materialize(dimensions.campaign_entries(raw, with_text=True), "campaign-entries")
+        return entries, dimensions.as_sent_campaigns(entries, cutoff)
+
+    lists, (entries, campaigns), reports = run_together(
+        raw.spark, lambda: dimensions.numbered_lists(raw), campaign_side, lambda: facts.landed_reports(raw)
+    )
+    return _matched(dimensions.as_audiences(lists), campaigns, reports), Entries(lists, entries)
+
+
+def _matched(audiences: DataFrame, campaigns: DataFrame, reports: DataFrame) -> Extract:
     return Extract(audiences, campaigns, facts.with_audience_id(facts.with_results(campaigns, reports), audiences))
 
 
@@ -42,7 +67,7 @@ def bare_results(raw: RawTables, cutoff: datetime) -> DataFrame:
     return facts.with_results(campaigns, facts.landed_reports(raw))
 
 
-def rejects(raw: RawTables, cutoff: datetime, reported: DataFrame) -> DataFrame:
+def rejects(raw: RawTables, given: Entries, cutoff: datetime, reported: DataFrame) -> DataFrame:
     """Every entry that an extract sets aside, with the first reason that applies.
 
     ``reported`` holds the keys of the campaigns that have a usable report. Unsent campaigns and those
@@ -60,14 +85,14 @@ def rejects(raw: RawTables, cutoff: datetime, reported: DataFrame) -> DataFrame:
     def with_last(entries: DataFrame) -> DataFrame:
         return lookup(entries, entries.groupBy("id", "user_id").agg(F.max(here).alias("last")), ["id", "user_id"])
 
-    campaigns = dimensions.campaign_entries(raw)
+    lists, campaigns = given
     reported = reported.select(F.col("mailchimp_campaign_id").alias("id"), "user_id", F.lit(True).alias("reported"))
     in_scope = with_last(campaigns.where(dimensions.sent_since(cutoff)))
     in_scope = lookup(in_scope, reported.distinct(), ["id", "user_id"], "left")
-    history = facts.history_entries(raw, dimensions.listed_audiences(raw))
+    history = facts.history_entries(raw, dimensions.audience_keys(lists))
     return union_all(
         [
-            listed("lists", with_last(dimensions.list_entries(raw)), bad_id),
+            listed("lists", with_last(lists), bad_id),
             listed("campaigns", campaigns, F.when(dimensions.was_sent() & F.isnull("send_time"), "bad_send_time")),
             listed("campaigns", in_scope, bad_id.when(F.isnull("reported"), "no_report")),
             listed("history", history, F.when(F.isnull("month_start_date"), "bad_month")),

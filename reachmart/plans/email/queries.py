@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reachmart.defaults import CLOCK, EMAIL_CUTOFF
 from reachmart.operators.picking import first_n
 from reachmart.plans.email import dimensions, export, facts, insights
-from reachmart.plans.email.extract import bare_results, extract, rejects
+from reachmart.plans.email.extract import Entries, bare_results, extract, rejects
 from reachmart.scratch import materialize, new_folder
 from reachmart.sources.raw import RawTables
 from reachmart.warehouse.store import QUARANTINE, Warehouse
@@ -81,7 +81,8 @@ def latest_campaigns(
 def email_rejects(spark: SparkSession, folder: str, cutoff: datetime = EMAIL_CUTOFF) -> DataFrame:
     """Quarantine the list, campaign and history entries that can't be used, and return them with the reason."""
     raw = RawTables(spark, folder)
-    rejected = rejects(raw, cutoff, facts.landed_reports(raw))
+    entries = Entries(dimensions.list_entries(raw), dimensions.campaign_entries(raw))
+    rejected = rejects(raw, entries, cutoff, facts.landed_reports(raw))
     return Warehouse.scratch(spark).stage("rejected_email_entries", rejected, QUARANTINE)
 
 

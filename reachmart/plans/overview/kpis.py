@@ -51,7 +51,7 @@ ACCOUNT_MONTH = ("user_id", "month_start_date")
 
 def unstored_facts(raw: RawTables, video_days: DataFrame, email_cutoff: datetime) -> dict[str, DataFrame]:
     """The inputs of ``monthly_totals`` straight from the raw tables, without surrogate ids."""
-    growth = email_facts.audience_growth(raw, email_dimensions.listed_audiences(raw))
+    growth = email_facts.audience_growth(raw, email_dimensions.audience_keys(email_dimensions.list_entries(raw)))
     return {
         "channel_dim": catalogue.channel_dim(raw),
         "video_daily": video_days,
