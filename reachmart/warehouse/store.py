@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 import time
 import uuid
 from collections.abc import Callable, Collection
@@ -257,7 +258,7 @@ def _quoted(text: str) -> str:
 
 
 def _scanned_bytes(rows: DataFrame) -> int:
-    """The size of the largest set of files that the rows are computed from."""
+    """The size of the largest input that the rows are computed from, among those whose size Spark knows."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
-    return max((scan.relation().sizeInBytes() for scan in scans), default=0)
+    sizes = [int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size())]
+    return max((size for size in sizes if size < sys.maxsize), default=0)
