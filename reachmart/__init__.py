@@ -1,3 +1,3 @@
 """A marketing warehouse on Spark, for video, email, social and outreach data of many accounts."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

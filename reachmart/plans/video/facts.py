@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmart.functions.dates import date_key, day_keys, month_key
+from reachmart.functions.dates import date_key, month_key
 from reachmart.operators.joins import lookup
 from reachmart.plans.video import catalogue, daily, reports, windows
 from reachmart.plans.video.pulls import ReportPulls
@@ -35,17 +35,19 @@ REJECTED_VIDEO_DAYS = Table(
 # The attributes of a video that its fact rows depend on.
 FACT_ATTRIBUTES = ("publish_date", "duration_seconds", "is_live")
 
-# The videos and windows that the stored facts were derived with, and the days that are known to lag behind.
-_APPLIED_VIDEOS = Table(
-    STATE,
-    "applied_videos",
-    "video_id string, channel_id string, publish_date date, duration_seconds bigint, is_live boolean",
-    key=("video_id",),
-)
-_APPLIED_WINDOWS = Table(
-    STATE, "applied_windows", "channel_id string, window_start date, window_end date", key=windows.WINDOW
-)
-_LAGGING_DAYS = Table(STATE, "lagging_days", "date_id int", key=("date_id",))
+
+class Basis:
+    """The videos, windows and version of the pulls with which one kind of job last brought its tables up to date."""
+
+    def __init__(self, job: str):
+        attributes = "publish_date date, duration_seconds bigint, is_live boolean"
+        self.videos = Table(STATE, f"{job}_videos", f"video_id string, channel_id string, {attributes}", key=())
+        self.windows = Table(STATE, f"{job}_windows", "channel_id string, window_start date, window_end date", key=())
+        self.pulls = Table(STATE, f"{job}_pulls_version", "version bigint", key=())
+
+
+# A build also keeps ranks and publish counts, so what the refresh has dealt with is still news to it.
+REFRESH_BASIS, BUILD_BASIS = Basis("refreshed"), Basis("built")
 
 
 def fact_candidates(
@@ -156,40 +158,39 @@ class DailyFacts:
         months = some_windows.agg(F.collect_set(month_key("window_start"))).first()[0]
         return table.days_of(windows.in_windows(self.warehouse.read(table, months), some_windows)) if months else set()
 
-    def stale_days(self) -> set[int]:
-        """The days whose facts may be out of date since ``settle``, through a change of videos or windows."""
-        warehouse, table = self.warehouse, self.pulls.memory.table
-        if self.pulls.memory.is_empty():
-            return set()
+    def stale_days(self, basis: Basis) -> set[int]:
+        """The days that may be out of date since ``settle``, through new pulls or a change of videos or windows."""
+        warehouse, memory = self.warehouse, self.pulls.memory
+        if not warehouse.periods(basis.pulls):
+            return memory.days_changed_since(0)
 
         def of_changed_videos() -> set[int]:
-            both = _APPLIED_VIDEOS.conform(self.videos).unionByName(warehouse.read(_APPLIED_VIDEOS))
+            both = basis.videos.conform(self.videos).unionByName(warehouse.read(basis.videos))
             changed = materialize(both.groupBy(*both.columns).count().where("count = 1"), "changed-videos")
             count, published = changed.agg(F.count("*"), F.collect_set(date_key("publish_date"))).first()
-            months = {period // 100 for period in warehouse.periods(table)} if count else set()
+            months = {period // 100 for period in warehouse.periods(memory.table)} if count else set()
             if self.mode == reports.PER_VIDEO and self.by_month:
                 months = {month for month in months if published and month >= min(published) // 100}
-            pulls = lookup(warehouse.read(table, months), changed.select("video_id"), ["video_id"], "left_semi")
-            return table.days_of(pulls) | set(published) if months else set()
+            pulls = lookup(warehouse.read(memory.table, months), changed.select("video_id"), ["video_id"], "left_semi")
+            return memory.table.days_of(pulls) | set(published) if months else set()
 
-        grown = self.planned.join(warehouse.read(_APPLIED_WINDOWS), list(windows.WINDOW), "left_anti")
+        grown = self.planned.join(warehouse.read(basis.windows), list(windows.WINDOW), "left_anti")
         found = run_together(
             warehouse.spark,
             of_changed_videos,
             lambda: self.days_in(grown),
-            lambda: {day for (day,) in warehouse.read(_LAGGING_DAYS).collect()},
+            lambda: memory.days_changed_since(warehouse.read(basis.pulls).first().version),
         )
         return set().union(*found)
 
-    def settle(self, lagging: Collection[int] = ()) -> None:
-        """Record that the facts agree with the pulls, videos and windows on all days but the ``lagging`` ones."""
-        warehouse = self.warehouse
-        if lagging or warehouse.periods(_LAGGING_DAYS):
-            warehouse.replace(_LAGGING_DAYS, day_keys(warehouse.spark, lagging))
+    def settle(self, basis: Basis) -> None:
+        """Record that the tables agree with the pulls, videos and windows as they are now."""
+        warehouse, version = self.warehouse, self.pulls.memory.version()
         run_together(
             warehouse.spark,
-            lambda: warehouse.replace(_APPLIED_VIDEOS, self.videos),
-            lambda: warehouse.replace(_APPLIED_WINDOWS, self.planned),
+            lambda: warehouse.replace(basis.videos, self.videos),
+            lambda: warehouse.replace(basis.windows, self.planned),
+            lambda: warehouse.replace(basis.pulls, warehouse.spark.sql(f"SELECT {version} AS version")),
         )
 
 

@@ -10,7 +10,7 @@ A period is a day, or with day 00 a whole month. Period 0 holds the rows without
 from __future__ import annotations
 
 from collections.abc import Collection
-from posixpath import dirname
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,10 @@ def _number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
+def load_number(period_folder: str) -> int:
+    return _number(dirname(period_folder))
+
+
 def whole_month(day: int) -> int:
     return day - day % 100
 
@@ -30,9 +34,11 @@ def whole_month(day: int) -> int:
 def current_folders(spark: SparkSession, location: str) -> dict[int, str]:
     """The folder that holds each period of the table at ``location``."""
     entries = folders.matching(spark, location, "load=*/*")
+    if any(basename(path).startswith("month_id=") for path in entries):
+        raise ValueError(f"{location} has the layout of version 0.1; build the warehouse anew in another folder")
     complete = {dirname(path) for path in entries if path.endswith("/_SUCCESS")}
-    periods = [path for path in entries if dirname(path) in complete and path.startswith(f"{dirname(path)}/{PERIOD}=")]
-    return {_number(path): path for path in sorted(periods, key=lambda path: _number(dirname(path)))}
+    periods = [path for path in entries if dirname(path) in complete and basename(path).startswith(f"{PERIOD}=")]
+    return {_number(path): path for path in sorted(periods, key=load_number)}
 
 
 def _next_load(spark: SparkSession, location: str) -> str:

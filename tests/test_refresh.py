@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from reachmart.defaults import AS_OF, CLOCK, EMAIL_CUTOFF
 from reachmart.plans.email.export import export_email
 from reachmart.plans.overview.build import Build
 from reachmart.plans.overview.publishing import reload_exports
+from reachmart.plans.video.backfill import Backfill
 from reachmart.plans.video.facts import REJECTED_VIDEO_DAYS, DailyFacts
 from reachmart.plans.video.snapshot import export_snapshot
 from reachmart.sources.database import Database
+from reachmart.streaming.job import Inbox
+from reachmart.streaming.video import DailyRefresh
 from reachmart.warehouse import tables
 from reachmart.warehouse.store import DASHBOARD, Warehouse
 from tests.compare import files_of, rows
-from tests.landed import catalogue, record, report, response, video
+from tests.landed import catalogue, record, report, response, video, write_rows
 
 
 @pytest.fixture
@@ -47,6 +52,17 @@ def test_a_stopped_video_refresh_is_finished_by_the_next_and_spares_other_months
     assert rows(ranks, "rank_desc", "video_id", "metric_value") == [(1, "v", 32), (2, "late", 5)]
 
 
+def test_a_build_ranks_the_days_that_other_jobs_have_stored(build, make_raw, warehouse, tmp_path):
+    raw = make_raw(**catalogue(ch=[video("v")]), report_pages=[report([["2025-01-15", "1"]])])
+    write_rows(tmp_path / "new.parquet", "report_pages", [report([["2025-01-16", "2"]])])
+    refresh = partial(DailyRefresh(raw, warehouse, AS_OF).run, Inbox(str(tmp_path)))
+    for job, views in ((Backfill(raw, warehouse, AS_OF).run, 1), (refresh, 3)):
+        job()
+        build("video", **catalogue(ch=[video("v")]))
+        ranks = warehouse.read(tables.VIDEO_RANK_WEEKLY).where("metric_name = 'views'")
+        assert rows(ranks, "metric_value") == [(views,)]
+
+
 def test_a_post_that_moves_to_another_page_leaves_no_rank_behind(build, warehouse):
     def pull(page: str, pulled: str) -> list[dict]:
         return [record("2025-01-15", pulled, platform="facebook", profile_id=page, post_id="p", impressions=1)]
