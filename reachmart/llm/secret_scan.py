@@ -54,7 +54,7 @@ ENCODINGS = {
 
 # The least token length of each band, with the least p-value that is ever accepted in it.
 LENGTH_BANDS = {20: 0.005, 28: 0.002, 40: 0.001, 64: 0.0005, 128: 0.0001}
-CUTS = (0.0001, 0.0002, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2)
+CUTS = (0.0001, 0.0002, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
 
 _TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{min(LENGTH_BANDS)},}})={{0,2}}")
 _MIXES_CLASSES = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]{2}")
@@ -116,9 +116,13 @@ def serial_correlation(token: str, alphabet: str) -> float:
 
 
 def randomness(token: str, alphabet: str) -> float:
-    """The three p-values combined by Fisher's method."""
+    """The three p-values combined by Fisher's method, with Brown's correction.
+
+    Runs and serial correlation tend to agree, so the sum is distributed about as 1.5 times chi-squared with four
+    degrees of freedom, instead of six.
+    """
     values = [max(test(token, alphabet), 1e-300) for test in (uniformity, runs, serial_correlation)]
-    return _chi_squared_tail(-2 * sum(map(math.log, values)), 2 * len(values))
+    return _chi_squared_tail(-2 * sum(map(math.log, values)) / 1.5, 4)
 
 
 def candidates(text: str) -> Iterator[tuple[Span, Stratum, float]]:
@@ -133,20 +137,21 @@ def candidates(text: str) -> Iterator[tuple[Span, Stratum, float]]:
 def lowest_cut(counts: Mapping[float, int], floor: float, false_discovery_rate: float) -> float:
     """The least cut from ``floor`` up that keeps to the rate; ``counts`` has candidates by the last cut they pass.
 
-    Random tokens are counted with one standard error to spare, so that chance alone rarely raises the cut.
+    Random tokens are counted with two standard errors to spare, since a missed key costs more than a false alarm.
+    A stratum with n of them may therefore exceed the rate by about 2 / √n.
     """
 
     def passing(cut: float) -> int:
         return sum(count for passed, count in counts.items() if passed >= cut)
 
     sure = passing(CUTS[-1])
-    random_tokens = (sure + math.sqrt(sure * CUTS[-1]) + 1) / (1 - CUTS[-1])
+    random_tokens = (sure + 2 * math.sqrt((sure + 1) * CUTS[-1]) + 1) / (1 - CUTS[-1])
     allowed = (cut for cut in CUTS if random_tokens * (1 - cut) >= (1 - false_discovery_rate) * passing(cut))
     return next(cut for cut in allowed if cut >= floor)
 
 
 def fit_cuts(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[Stratum, float]:
-    """The p-value cut of each stratum. Only a histogram of at most 440 cells leaves the executors."""
+    """The p-value cut of each stratum. Only a histogram of at most 520 cells leaves the executors."""
     if not 0 <= false_discovery_rate < 1:
         raise ValueError("false_discovery_rate must lie in [0, 1)")
 

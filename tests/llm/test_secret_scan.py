@@ -72,18 +72,18 @@ def test_random_tokens_have_about_uniform_p_values(encoding, length):
 
 
 def test_look_alikes_raise_the_cut_of_their_own_length_only(spark):
-    dice = random.Random(3)
-    keys = ["".join(dice.choices(BASE62, k=length)) for length in (24, 48) for _ in range(300)]
+    dice, size = random.Random(3), 5000
+    keys = ["".join(dice.choices(BASE62, k=length)) for length in (24, 48) for _ in range(size)]
     weights = [8 if character in "etaoinshr" else 1 for character in BASE62]
-    names = ["".join(dice.choices(BASE62, weights, k=24)) for _ in range(1500)]
+    names = ["".join(dice.choices(BASE62, weights, k=24)) for _ in range(5 * size)]
     docs = documents(spark, list(enumerate(keys + names)))
     cuts = secret_scan.fit_cuts(docs)
     assert cuts["base62", 20] > secret_scan.LENGTH_BANDS[20]
     assert cuts["base62", 40] == secret_scan.LENGTH_BANDS[40]
     flagged = [doc_id for doc_id, spans in rows(secret_scan.scan_secrets(docs), "doc_id", "secrets") if spans]
-    short, long = (sum(doc_id // 300 == part for doc_id in flagged) for part in (0, 1))
-    assert short / 300 == pytest.approx(1 - cuts["base62", 20], abs=0.05) and long >= 297
-    assert short >= 0.95 * (len(flagged) - long)
+    short, long, false = (sum(min(doc_id // size, 2) == part for doc_id in flagged) for part in range(3))
+    assert short / size == pytest.approx(1 - cuts["base62", 20], abs=0.05) and long >= 0.99 * size
+    assert false / (false + short) <= 0.05 + 2 / size**0.5
 
 
 def test_redaction_removes_every_secret_and_leaves_odd_rows_alone(spark):
