@@ -58,30 +58,30 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     A null text is empty. Repeated rows repeat each other, and ids may be null or shared. Texts of any length are
     searched whole. Other columns stay unless named like the new ones; no rows give no rows.
     """
-    key, found = frames.unused_name(docs, "_key"), frames.unused_name(docs, "_found")
-    keyed = docs.withColumn(key, frames.row_key("doc_id", "text"))
+    key = frames.unused_name(docs, "_key")
+    keyed = docs.drop("removed_spans").withColumn(key, frames.row_key("doc_id", "text"))
     strings = keyed.select(F.col(key).alias("key"), frames.utf8("text").alias("data"), F.lit(1).alias("copies"))
-    spans = _repeated_spans(strings, search, stride=max(1, (search.min_bytes - _WORD + 2) // 2))
-    per_text = spans.groupBy(F.col("key").alias(key)).agg(F.collect_set(F.array("start", "end")).alias(found))
-    cut = F.struct(frames.utf8("text").alias("data"), F.col(found).alias("spans"))
-    schema = "removed_spans array<struct<start: long, end: long>>, kept binary"
-    joined = keyed.join(per_text, key, "left")
-    return frames.annotate(joined, cut, lambda texts: [_without(**text) for text in texts], schema).drop(key, found)
+    found = _repeated_spans(strings, search, stride=max(1, (search.min_bytes - _WORD + 2) // 2))
+    joined = keyed.join(found.toDF(key, "removed_spans"), key, "left").drop(key)
+    joined = joined.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+    cut = F.struct(frames.utf8("text").alias("data"), "removed_spans.start", "removed_spans.end")
+    return frames.annotate(joined, cut, lambda texts: [(_without(*text.values()),) for text in texts], "kept binary")
 
 
-def _without(data: bytes, spans: list[list[int]] | None) -> tuple[list[tuple[int, int]], bytes]:
-    merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans or ()):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    edges = [0, *chain.from_iterable(merged), len(data)]
-    return merged, b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+def _without(data: bytes, starts: list[int], ends: list[int]) -> bytes:
+    return b"".join(data[after:until] for after, until in zip([0, *ends], [*starts, len(data)], strict=True))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Per ``key``, its ``spans`` joined where they touch. They cover distinct windows, so none lies within another."""
+    listed = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    opening = F.expr("filter(spans, (span, at) -> at = 0 OR span.start > spans[at - 1].end).start")
+    closing = F.expr("filter(spans, (span, at) -> at = size(spans) - 1 OR spans[at + 1].start > span.end).end")
+    return listed.select("key", F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"))
 
 
 def _repeated_spans(strings: DataFrame, search: RepeatSearch, stride: int) -> DataFrame:
-    """(``key``, ``start``, ``end``) covering the repeated windows of (``key``, ``data``, ``copies``)."""
+    """Per ``key``, the maximal ``spans`` that the repeated windows of (``key``, ``data``, ``copies``) cover."""
     cuts = stored(_cut_passages(strings, _routed_runs(strings, search, stride), search.min_bytes), "passages")
 
     def distinct(passages: DataFrame) -> DataFrame:
@@ -93,10 +93,10 @@ def _repeated_spans(strings: DataFrame, search: RepeatSearch, stride: int) -> Da
     else:
         variants = stored(distinct(cuts.where("crowded")).drop("route"), "variants")
         found = _search_shards(distinct(cuts.where("NOT crowded")), search)
-        found = found.unionByName(_repeated_spans(variants, search, stride=1))
+        found = found.unionByName(_repeated_spans(variants, search, stride=1).select("key", F.inline("spans")))
     placed = lookup(cuts.select("key", "offset", "passage"), found.withColumnRenamed("key", "passage"), ["passage"])
     shifted = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    return stored(placed.select("key", *shifted), "repeats")
+    return stored(_merged(placed.select("key", *shifted)), "repeats")
 
 
 def _routed_runs(strings: DataFrame, search: RepeatSearch, stride: int) -> DataFrame:
