@@ -60,6 +60,11 @@ _TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{min(LENGTH_BANDS)}
 _MIXES_CLASSES = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]{2}")
 _LEAST_EXPECTED = 2.0
 
+# Every assignment starts with one of these names, and every other secret lies in a long run of token characters.
+_ASSIGNED_NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key")
+_IS_TOKEN_BYTE = bytes(chr(byte) in ascii_letters + digits + "+/_-" for byte in range(256))
+_LONG_RUN = b"\1" * min(LENGTH_BANDS)
+
 
 class Span(NamedTuple):
     kind: str
@@ -67,6 +72,16 @@ class Span(NamedTuple):
     end: int
 
 
+def _has_long_token(data: bytes) -> bool:
+    return _LONG_RUN in data.translate(_IS_TOKEN_BYTE)
+
+
+def may_hold_secret(data: bytes) -> bool:
+    """False only if ``find_spans`` would find nothing. Substring searches tell that much sooner than the patterns."""
+    lowered = data.lower() if b":" in data or b"=" in data else b""
+    return any(name in lowered for name in _ASSIGNED_NAMES) or _has_long_token(data)
+
+
 def infer_encoding(token: str) -> str | None:
     used = set(token)
     return next((name for name, alphabet in ENCODINGS.items() if used.issubset(alphabet)), None)
@@ -156,7 +171,8 @@ def fit_cuts(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[Stratu
         raise ValueError("false_discovery_rate must lie in [0, 1)")
 
     def tally(rows: Iterator[tuple]) -> Iterable[tuple]:
-        found = (candidate for (text,) in rows for candidate in candidates(text.decode(errors="replace")))
+        texts = (data.decode(errors="replace") for (data,) in rows if _has_long_token(data))
+        found = (candidate for text in texts for candidate in candidates(text))
         cells = Counter((*stratum, CUTS[bisect_right(CUTS, p) - 1]) for _, stratum, p in found if p >= CUTS[0])
         return [(*cell, count) for cell, count in cells.items()]
 
@@ -184,6 +200,10 @@ def find_spans(text: str, cuts: Mapping[Stratum, float]) -> list[Span]:
     return kept
 
 
+def _spans_of(data: bytes, cuts: Mapping[Stratum, float]) -> list[Span]:
+    return find_spans(data.decode(errors="replace"), cuts) if may_hold_secret(data) else []
+
+
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
     """Add ``secrets``: every (kind, start, end) in the whole ``text``, in code points with exclusive ends.
 
@@ -194,7 +214,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     cuts = fit_cuts(docs, false_discovery_rate)
 
     def compute(texts: list[bytes]) -> list[tuple]:
-        return [(list(map(tuple, find_spans(text.decode(errors="replace"), cuts))),) for text in texts]
+        return [(list(map(tuple, _spans_of(data, cuts))),) for data in texts]
 
     return annotate(docs, utf8("text"), compute, "secrets array<struct<kind: string, start: long, end: long>>")
 
@@ -218,8 +238,8 @@ def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]", false_disco
 
     def compute(texts: list[bytes]) -> Iterator[tuple]:
         for data in texts:
-            spans = find_spans(text := data.decode(errors="replace"), cuts)
-            yield (redact(text, spans, placeholder) if spans else None,)
+            spans = _spans_of(data, cuts)
+            yield (redact(data.decode(errors="replace"), spans, placeholder) if spans else None,)
 
     scanned = annotate(docs, utf8("text"), compute, f"{redacted} string")
     return scanned.withColumn("text", F.coalesce(redacted, "text")).drop(redacted)
