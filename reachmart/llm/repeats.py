@@ -5,8 +5,11 @@ A suffix array finds repeats only within its shard, so shards are formed by cont
 An anchor that occurs once proves its windows unique. Hashes only route: bytes decide what is a repeat.
 
 An anchor goes to the shard of one of the places that hold it, so a copied passage travels in one piece. Windows of
-a crowded anchor are first reduced to their distinct variants and then anchored anew on all their bytes, which
-leaves nothing crowded but identical copies.
+a crowded anchor are reduced to their distinct variants and anchored anew on a longer part, at last on all their
+bytes, which leaves nothing crowded but identical copies.
+
+Texts and anchors stream past hash tables instead of being sorted. Each table has one row per join key, so no hot
+key can make one partition's table larger than the others.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ _POSITION_BITS = np.uint64((1 << 24) - 1)
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BYTES = 4096
 _PERIODIC_RUN = 1024
+_STRIDE_DIVISOR = 8
 
 
 @dataclass(frozen=True)
@@ -62,10 +66,12 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     keyed = docs.drop("removed_spans").withColumn(key, frames.row_key("doc_id", "text"))
     strings = keyed.select(F.col(key).alias("key"), frames.utf8("text").alias("data"), F.lit(1).alias("copies"))
     found = _repeated_spans(strings, search, stride=max(1, (search.min_bytes - _WORD + 2) // 2))
-    joined = keyed.join(found.toDF(key, "removed_spans"), key, "left").drop(key)
+    joined = keyed.join(found.toDF(key, "removed_spans").hint("shuffle_hash"), key, "left").drop(key)
     joined = joined.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    cut = F.struct(frames.utf8("text").alias("data"), "removed_spans.start", "removed_spans.end")
-    return frames.annotate(joined, cut, lambda texts: [(_without(*text.values()),) for text in texts], "kept binary")
+    whole, untouched = frames.utf8("text"), F.size("removed_spans") == 0
+    cut = F.struct(F.when(untouched, b"").otherwise(whole).alias("data"), "removed_spans.start", "removed_spans.end")
+    rest = frames.annotate(joined, cut, lambda texts: [(_without(*text.values()),) for text in texts], "kept binary")
+    return rest.withColumn("kept", F.when(untouched, whole).otherwise(F.col("kept")))
 
 
 def _without(data: bytes, starts: list[int], ends: list[int]) -> bytes:
@@ -92,8 +98,9 @@ def _repeated_spans(strings: DataFrame, search: RepeatSearch, stride: int) -> Da
         found = _search_shards(distinct(cuts), search)
     else:
         variants = stored(distinct(cuts.where("crowded")).drop("route"), "variants")
+        in_variants = _repeated_spans(variants, search, stride=max(1, stride // _STRIDE_DIVISOR))
         found = _search_shards(distinct(cuts.where("NOT crowded")), search)
-        found = found.unionByName(_repeated_spans(variants, search, stride=1).select("key", F.inline("spans")))
+        found = found.unionByName(in_variants.select("key", F.inline("spans")))
     placed = lookup(cuts.select("key", "offset", "passage"), found.withColumnRenamed("key", "passage"), ["passage"])
     shifted = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
     return stored(_merged(placed.select("key", *shifted)), "repeats")
@@ -120,7 +127,8 @@ def _routed_runs(strings: DataFrame, search: RepeatSearch, stride: int) -> DataF
     route = F.when(crowded, F.col("anchor")).otherwise(F.col("place"))
     routes = stored(shared.select("anchor", route.alias("route"), crowded.alias("crowded")), "routes")
     listed = F.sort_array(F.collect_set(F.struct("first", "last", "route", "crowded")))
-    return stored(lookup(runs, routes, ["anchor"]).groupBy("key").agg(listed.alias("runs")), "runs")
+    routed = lookup(runs, routes.hint("shuffle_hash"), ["anchor"])
+    return stored(routed.groupBy("key").agg(listed.alias("runs")), "runs")
 
 
 @cache
@@ -192,7 +200,7 @@ def _cut_passages(strings: DataFrame, routed: DataFrame, window: int) -> DataFra
                 yield key, first, copies, route, crowded, data[first : last + window]
 
     runs = ("runs.first", "runs.last", "runs.route", "runs.crowded")
-    joined = strings.join(routed, "key").select("key", "data", "copies", *runs)
+    joined = strings.join(routed.hint("shuffle_hash"), "key").select("key", "data", "copies", *runs)
     schema = "key binary, offset int, copies int, route long, crowded boolean, data binary"
     return frames.map_records(joined, cut, schema).withColumn("passage", frames.row_key("route", "data"))
 
