@@ -294,12 +294,12 @@ def video_kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def content_length_performance(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """How short, medium and long videos, live or not, do for each channel and month."""
-    return summaries.length_performance(backfill.fact_rows(RawTables(spark, folder), as_of, ["core", "engagement"]))
+    return summaries.length_performance(facts.fact_rows(RawTables(spark, folder), as_of, ["core", "engagement"]))
 
 
 def approx_view_percentiles(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """What a typical, a good and an outstanding day looks like for each content length and month."""
-    return summaries.view_percentiles(backfill.fact_rows(RawTables(spark, folder), as_of, ["core"]))
+    return summaries.view_percentiles(facts.fact_rows(RawTables(spark, folder), as_of, ["core"]))
 
 
 def approx_active_videos(spark: SparkSession, folder: str) -> DataFrame:
