@@ -45,7 +45,7 @@ def test_pages_take_the_headers_of_their_requests_latest_first_page(spark, make_
         report([["2025-01-05", "9"]], request_id=2, status=500),
     ]
     decoded = queries.report_rows(spark, make_raw(report_pages=pages).folder)
-    assert rows(decoded, "date", "views") == [(JAN_1, None), (JAN_2, 3), (date(2025, 1, 3), 7)]
+    assert rows(decoded, "date", "views") == [(JAN_1, 1), (JAN_2, 3), (date(2025, 1, 3), 7)]
 
 
 def test_a_repeated_header_takes_the_last_cell_that_a_row_has(spark, make_raw):
