@@ -5,8 +5,8 @@ it could be uniform random text in that alphabet: chi-squared uniformity, runs a
 serial correlation. Their combined p-value is about uniform for keys and close to zero for names and paths.
 
 Short tokens give the tests little to go on, so the cut between the two is set for each encoding and band of lengths
-from all candidates of the corpus. The upper p-values tell how many are truly random (Storey, 2002), and the cut is
-the lowest at which the estimated share of other tokens among the discoveries stays within the allowed rate.
+from the distinct candidates of the corpus. The upper p-values tell how many are truly random (Storey, 2002), and the
+cut is the lowest at which the estimated share of other tokens among the discoveries stays within the allowed rate.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from hashlib import blake2b
 from itertools import pairwise
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -166,19 +167,23 @@ def lowest_cut(counts: Mapping[float, int], floor: float, false_discovery_rate:
 
 
 def fit_cuts(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[Stratum, float]:
-    """The p-value cut of each stratum. Only a histogram of at most 520 cells leaves the executors."""
+    """The p-value cut of each stratum. Only a histogram of at most 520 cells leaves the executors.
+
+    Each token counts once: its copies share one p-value, and would look like a heap of false discoveries there.
+    """
     if not 0 <= false_discovery_rate < 1:
         raise ValueError("false_discovery_rate must lie in [0, 1)")
 
-    def tally(rows: Iterator[tuple]) -> Iterable[tuple]:
-        texts = (data.decode(errors="replace") for (data,) in rows if _has_long_token(data))
-        found = (candidate for text in texts for candidate in candidates(text))
-        cells = Counter((*stratum, CUTS[bisect_right(CUTS, p) - 1]) for _, stratum, p in found if p >= CUTS[0])
-        return [(*cell, count) for cell, count in cells.items()]
+    def tally(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for text in (data.decode(errors="replace") for (data,) in rows if _has_long_token(data)):
+            for span, stratum, p in candidates(text):
+                if p >= CUTS[0]:
+                    token = text[span.start : span.end].rstrip("=")
+                    yield *stratum, blake2b(token.encode(), digest_size=16).digest(), CUTS[bisect_right(CUTS, p) - 1]
 
-    cells = map_records(docs.select(utf8("text")), tally, "encoding string, band int, passed double, tokens long")
+    tokens = map_records(docs.select(utf8("text")), tally, "encoding string, band int, digest binary, passed double")
     strata: dict[Stratum, dict[float, int]] = defaultdict(dict)
-    for encoding, band, passed, count in cells.groupBy("encoding", "band", "passed").sum("tokens").collect():
+    for encoding, band, passed, count in tokens.distinct().groupBy("encoding", "band", "passed").count().collect():
         strata[encoding, band][passed] = count
     return {key: lowest_cut(counts, LENGTH_BANDS[key[1]], false_discovery_rate) for key, counts in strata.items()}
 
@@ -208,8 +213,8 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     """Add ``secrets``: every (kind, start, end) in the whole ``text``, in code points with exclusive ends.
 
     The span of an assignment is its value. Kinds may overlap. A null text is empty and has no spans. Repeated
-    rows each count towards the cuts and get equal results; no rows give no rows. Other columns stay unless
-    named ``secrets``. The corpus is read twice and never shuffled.
+    rows get equal results and don't move the cuts; no rows give no rows. Other columns stay unless
+    named ``secrets``. The corpus is read twice, and only digests of its candidates are shuffled.
     """
     cuts = fit_cuts(docs, false_discovery_rate)
 

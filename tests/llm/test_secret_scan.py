@@ -86,6 +86,25 @@ def test_look_alikes_raise_the_cut_of_their_own_length_only(spark):
     assert false / (false + short) <= 0.05 + 2 / size**0.5
 
 
+@pytest.mark.parametrize("others", [0, 1000])
+def test_copies_of_a_key_change_no_cut_and_no_span(spark, others):
+    dice = random.Random(4)
+    keys = ["".join(dice.choices(BASE62, k=32)) for _ in range(others + 100)]
+    copied = next(key for key in keys[others:] if 0.3 < secret_scan.randomness(key, BASE62) < 0.5)
+    texts = [copied, *keys[:others]]
+    copies = [f"{number:04} {copied}{'=' * (number % 3)}" for number in range(3000)]
+    once, many = (documents(spark, list(enumerate(part))).repartition(8) for part in (texts, texts + copies))
+
+    def spans(docs) -> list[list[tuple]]:
+        found = sorted(secret_scan.scan_secrets(docs).select("doc_id", "secrets").collect())
+        return [list(map(tuple, row.secrets)) for row in found]
+
+    wanted = spans(once)
+    assert wanted[0] == [("random", 0, 32)]
+    assert spans(many) == wanted + [[("random", 5, len(text))] for text in copies]
+    assert secret_scan.fit_cuts(many) == secret_scan.fit_cuts(once)
+
+
 def test_redaction_removes_every_secret_and_leaves_odd_rows_alone(spark):
     leaky = [(1, f"é password={ACCESS_KEY} and {RANDOM_KEY}."), (2, "word " * 100_000 + ACCESS_KEY)]
     docs = with_clashing_columns(documents(spark, leaky + ODD_ROWS))
