@@ -4,6 +4,9 @@ Every long token that mixes character classes is a candidate. Its encoding is in
 it could be uniform random text in that alphabet: chi-squared uniformity, runs about the middle of the alphabet, and
 serial correlation. Their combined p-value is about uniform for keys and close to zero for names and paths.
 
+A key may lie within a URL or path, so a token is also tested in parts: each long stretch of base64, of base64url, and
+of letters and digits alone. A key may itself hold separators, so its span can take in adjacent words.
+
 Short tokens give the tests little to go on, so the cut between the two is set for each encoding and band of lengths
 from the distinct candidates of the corpus. The upper p-values tell how many are truly random (Storey, 2002), and the
 cut is the lowest at which the estimated share of other tokens among the discoveries stays within the allowed rate.
@@ -57,7 +60,10 @@ ENCODINGS = {
 LENGTH_BANDS = {20: 0.005, 28: 0.002, 40: 0.001, 64: 0.0005, 128: 0.0001}
 CUTS = (0.0001, 0.0002, 0.0005, 0.001, 0.002, 0.005, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.5)
 
-_TOKEN = re.compile(rf"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{min(LENGTH_BANDS)},}})={{0,2}}")
+_TOKEN, _BASE64, _BASE64URL, _ALPHANUMERIC = (
+    re.compile(rf"(?<![A-Za-z0-9{signs}])([A-Za-z0-9{signs}]{{{min(LENGTH_BANDS)},}})={{0,2}}")
+    for signs in ("+/_-", "+/", "_-", "")
+)
 _MIXES_CLASSES = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]{2}")
 _LEAST_EXPECTED = 2.0
 
@@ -141,12 +147,23 @@ def randomness(token: str, alphabet: str) -> float:
     return _chi_squared_tail(-2 * sum(map(math.log, values)) / 1.5, 4)
 
 
-def candidates(text: str) -> Iterator[tuple[Span, Stratum, float]]:
-    """Each candidate's span, its encoding and length band, and its p-value."""
-    for match in _TOKEN.finditer(text):
+def _tokens(text: str, disjoint: bool) -> Iterator[re.Match]:
+    """Every long stretch in one alphabet. The ``disjoint`` ones are whole runs, split only if they fit no alphabet."""
+    for run in _TOKEN.finditer(text):
+        if disjoint and infer_encoding(run[1]):
+            yield run
+        else:
+            patterns = [_ALPHANUMERIC] if disjoint else [_BASE64, _BASE64URL, _ALPHANUMERIC]
+            parts = (part for pattern in patterns for part in pattern.finditer(text, *run.span()))
+            yield from {part.span(): part for part in parts}.values()
+
+
+def candidates(text: str, disjoint: bool = False) -> Iterator[tuple[Span, Stratum, float]]:
+    """Each candidate's span, its encoding and length band, and its p-value. Unless ``disjoint``, they may overlap."""
+    for match in _tokens(text, disjoint):
         token = match[1]
-        if _MIXES_CLASSES.search(token) and (encoding := infer_encoding(token)):
-            band = max(least for least in LENGTH_BANDS if least <= len(token))
+        if _MIXES_CLASSES.search(token):
+            encoding, band = infer_encoding(token), max(least for least in LENGTH_BANDS if least <= len(token))
             yield Span(RANDOM, *match.span()), (encoding, band), randomness(token, ENCODINGS[encoding])
 
 
@@ -169,14 +186,15 @@ def lowest_cut(counts: Mapping[float, int], floor: float, false_discovery_rate:
 def fit_cuts(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[Stratum, float]:
     """The p-value cut of each stratum. Only a histogram of at most 520 cells leaves the executors.
 
-    Each token counts once: its copies share one p-value, and would look like a heap of false discoveries there.
+    Each token counts once: its copies share one p-value, and would look like a heap of false discoveries there. So
+    would the stretches that hold a key together with adjacent words, which is why only disjoint tokens are counted.
     """
     if not 0 <= false_discovery_rate < 1:
         raise ValueError("false_discovery_rate must lie in [0, 1)")
 
     def tally(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text in (data.decode(errors="replace") for (data,) in rows if _has_long_token(data)):
-            for span, stratum, p in candidates(text):
+            for span, stratum, p in candidates(text, disjoint=True):
                 if p >= CUTS[0]:
                     token = text[span.start : span.end].rstrip("=")
                     yield *stratum, blake2b(token.encode(), digest_size=16).digest(), CUTS[bisect_right(CUTS, p) - 1]
@@ -188,6 +206,18 @@ def fit_cuts(docs: DataFrame, false_discovery_rate: float = 0.05) -> dict[Stratu
     return {key: lowest_cut(counts, LENGTH_BANDS[key[1]], false_discovery_rate) for key, counts in strata.items()}
 
 
+def _random_spans(text: str, cuts: Mapping[Stratum, float]) -> list[Span]:
+    """The candidates that pass their cut. Overlapping ones are joined, so that one key gives one span."""
+    passed = (span for span, stratum, p in candidates(text) if p >= cuts.get(stratum, LENGTH_BANDS[stratum[1]]))
+    spans: list[Span] = []
+    for span in sorted(passed):
+        if spans and span.start < spans[-1].end:
+            spans[-1] = spans[-1]._replace(end=max(spans[-1].end, span.end))
+        else:
+            spans.append(span)
+    return spans
+
+
 def find_spans(text: str, cuts: Mapping[Stratum, float]) -> list[Span]:
     """Pattern matches, and random tokens that no single match covers, by start and then in the order of KINDS."""
     spans = [
@@ -196,7 +226,7 @@ def find_spans(text: str, cuts: Mapping[Stratum, float]) -> list[Span]:
         for match in pattern.finditer(text)
         if len(match[group]) >= least
     ]
-    spans += [span for span, stratum, p in candidates(text) if p >= cuts.get(stratum, LENGTH_BANDS[stratum[1]])]
+    spans += _random_spans(text, cuts)
     kept, covered = [], 0
     for span in sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind))):
         if span.kind != RANDOM or span.end > covered:

@@ -53,6 +53,29 @@ def test_worked_examples(text, spans):
     assert secret_scan.find_spans(text, {}) == spans
 
 
+@pytest.mark.parametrize(
+    "before, taken_in, secret, after",
+    [
+        ("https://example.com/web-", "hooks/", RANDOM_KEY, ""),
+        ("😀 api/v1/", "sk_live_", RANDOM_KEY, " here"),
+        ("my-app/" + "settings/" * 20, "", RANDOM_KEY, "-settings" * 20),
+        ("settings/" * 20, "", RANDOM_KEY, ""),
+        ("https://example.", "com/hooks/", "q7ZfK2wLx9-VbR4tYm0Hc_J8uNs3Gd", "/send"),
+        ("https://example.com/web-", "hooks/", f"{RANDOM_KEY}-p5Xa", "/send"),
+        ("", "signing_key-", "q7ZfK2wLx9/VbR4tYm0Hc+J8uNs3Gd==", ""),
+    ],
+)
+def test_a_key_within_a_path_gets_one_span_that_covers_it(before, taken_in, secret, after):
+    text = before + taken_in + secret + after
+    assert secret_scan.find_spans(text, {}) == [("random", len(before), len(text) - len(after))]
+
+
+def test_paths_lose_their_keys_and_plain_ones_stay(spark):
+    plain = "https://example.com/release-notes/2024/getElementById2HandlerFactory src/main/java/org/my_app/v2/Parser"
+    docs = documents(spark, [(1, f"api/v1/sk_live_{RANDOM_KEY}/sk_test_{RANDOM_KEY[::-1]}"), (2, plain)])
+    assert rows(secret_scan.redact_secrets(docs), "doc_id", "text") == [(1, "api/v1/[REDACTED]"), (2, plain)]
+
+
 def test_each_test_of_the_battery_catches_its_own_fault():
     in_order, zigzag = BASE62 * 2, "".join(a + b for a, b in zip(BASE62[:31], BASE62[31:], strict=True))
     assert secret_scan.uniformity("e1" * 20, BASE62) < 1e-6
@@ -105,6 +128,13 @@ def test_copies_of_a_key_change_no_cut_and_no_span(spark, others):
     assert secret_scan.fit_cuts(many) == secret_scan.fit_cuts(once)
 
 
+def test_words_next_to_keys_in_urls_raise_no_cut(spark):
+    dice = random.Random(5)
+    urls = ["https://example.com/web-hooks/" + "".join(dice.choices(BASE62, k=32)) for _ in range(1000)]
+    cuts = secret_scan.fit_cuts(documents(spark, list(enumerate(urls))))
+    assert cuts == {("base62", 28): secret_scan.LENGTH_BANDS[28]}
+
+
 def test_redaction_removes_every_secret_and_leaves_odd_rows_alone(spark):
     leaky = [(1, f"é password={ACCESS_KEY} and {RANDOM_KEY}."), (2, "word " * 100_000 + ACCESS_KEY)]
     docs = with_clashing_columns(documents(spark, leaky + ODD_ROWS))
