@@ -19,7 +19,7 @@ BASE62 = secret_scan.ENCODINGS["base62"]
 
 def pattern_spans(text: str) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text) if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in re.finditer(assign, text) if len(match[2]) >= 6]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -36,6 +36,15 @@ def test_the_sample_has_its_pattern_matches_and_no_false_alarm(spark, small_fold
     assert any(row[5] for row in wanted)
 
 
+def test_an_assignment_is_reported_from_its_name_on_and_loses_only_its_value(spark, tmp_path):
+    docs = documents(spark, [(1, "😀 API_Key : 'abc123'"), (2, f"token={'ab' * 12} {ACCESS_KEY}"), (3, "token=short")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = ["assign:2:19", "assign:0:30,hex:6:30,access:31:51", ""]
+    wanted = [(doc_id, hashlib.sha256(spans.encode()).hexdigest(), spans) for doc_id, spans in enumerate(listed, 1)]
+    assert rows(queries.secret_spans(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == wanted
+    assert rows(secret_scan.redact_secrets(docs), "doc_id", "text")[0] == (1, "😀 API_Key : '[REDACTED]'")
+
+
 @pytest.mark.parametrize(
     "text, spans",
     [
