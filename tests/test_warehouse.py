@@ -61,6 +61,23 @@ def test_a_change_of_one_day_reads_and_rewrites_only_that_day(warehouse, source,
     assert rows(warehouse.read_days(FACT, [20250103]), "k", "v") == [("a", 1), ("b", 0), ("c", 0), ("d", 2)]
 
 
+@pytest.mark.parametrize("scoped_by", [(), ("date_id",), ("k", "date_id")])
+def test_a_large_merge_shuffles_stored_rows_once_and_ends_like_a_small_one(spark, source, configure, scoped_by):
+    old = source(("a", 20250101, 1), ("b", 20250101, 2), ("c", 20250101, 3), ("b", 20250102, 4))
+    new = source(("a", 20250101, None), ("d", 20250101, 5), ("d", 20250201, 6))
+    scope = source(*[(key, 20250101, 0) for key in "abbx"]).select(*scoped_by) if scoped_by else None
+    outcomes = []
+    for threshold in ("10m", "-1"):
+        configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+        warehouse = Warehouse.scratch(spark)
+        warehouse.load(FACT, old)
+        with plans_written() as plans:
+            warehouse.merge(FACT, warehouse.stage("new", new), scope)
+        outcomes.append(rows(warehouse.read(FACT)))
+    assert outcomes[0] == outcomes[1] and len(outcomes[1]) == {0: 6, 1: 4, 2: 5}[len(scoped_by)]
+    assert re.search(r"Exchange (\w+)", plans[-1])[1] == "rangepartitioning" and "LeftAnti" not in plans[-1]
+
+
 def test_a_month_is_split_into_days_once_it_outgrows_its_limit(spark, warehouse, source, configure):
     warehouse.load(FACT, source(("a", 20250101, 1), ("a", 20250102, 2), ("a", 20250201, 3), ("a", 20250202, 4)))
     configure({MONTH_BYTES_SETTING: "0"})
