@@ -73,6 +73,25 @@ def test_a_post_that_moves_to_another_page_leaves_no_rank_behind(build, warehous
         assert set(rows(warehouse.read(table), "page_id")) == {("second",)}
 
 
+def test_known_posts_rewrite_nothing_unless_their_build_was_stopped(build, warehouse, monkeypatch):
+    def pull(post: str, pulled: str, seen: int) -> dict:
+        return record("2025-01-15", pulled, platform="facebook", profile_id="page", post_id=post, impressions=seen)
+
+    stored = tables.FACEBOOK_POST_DAILY, tables.FACEBOOK_POST_RANK_WEEKLY
+    pulls = [pull("p", "2025-02-01", 1), pull("p", "2025-02-02", 2), pull("q", "2025-02-09", 9)]
+    build("facebook", social_post_days=pulls)
+    before = [files_of(warehouse, table) for table in stored]
+    build("facebook", social_post_days=pulls)
+    assert [files_of(warehouse, table) for table in stored] == before
+
+    pulls.append(pull("p", "2025-02-03", 3))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Build, "rank_again", lambda *_: 1 / 0)
+        build("facebook", social_post_days=pulls)
+    build("facebook", social_post_days=pulls)
+    assert rows(warehouse.read(stored[1]).where("metric_value > 0"), "post_id", "metric_value") == [("p", 3), ("q", 9)]
+
+
 def test_stored_posts_get_the_id_of_an_account_that_arrives_later(build, warehouse):
     account = {"platform": "linkedin", "profile_id": "a"}
     assert not build("linkedin", social_post_days=[record("2025-01-15", post_id="p", **account)]).isEmpty()
