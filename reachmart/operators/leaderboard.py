@@ -56,11 +56,15 @@ def leaderboard(
         long = part.select(*group, *entity, F.posexplode("_values").alias("_metric", "metric_value"))
         return long.where(F.col("metric_value").isNotNull())
 
+    def sorted_ranks(part: DataFrame) -> DataFrame:
+        """An entity is shuffled as one row, and split into its metrics afterwards."""
+        return _rank_by_sorting(scores(part.repartition(*group) if group else part), contest, places)
+
     if (largest or 0) <= large_group:
-        ranked = _rank_by_sorting(scores(wide), contest, places)
+        ranked = sorted_ranks(wide)
     else:
         large = materialize(sizes.where(F.col("size") > large_group).select(*group), "large-groups")
-        ranked = _rank_by_sorting(scores(lookup(wide, large, group, "left_anti")), contest, places)
+        ranked = sorted_ranks(lookup(wide, large, group, "left_anti"))
         ranked = ranked.unionByName(_rank_by_extremes(scores(lookup(wide, large, group, "left_semi")), contest, places))
     metric_name = F.array(*map(F.lit, metrics))[F.col("_metric")].alias("metric_name")
     return ranked.select(*group, *entity, metric_name, "metric_value", "rank_desc", "rank_asc")

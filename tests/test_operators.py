@@ -18,7 +18,7 @@ from reachmart.operators.numbering import assign_ids, number_rows, number_within
 from reachmart.operators.overlap import overlap_links
 from reachmart.operators.picking import earliest, first_n, latest
 from reachmart.operators.upsert import upsert
-from tests.compare import assert_ids, rows
+from tests.compare import assert_ids, plans_written, rows
 from tests.landed import frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -110,6 +110,15 @@ def test_leaderboard(spark, large_group):
     assert (set(ranked), len(ranked)) == (wanted, len(wanted))
 
 
+def test_an_entity_is_shuffled_once_for_all_its_metrics(spark, tmp_path):
+    table = frame(spark, "g int, e int, v int", [(1, 1, 5), (1, 2, 6)])
+    ranked = leaderboard(table, ["g"], ["e"], {"a": "v", "b": "e"})
+    with plans_written() as plans:
+        ranked.write.parquet(str(tmp_path / "ranks"))
+    after_shuffle, before_shuffle = plans[0].split("- Exchange ")
+    assert "posexplode" in after_shuffle and "posexplode" not in before_shuffle
+
+
 def test_a_value_too_large_to_rank_is_reported(spark, caplog):
     table = frame(spark, "g int, e string, v bigint", [(1, "fits", 10**14 - 1), (1, "huge", 10**14), (1, "none", None)])
     assert rows(leaderboard(table, ["g"], ["e"], {"clicks": "v"}), "e") == [("fits",)]
