@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reachmart.functions.numbers import length_of, or_zero, sums_of
 from reachmart.functions.text import json_object
 from reachmart.operators.audits import union_all
+from reachmart.operators.joins import lookup
 from reachmart.operators.picking import earliest
 from reachmart.scratch import materialize
 from reachmart.session import run_together
@@ -68,14 +69,19 @@ def _ingest_lines(lines: DataFrame, raw: RawTables, table: str, tally_folder: st
     parsed = lines.select("value", json_object("value", RESPONSE_TABLES[table]).alias("response"))
     unreadable = F.when(F.isnull("response.response_id"), F.col("value")).alias("line")
     parsed = materialize(parsed.select("response.*", unreadable), table)
-    responses = earliest(parsed.where(F.isnotnull("response_id")).drop("line"), ["response_id"], ["pulled_at"])
-    new = _not_yet_in(spark, raw.path(table), responses, "response_id")
+    # Entries are counted before repeats are dropped, so that the tally needn't shuffle the bodies.
+    entries = length_of(f"body.{ENTRY_ARRAYS[table]}") if table in ENTRY_ARRAYS else F.lit(0)
+    responses = parsed.where(F.isnotnull("response_id")).drop("line").withColumn("entries", entries)
+    new = _not_yet_in(spark, raw.path(table), _each_once(responses), "response_id")
     if not folders.exists(spark, f"{tally_folder}/_SUCCESS"):
-        _tally(parsed, new, table).write.parquet(tally_folder, mode="append")
+        _tally(parsed, new).write.parquet(tally_folder, mode="append")
 
     def store_responses() -> None:
-        outcome = F.when(succeeded(), "accepted").otherwise("failed")
-        new.withColumn("outcome", outcome).write.parquet(raw.path(table), mode="append", partitionBy="outcome")
+        """One write per outcome, since a partitioned write would sort the bodies."""
+        accepted = succeeded().eqNullSafe(True)
+        for outcome, chosen in (("accepted", accepted), ("failed", ~accepted)):
+            writer = new.where(chosen).drop("entries").write
+            writer.parquet(f"{raw.path(table)}/outcome={outcome}", mode="append", compression="zstd")
 
     def store_malformed() -> None:
         path = f"{raw.folder}/malformed/{table}"
@@ -84,6 +90,14 @@ def _ingest_lines(lines: DataFrame, raw: RawTables, table: str, tally_folder: st
     run_together(spark, store_responses, store_malformed)
 
 
+def _each_once(responses: DataFrame) -> DataFrame:
+    """The earliest response of each id. Repeats are found from the ids, so while they are few no other body moves."""
+    key = ["response_id"]
+    repeated = materialize(responses.groupBy(*key).count().where("count > 1").select(*key), "repeated")
+    firsts = earliest(lookup(responses, repeated, key, "left_semi"), key, ["pulled_at"])
+    return lookup(responses, repeated, key, "left_anti").unionByName(firsts)
+
+
 def _not_yet_in(spark: SparkSession, path: str, rows: DataFrame, key: str) -> DataFrame:
     """Ids are given on receipt, so the range of a new delivery's ids lets the scan skip older files."""
     if not folders.exists(spark, path):
@@ -92,13 +106,12 @@ def _not_yet_in(spark: SparkSession, path: str, rows: DataFrame, key: str) -> Da
     return rows.join(spark.read.schema(rows.select(key).schema).parquet(path).where(in_range), key, "left_anti")
 
 
-def _tally(parsed: DataFrame, new: DataFrame, table: str) -> DataFrame:
-    entries = length_of(f"body.{ENTRY_ARRAYS[table]}") if table in ENTRY_ARRAYS else F.lit(0)
+def _tally(parsed: DataFrame, new: DataFrame) -> DataFrame:
     lines = parsed.agg(F.count("*").alias("lines"), F.count_if(F.isnull("response_id")).alias("malformed"))
     stored = new.agg(
         F.count("*").alias("new"),
         F.count_if(succeeded()).alias("accepted"),
-        F.sum(F.when(succeeded(), entries)).alias("entries"),
+        F.sum(F.when(succeeded(), F.col("entries"))).alias("entries"),
     )
     both = lines.unionByName(stored, allowMissingColumns=True)
     derived = {"repeated": F.expr("lines - malformed - new"), "failed": F.expr("new - accepted")}

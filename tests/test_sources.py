@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import date
@@ -82,6 +83,20 @@ def test_ingest_accounts_for_every_line_and_stores_each_response_once(spark, tmp
     assert raw.read(accounts).select("body.email").isEmpty()
 
 
+def test_compressed_lines_are_ingested_with_a_shuffle_of_repeated_bodies_only(spark, tmp_path):
+    # Made up for the test: one response, delivered twice.
+    line = json.dumps({"response_id": 1, "http_status": 200, "body": {"lists": [{"id": "A"}, None]}})
+    table = "mail_list_pages"
+    (tmp_path / table).mkdir()
+    (tmp_path / table / "1.json.gz").write_bytes(gzip.compress(f"{line}\n{line}\n".encode()))
+    with plans_written() as plans:
+        tally = ingest(str(tmp_path), RawTables(spark, str(tmp_path / "raw")), [table])
+    assert rows(tally) == [(table, 2, 0, 1, 0, 1, 2)]
+    picks = [plan.split("Exchange hashpartitioning(response_id") for plan in plans if "row_number()" in plan]
+    assert len(picks) == 3
+    assert all("LeftAnti" in in_place and "LeftSemi" in shuffled for in_place, shuffled in picks)
+
+
 @pytest.fixture
 def database(spark) -> Database:
     return Database.embedded(spark, first_wait_seconds=0)
