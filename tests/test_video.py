@@ -243,3 +243,14 @@ def test_requests_with_a_gap_or_an_open_end_are_incomplete(spark, make_raw):
         (1, 1, 2, False),
         (3, 0, 0, True),
     ]
+
+
+def test_a_restart_knows_filed_pages_without_comparing_their_requests(make_raw, warehouse):
+    late, filed = report([["2025-01-01", "1"]], request_id=1), report([["2025-01-02", "2"]], request_id=1)
+    raw = make_raw(report_pages=[filed])
+    pulls = backfill.Backfill(raw, warehouse, JAN_2).pulls
+    pulls.file(pulls.absorb(raw.read("report_pages")))
+    with plans_written() as plans:
+        assert pulls.absorb(raw.read("report_pages")) == (None, set())
+    assert plans == []
+    assert 20250101 in pulls.absorb(make_raw(report_pages=[late, filed]).read("report_pages")).days
