@@ -88,6 +88,11 @@ def test_a_month_is_split_into_days_once_it_outgrows_its_limit(spark, warehouse,
     assert stored == [(20250101, 1), (20250101, 6), (20250102, 5), (20250200, 3), (20250200, 4)]
 
 
+def test_staged_and_stored_rows_are_compressed_with_zstd(warehouse, source):
+    staged = warehouse.load(FACT, source(("a", 20250101, 1)))
+    assert {Path(file).suffixes[-2] for file in (*staged.inputFiles(), *files_of(warehouse, FACT))} == {".zstd"}
+
+
 def test_the_audit_finds_one_planted_violation_of_each_rule(spark, warehouse):
     videos = [("v", "ch", "x" * 11), ("w", None, "en")]
     warehouse.replace(VIDEO_DIM, frame(spark, "video_id string, channel_id string, language string", videos))
