@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import gc
 import pickle
+import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reachmart.llm import bpe, frames
+from reachmart.llm import bpe, frames, language
 from tests.compare import rows
 
 LIMIT_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SCAN_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+VECTORED_SETTING = "parquet.hadoop.vectored.io.enabled"
 
 
 @pytest.mark.parametrize("settings, limit", [({}, 4 << 20), ({LIMIT_SETTING: "8m"}, 8 << 20)])
@@ -43,3 +48,41 @@ def test_a_built_tokenizer_travels_small_and_gives_the_same_ids(byte_tokenizer,
     sent, texts = pickle.dumps(built), [text.encode() for _, text in sample]
     assert len(sent) < 8 << 20
     assert pickle.loads(sent).encode(texts) == built.encode(texts)
+
+
+def test_a_scan_of_texts_leaves_no_column_chunk_outside_the_heap(spark, tmp_path):
+    def native_bytes():
+        management = spark._jvm.java.lang.management
+        pools = management.ManagementFactory.getPlatformMXBeans(management.BufferPoolMXBean._java_lang_class)
+        return sum(pool.getMemoryUsed() for pool in pools if pool.getName() == "direct")
+
+    texts, path = [random.Random(seed).randbytes(2000).hex() for seed in range(16_000)], tmp_path / "docs.parquet"
+    pq.write_table(pa.table({"text": texts, "lang": ["en"] * len(texts)}), path, compression="none")
+    before = native_bytes()
+    assert language.fit_language_model(spark.newSession().read.parquet(str(path))).languages == ("en",)
+    assert native_bytes() - before < path.stat().st_size / 4
+
+
+def test_texts_are_scanned_in_small_batches(spark):
+    session = spark.newSession()
+    frames.map_batches(session.range(1), iter, "id long")
+    assert session.conf.get(SCAN_SETTING) == "128"
+
+
+@pytest.mark.parametrize("prefix", ["", "spark.hadoop."])
+def test_a_sessions_own_scan_settings_stay(spark, prefix):
+    session = spark.newSession()
+    session.conf.set(SCAN_SETTING, "1000")
+    session.conf.set(prefix + VECTORED_SETTING, "true")
+    frames.map_batches(session.range(1), iter, "id long")
+    assert (session.conf.get(SCAN_SETTING), session.conf.get(VECTORED_SETTING, "true")) == ("1000", "true")
+
+
+def test_the_tokenizer_works_on_a_mebibyte_of_texts_at_most(spark, monkeypatch):
+    # Stands in for a tokenizer, and gives each text as many ids as its batch has texts.
+    counter = SimpleNamespace(encode=lambda texts: [bytes(bpe.ID_TYPE.itemsize * len(texts))] * len(texts))
+    monkeypatch.setattr(bpe, "shared_tokenizer", lambda *_: lambda: counter)
+    docs = spark.range(1000, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 10_000, "x").alias("text"))
+    sizes = [10_000 * texts for (texts,) in rows(bpe.encode(docs, "unused"), "n_tokens")]
+    assert len(sizes) == 1000
+    assert max(sizes) <= 1 << 20
